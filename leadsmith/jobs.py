@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.operators import contacts as contact_ops
-from leadsmith.operators import linkage, properties
-from leadsmith.plans import staging
+from leadsmith.operators import linkage, properties, reports
+from leadsmith.plans import quality, staging
 from leadsmith.sources.tables import read_table
 from leadsmith.sources.templates import load_template
 
@@ -74,3 +74,87 @@ def match_contacts(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"), MAX_SELLERS
     )
     return linkage.match_contacts(matched)
+
+
+def _staging(spark: SparkSession, folder: str) -> DataFrame:
+    return build_staging(spark, folder)
+
+
+def shape_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.shape_summary({t: _t(spark, folder, t) for t in reports.EXPORT_TABLES})
+
+
+def null_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.null_report({t: _t(spark, folder, t) for t in reports.EXPORT_TABLES})
+
+
+def owner_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.owner_counts(_t(spark, folder, "property_leads"))
+
+
+def duplicate_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_stats(_t(spark, folder, "property_leads"), _staging(spark, folder))
+
+
+def address_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.address_collisions(_t(spark, folder, "lead_contacts"))
+
+
+def cleanup_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cleanup_summary(_t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"))
+
+
+def phone_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.phone_reuse(_t(spark, folder, "lead_contacts"))
+
+
+def email_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.email_reuse(_t(spark, folder, "lead_contacts"))
+
+
+def client_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.client_rollup(_t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"))
+
+
+def top_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_offenders(_t(spark, folder, "lead_contacts"))
+
+
+def phone_reuse_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.phone_reuse_approx(_t(spark, folder, "lead_contacts"))
+
+
+def distinct_addresses_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.distinct_addresses_approx(_t(spark, folder, "lead_contacts"), _t(spark, folder, "property_leads"))
+
+
+def seller_summary(spark: SparkSession, folder: str) -> DataFrame:
+    contacts = _t(spark, folder, "lead_contacts")
+    matched = staging.matched_properties(_t(spark, folder, "property_leads"), contacts, MAX_SELLERS)
+    return quality.seller_summary(matched, contacts)
+
+
+def seller_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.seller_coverage(_staging(spark, folder))
+
+
+def match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.match_rate(_staging(spark, folder), _t(spark, folder, "lead_contacts"))
+
+
+def matched_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return linkage.matched_addresses(_staging(spark, folder), _t(spark, folder, "lead_contacts"))
+
+
+def unmatched_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return linkage.unmatched_addresses(_staging(spark, folder), _t(spark, folder, "lead_contacts"))
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quality_gate(_staging(spark, folder), _t(spark, folder, "lead_contacts"))
+
+
+def debug_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.debug_metrics(
+        _t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"), _staging(spark, folder)
+    )
