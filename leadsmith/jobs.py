@@ -7,8 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.operators import contacts as contact_ops
-from leadsmith.operators import linkage, properties, reports
+from leadsmith.operators import ids, linkage, properties, reports
+from leadsmith.operators import skiptrace as skip_ops
 from leadsmith.plans import quality, staging
+from leadsmith.plans import skiptrace as skip_plan
 from leadsmith.sources.tables import read_table
 from leadsmith.sources.templates import load_template
 
@@ -158,3 +160,63 @@ def debug_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return quality.debug_metrics(
         _t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"), _staging(spark, folder)
     )
+
+
+# Skip-trace conversion.  Jobs use a fixed seed so repeated runs give the
+# same ids; ``as_of`` defaults to today.
+ID_SEED = 20250101
+
+
+def _skiptrace(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "skiptrace_rows")
+
+
+def skiptrace_contact_points(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_ops.skiptrace_contact_points(_skiptrace(spark, folder))
+
+
+def skiptrace_first_persons(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_ops.skiptrace_first_persons(_skiptrace(spark, folder))
+
+
+def skiptrace_input_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_ops.skiptrace_input_stats(_skiptrace(spark, folder))
+
+
+def phone_flag_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_ops.phone_flag_stats(_skiptrace(spark, folder))
+
+
+def phone_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_ops.phone_type_counts(_skiptrace(spark, folder))
+
+
+def unmapped_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_ops.unmapped_columns(_skiptrace(spark, folder))
+
+
+def convert_skiptrace(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_plan.convert_skiptrace(_skiptrace(spark, folder), seed=ID_SEED)
+
+
+def seller_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_plan.seller_rows(convert_skiptrace(spark, folder))
+
+
+def contact_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_plan.contact_coverage(convert_skiptrace(spark, folder))
+
+
+def missing_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_plan.missing_sellers(convert_skiptrace(spark, folder))
+
+
+def run_skiptrace(spark: SparkSession, folder: str) -> DataFrame:
+    return skip_plan.run_skiptrace(_skiptrace(spark, folder), seed=ID_SEED)
+
+
+def assign_external_ids(spark: SparkSession, folder: str) -> DataFrame:
+    staged = _staging(spark, folder).select("company_id", "full_address")
+    return ids.assign_external_ids(staged, ["full_address"], digits=10, seed=ID_SEED).select(
+        "company_id", "full_address", "external_id"
+    )

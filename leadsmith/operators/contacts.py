@@ -114,7 +114,7 @@ def rank_contacts(contacts: DataFrame) -> DataFrame:
     best = best_line_per_name(contacts)
     ranked = number_rows(best, ["company_id", "addr_key"], rank_order(), out="rank")
     return ranked.select(
-        "company_id", "addr_key", "rank", "name", "emails", "phones", "likely_owner",
+        "company_id", "addr_key", F.col("rank").cast("int").alias("rank"), "name", "emails", "phones", "likely_owner",
         "file_id", "line_no",
     )
 

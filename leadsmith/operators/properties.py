@@ -80,7 +80,9 @@ def property_sellers(props: DataFrame) -> DataFrame:
     """
     first = _first_line_per_name(props)
     ranked = number_rows(first, ["company_id", "full_address"], file_order(), out="rank")
-    return ranked.select("company_id", "full_address", "rank", "name", "emails", "phones")
+    return ranked.select(
+        "company_id", "full_address", F.col("rank").cast("int").alias("rank"), "name", "emails", "phones"
+    )
 
 
 def property_groups(props: DataFrame, max_sellers: int = 5) -> DataFrame:

@@ -47,7 +47,7 @@ def number_rows(
     order_cols: Sequence[ColumnLike],
     out: str = "rank",
 ) -> DataFrame:
-    """Add ``out``: the exact 1-based position of each row within its group.
+    """Add ``out`` (bigint): the exact 1-based position of each row within its group.
 
     ``order_cols`` must order the rows of a group totally (end with a unique
     tie-breaker), otherwise positions of tied rows are arbitrary.
@@ -76,5 +76,5 @@ def number_rows(
     joined = local.join(F.broadcast(carry), cond, "left")
     return joined.select(
         *[local[c] for c in df.columns],
-        (local["_local"] + F.coalesce(carry["_offset"], F.lit(0))).cast("int").alias(out),
+        (local["_local"] + F.coalesce(carry["_offset"], F.lit(0))).cast("long").alias(out),
     )
