@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.operators import contacts as contact_ops
-from leadsmith.operators import ids, linkage, properties, reports
+from leadsmith.operators import catalog, ids, linkage, properties, reports
 from leadsmith.operators import skiptrace as skip_ops
 from leadsmith.plans import quality, staging
 from leadsmith.plans import skiptrace as skip_plan
@@ -220,3 +220,44 @@ def assign_external_ids(spark: SparkSession, folder: str) -> DataFrame:
     return ids.assign_external_ids(staged, ["full_address"], digits=10, seed=ID_SEED).select(
         "company_id", "full_address", "external_id"
     )
+
+
+# Run catalogue.
+def _run_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.run_fields(_t(spark, folder, "run_records"))
+
+
+def read_run_records(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.read_run_records(_t(spark, folder, "run_records"))
+
+
+def run_status(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.run_status(_t(spark, folder, "run_records"))
+
+
+def upsert_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.upsert_runs(_run_fields(spark, folder))
+
+
+def upsert_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.upsert_companies(_run_fields(spark, folder))
+
+
+def upsert_artifacts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.upsert_artifacts(_run_fields(spark, folder), _t(spark, folder, "file_listing"))
+
+
+def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.recent_runs(upsert_runs(spark, folder))
+
+
+def run_status_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.run_status_trend(upsert_runs(spark, folder))
+
+
+def step_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.step_duration_percentiles(_run_fields(spark, folder))
+
+
+def ingest_run_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    return upsert_runs(spark, folder)
