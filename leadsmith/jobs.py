@@ -11,6 +11,7 @@ from leadsmith.operators import catalog, ids, linkage, properties, reports
 from leadsmith.operators import skiptrace as skip_ops
 from leadsmith.plans import quality, staging
 from leadsmith.plans import skiptrace as skip_plan
+from leadsmith.sources import files, templates, uploads
 from leadsmith.sources.tables import read_table
 from leadsmith.sources.templates import load_template
 
@@ -261,3 +262,32 @@ def step_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_run_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_runs(spark, folder)
+
+
+# Uploads, file listing and templates.
+def read_contacts_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.read_contacts_csv(_t(spark, folder, "export_lines"))
+
+
+def read_embedded_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.read_embedded_csv(_t(spark, folder, "export_lines"))
+
+
+def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.validate_uploads(_t(spark, folder, "export_lines"))
+
+
+def preview_file(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.preview_file(_t(spark, folder, "export_lines"))
+
+
+def classify_files(spark: SparkSession, folder: str) -> DataFrame:
+    return files.classify_files(_t(spark, folder, "file_listing"))
+
+
+def source_label(spark: SparkSession, folder: str) -> DataFrame:
+    return files.source_labels(_t(spark, folder, "file_listing"))
+
+
+def template_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return templates.template_columns(_t(spark, folder, "template_headers"))
