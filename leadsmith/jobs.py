@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadsmith.operators import contacts as contact_ops
 from leadsmith.operators import catalog, ids, linkage, properties, reports
 from leadsmith.operators import skiptrace as skip_ops
-from leadsmith.plans import quality, staging
+from leadsmith.plans import batch, quality, staging
 from leadsmith.plans import skiptrace as skip_plan
 from leadsmith.sources import files, templates, uploads
 from leadsmith.sources.tables import read_table
@@ -291,3 +291,32 @@ def source_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def template_columns(spark: SparkSession, folder: str) -> DataFrame:
     return templates.template_columns(_t(spark, folder, "template_headers"))
+
+
+# Batch runs.
+def _props_contacts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return _t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts")
+
+
+def run_build(spark: SparkSession, folder: str) -> DataFrame:
+    props, contacts = _props_contacts(spark, folder)
+    return batch.run_build(props, contacts, _template(spark, folder), MAX_SELLERS, seed=ID_SEED)
+
+
+def mapping_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return batch.mapping_preview(_t(spark, folder, "lead_contacts"), _template(spark, folder), MAX_SELLERS, seed=ID_SEED)
+
+
+def mapping_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    props, _ = _props_contacts(spark, folder)
+    return batch.mapping_manifest(run_build(spark, folder), props, _template(spark, folder))
+
+
+def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    props, contacts = _props_contacts(spark, folder)
+    template = _template(spark, folder)
+    return batch.stage_counts(props, contacts, batch.build_all(props, contacts, template, MAX_SELLERS), template)
+
+
+def export_tenant_files(spark: SparkSession, folder: str) -> DataFrame:
+    return batch.workbook_manifest(run_build(spark, folder))
