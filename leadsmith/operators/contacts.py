@@ -8,6 +8,8 @@ each address so that the best contacts fill the import's seller slots.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def contact_points_long(contacts: DataFrame) -> DataFrame:
     )
 
 
-def best_line_per_name(contacts: DataFrame) -> DataFrame:
+def best_line_per_name(contacts: DataFrame, scope: Sequence[str] = ("company_id",)) -> DataFrame:
     """The best-ranked line of each (company, address key, lower-cased name).
 
     Lines with a blank key are dropped: they match no property.  Copies of a
@@ -99,9 +101,10 @@ def best_line_per_name(contacts: DataFrame) -> DataFrame:
     needed; the window's partial limit keeps one row per group and map task
     before the shuffle.
     """
-    df = contacts.select("file_id", "line_no", "company_id", *normalized_fields(contacts))
+    extra = [c for c in scope if c not in ("file_id", "line_no", "company_id")]
+    df = contacts.select("file_id", "line_no", "company_id", *extra, *normalized_fields(contacts))
     df = df.where(F.col("addr_key") != "").withColumn("name_key", F.lower("name"))
-    return top_rows(df, ["company_id", "addr_key", "name_key"], rank_order(), 1, out="_best")
+    return top_rows(df, [*scope, "addr_key", "name_key"], rank_order(), 1, out="_best")
 
 
 def rank_contacts(contacts: DataFrame) -> DataFrame:
@@ -119,13 +122,15 @@ def rank_contacts(contacts: DataFrame) -> DataFrame:
     )
 
 
-def selected_sellers(contacts: DataFrame, max_sellers: int = 5) -> DataFrame:
+def selected_sellers(
+    contacts: DataFrame, max_sellers: int = 5, scope: Sequence[str] = ("company_id",)
+) -> DataFrame:
     """The first ``max_sellers`` survivors per address, as one row per address:
     ``sellers`` is an array of struct(rank, name, emails, phones, likely_owner)
     in rank order."""
-    best = best_line_per_name(contacts)
-    top = top_rows(best, ["company_id", "addr_key"], rank_order(), max_sellers, out="rank")
-    return top.groupBy("company_id", "addr_key").agg(
+    best = best_line_per_name(contacts, scope)
+    top = top_rows(best, [*scope, "addr_key"], rank_order(), max_sellers, out="rank")
+    return top.groupBy(*scope, "addr_key").agg(
         F.array_sort(
             F.collect_list(F.struct("rank", "name", "emails", "phones", "likely_owner"))
         ).alias("sellers")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from leadsmith.functions import text as T
 from leadsmith.operators.contacts import selected_sellers
 
 
-def match_properties(groups: DataFrame, contacts: DataFrame, max_sellers: int = 5) -> DataFrame:
+def match_properties(
+    groups: DataFrame, contacts: DataFrame, max_sellers: int = 5, scope: Sequence[str] = ("company_id",)
+) -> DataFrame:
     """Attach the selected sellers to each property address group.
 
     ``groups`` has one row per (company_id, full_address) with
@@ -23,9 +27,9 @@ def match_properties(groups: DataFrame, contacts: DataFrame, max_sellers: int =
     ``max_sellers`` sellers) before the join, so the join moves one row per
     address on each side.
     """
-    sellers = selected_sellers(contacts, max_sellers)
+    sellers = selected_sellers(contacts, max_sellers, scope)
     keyed = groups.withColumn("addr_key", T.address_key("full_address"))
-    joined = keyed.join(sellers, ["company_id", "addr_key"], "left")
+    joined = keyed.join(sellers, [*scope, "addr_key"], "left")
     return joined.select(
         *[c for c in keyed.columns if c != "own_sellers"],
         F.when(F.col("sellers").isNotNull(), F.lit("contacts")).otherwise(F.lit("property")).alias("source"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +47,12 @@ def parse_property_addresses(props: DataFrame) -> DataFrame:
     )
 
 
-def _seller_lines(props: DataFrame) -> DataFrame:
+def _seller_lines(props: DataFrame, scope: Sequence[str] = ("company_id",)) -> DataFrame:
     """Property lines with a non-blank cleaned address, as sellers."""
     df = props
+    extra = [c for c in scope if c not in ("file_id", "line_no", "company_id")]
     return df.select(
-        "file_id", "line_no", "company_id",
+        "file_id", "line_no", "company_id", *extra,
         T.clean(_present(df, "full_address")).alias("full_address"),
         F.coalesce(T.blank_to_null(_present(df, "seller")), F.lit("Unknown")).alias("name"),
         T.unique_non_blank(*[_present(df, c) for c in SELLER_EMAILS]).alias("emails"),
@@ -65,10 +68,10 @@ def _seller_lines(props: DataFrame) -> DataFrame:
     ).where(F.col("full_address") != "").withColumn("name_key", F.lower("name"))
 
 
-def _first_line_per_name(props: DataFrame) -> DataFrame:
+def _first_line_per_name(props: DataFrame, scope: Sequence[str] = ("company_id",)) -> DataFrame:
     # Copies of a line share the group, so this also removes repeated lines.
     return top_rows(
-        _seller_lines(props), ["company_id", "full_address", "name_key"], file_order(), 1, out="_first"
+        _seller_lines(props, scope), [*scope, "full_address", "name_key"], file_order(), 1, out="_first"
     )
 
 
@@ -85,16 +88,16 @@ def property_sellers(props: DataFrame) -> DataFrame:
     )
 
 
-def property_groups(props: DataFrame, max_sellers: int = 5) -> DataFrame:
+def property_groups(props: DataFrame, max_sellers: int = 5, scope: Sequence[str] = ("company_id",)) -> DataFrame:
     """One row per (company, cleaned full address): the fields of its first line
     and its first ``max_sellers`` own sellers (``own_sellers``, rank order).
 
     The address's first line is its first seller's line, so both come out of
     one window; the partial limit bounds what a busy address shuffles.
     """
-    first = _first_line_per_name(props)
-    top = top_rows(first, ["company_id", "full_address"], file_order(), max(max_sellers, 1), out="rank")
-    grouped = top.groupBy("company_id", "full_address").agg(
+    first = _first_line_per_name(props, scope)
+    top = top_rows(first, [*scope, "full_address"], file_order(), max(max_sellers, 1), out="rank")
+    grouped = top.groupBy(*scope, "full_address").agg(
         F.array_sort(
             F.collect_list(
                 F.struct(
@@ -107,7 +110,7 @@ def property_groups(props: DataFrame, max_sellers: int = 5) -> DataFrame:
     )
     head = F.get(F.col("_own"), 0)
     return grouped.select(
-        "company_id",
+        *scope,
         "full_address",
         *[head[c].alias(c) for c in (
             "external_id", "property_street", "property_city", "property_state",
@@ -121,16 +124,18 @@ def property_groups(props: DataFrame, max_sellers: int = 5) -> DataFrame:
     )
 
 
-def properties_from_contacts(contacts: DataFrame, vendor_label: str = DEFAULT_VENDOR_LABEL) -> DataFrame:
+def properties_from_contacts(
+    contacts: DataFrame, vendor_label: str = DEFAULT_VENDOR_LABEL, scope: Sequence[str] = ("company_id",)
+) -> DataFrame:
     """A property table derived from contact addresses, for builds without a
     property export: one row per company and distinct cleaned address."""
     addr = T.clean(_present(contacts, "associated_property_address_full"))
-    df = contacts.select("company_id", addr.alias("full_address")).where(
+    df = contacts.select(*scope, addr.alias("full_address")).where(
         F.col("full_address") != ""
     ).distinct()
     parts = T.parse_address(F.col("full_address"))
     return df.select(
-        "company_id",
+        *scope,
         F.lit("").alias("external_id"),
         "full_address",
         parts["street"].alias("property_street"),
@@ -143,10 +148,12 @@ def properties_from_contacts(contacts: DataFrame, vendor_label: str = DEFAULT_VE
     )
 
 
-def derived_property_groups(contacts: DataFrame, vendor_label: str = DEFAULT_VENDOR_LABEL) -> DataFrame:
+def derived_property_groups(
+    contacts: DataFrame, vendor_label: str = DEFAULT_VENDOR_LABEL, scope: Sequence[str] = ("company_id",)
+) -> DataFrame:
     """``property_groups`` of the derived property table: no own seller, so the
     fallback seller is 'Unknown'."""
-    derived = properties_from_contacts(contacts, vendor_label)
+    derived = properties_from_contacts(contacts, vendor_label, scope)
     unknown = F.array(F.struct(
         F.lit(1).alias("rank"), F.lit("Unknown").alias("name"),
         F.array().cast("array<string>").alias("emails"),
@@ -154,7 +161,7 @@ def derived_property_groups(contacts: DataFrame, vendor_label: str = DEFAULT_VEN
         F.lit(False).alias("likely_owner"),
     ))
     return derived.select(
-        "company_id", "full_address", "external_id", "property_street", "property_city",
+        *scope, "full_address", "external_id", "property_street", "property_city",
         "property_state", "property_zip", "status", "campaign", "phase",
         unknown.alias("own_sellers"),
     )

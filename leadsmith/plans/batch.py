@@ -74,9 +74,11 @@ def cleanup_for_import(staged: DataFrame) -> DataFrame:
     return staged.select(*cols)
 
 
-def with_import_ids(staged: DataFrame, seed: int, digits: int = IMPORT_ID_DIGITS) -> DataFrame:
-    """New random ``external_id`` per row, distinct within the company."""
-    return assign_external_ids(staged, ["full_address"], ["company_id"], digits=digits, seed=seed)
+def with_import_ids(
+    staged: DataFrame, seed: int, digits: int = IMPORT_ID_DIGITS, scope: Sequence[str] = ("company_id",)
+) -> DataFrame:
+    """New random ``external_id`` per row, distinct within the scope (company)."""
+    return assign_external_ids(staged, ["full_address"], list(scope), digits=digits, seed=seed)
 
 
 def run_build(

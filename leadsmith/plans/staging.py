@@ -49,6 +49,7 @@ def fill_template(
     template: Sequence[str],
     max_sellers: int = 5,
     vendor_label: str = DEFAULT_VENDOR_LABEL,
+    scope: Sequence[str] = ("company_id",),
 ) -> DataFrame:
     """Shape matched address rows as the template: one column per template
     name (snake_case), filled where the build knows a value, '' elsewhere."""
@@ -84,7 +85,7 @@ def fill_template(
         F.size(extra) > 0, F.concat(F.lit(EXTRA_SELLERS_PREFIX), F.array_join(extra, ", "))
     ).otherwise(F.lit(""))
     return matched.select(
-        "company_id",
+        *scope,
         *[values.get(n, F.lit("")).cast("string").alias(T.snake_name(n)) for n in names],
     )
 
@@ -95,10 +96,11 @@ def matched_properties(props: DataFrame, contacts: DataFrame, max_sellers: int =
 
 
 def matched_from_contacts(
-    contacts: DataFrame, max_sellers: int = 5, vendor_label: str = DEFAULT_VENDOR_LABEL
+    contacts: DataFrame, max_sellers: int = 5, vendor_label: str = DEFAULT_VENDOR_LABEL,
+    scope: Sequence[str] = ("company_id",),
 ) -> DataFrame:
     """Derived address groups (no property export) with their selected sellers."""
-    return match_properties(derived_property_groups(contacts, vendor_label), contacts, max_sellers)
+    return match_properties(derived_property_groups(contacts, vendor_label, scope), contacts, max_sellers, scope)
 
 
 def build_staging(
@@ -119,11 +121,13 @@ def build_staging_contacts_only(
     template: Sequence[str],
     max_sellers: int = 5,
     vendor_label: str = DEFAULT_VENDOR_LABEL,
+    scope: Sequence[str] = ("company_id",),
 ) -> DataFrame:
     """The build for companies without a property export: the address list is
-    derived from the contacts themselves."""
+    derived from the contacts themselves.  ``scope`` names the columns that
+    keep builds apart (the company, or company and file for per-upload runs)."""
     if max_sellers < 1:
         raise ValueError("max_sellers must be at least 1")
     return fill_template(
-        matched_from_contacts(contacts, max_sellers, vendor_label), template, max_sellers, vendor_label
+        matched_from_contacts(contacts, max_sellers, vendor_label, scope), template, max_sellers, vendor_label, scope
     )

@@ -114,7 +114,7 @@ def workbook_bytes(header: Sequence[str], rows: Sequence[Sequence[str | None]],
 
     def row_xml(r: int, values: Sequence[str | None]) -> str:
         cells = "".join(
-            f'<c r="{_column_letters(i)}{r}" t="inlineStr"><is><t xml:space="preserve">{escape(v)}</t></is></c>'
+            f'<c r="{_column_letters(i)}{r}" t="inlineStr"><is><t xml:space="preserve">{escape(str(v))}</t></is></c>'
             for i, v in enumerate(values) if v not in (None, "")
         )
         return f'<row r="{r}">{cells}</row>'
@@ -177,3 +177,34 @@ def read_xlsx(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         list(paths) if not isinstance(paths, str) else paths
     )
     return files.select("path", "content").mapInPandas(_decode, READ_SCHEMA)
+
+
+def write_workbooks(
+    df: DataFrame, group_cols: Sequence[str], order_col: str, columns: Sequence[str], folder: str,
+    header: Sequence[str] | None = None,
+) -> DataFrame:
+    """One workbook per group (``<folder>/<g1>_<g2>.xlsx``), rows in
+    ``order_col`` order: a lazy frame of (group columns, path, rows) that
+    writes the workbooks when it is evaluated.
+
+    A group must fit one sheet; each workbook is built by one task.  The
+    folder must be reachable from the executors under the same path.
+    """
+    header = list(header or columns)
+    group_cols = list(group_cols)
+    base = folder.rstrip("/").removeprefix("file:")
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        import os
+
+        pdf = pdf.sort_values(order_col)
+        key = [pdf[c].iloc[0] for c in group_cols]
+        os.makedirs(base, exist_ok=True)
+        path = f"{base}/{'_'.join(str(k) for k in key)}.xlsx"
+        values = pdf[list(columns)].astype(object).where(pdf[list(columns)].notna(), None).values.tolist()
+        with open(path, "wb") as fh:
+            fh.write(workbook_bytes(header, values))
+        return pd.DataFrame([[*key, path, len(pdf)]], columns=[*group_cols, "path", "rows"])
+
+    fields = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group_cols)
+    return df.groupBy(*group_cols).applyInPandas(write, f"{fields}, path string, rows long")
