@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.operators import contacts as contact_ops
-from leadsmith.operators import catalog, ids, linkage, properties, reports
+from leadsmith.operators import catalog, clusters, ids, linkage, properties, reports
 from leadsmith.operators import skiptrace as skip_ops
 from leadsmith.plans import batch, quality, staging
 from leadsmith.plans import skiptrace as skip_plan
@@ -320,3 +320,7 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_tenant_files(spark: SparkSession, folder: str) -> DataFrame:
     return batch.workbook_manifest(run_build(spark, folder))
+
+
+def shared_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.shared_contact_clusters(_t(spark, folder, "lead_contacts"))
