@@ -68,3 +68,26 @@ def sort_id(x: str) -> str:
 
 def likely_owner(x: str) -> str:
     return f"contains(lower({clean(x)}), 'likely owner')"
+
+
+def clean_cell(x: str) -> str:
+    c = clean(x)
+    return f"(CASE WHEN regexp_matches({c}, '^[0-9.\\-]*\\.0$') THEN regexp_replace({c}, '\\.0$', '') ELSE {c} END)"
+
+
+def digits(x: str) -> str:
+    return f"regexp_replace(coalesce({x}, ''), '[^0-9]', '', 'g')"
+
+
+def split_multi(x: str) -> str:
+    return f"list_filter(list_transform(string_split(coalesce({x}, ''), ';'), lambda s: {clean('s')}), lambda s: s <> '')"
+
+
+def truthy(x: str) -> str:
+    c = clean(x)
+    return f"(coalesce(TRY_CAST({c} AS DOUBLE) = 1, false) OR lower({c}) = 'true')"
+
+
+def pct(part: str, whole: str) -> str:
+    """100 * part / whole, half up to 2 decimals, 0.0 for an empty whole."""
+    return f"(CASE WHEN {whole} > 0 THEN ((20000 * ({part}) + ({whole})) // (2 * ({whole}))) / 100.0 ELSE 0.0 END)"
