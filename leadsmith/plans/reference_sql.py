@@ -60,3 +60,89 @@ SELECT pa.company_id, pa.fa AS full_address, {S.addr_key('pa.fa')} AS addr_key,
 FROM pa
 LEFT JOIN cs ON cs.company_id = pa.company_id AND cs.addr_key = {S.addr_key('pa.fa')}
 LEFT JOIN ps ON ps.company_id = pa.company_id AND ps.fa = pa.fa"""
+
+
+def _sellers_struct_ctes() -> str:
+    """CTEs ``cs2`` and ``ps2``: first five sellers per contact key and per
+    property address as lists of (name, emails, phones)."""
+    return f"""{_contact_sellers_cte()},{property_lines_cte()},
+cs2 AS (SELECT company_id, addr_key, list({{'name': name, 'emails': emails, 'phones': phones}} ORDER BY {RANK_SQL_ORDER})[1:5] AS sel
+        FROM ck GROUP BY company_id, addr_key),
+ps2 AS (SELECT company_id, fa, list({{'name': sname, 'emails': semails, 'phones': sphones}} ORDER BY file_id, line_no)[1:5] AS sel
+        FROM pk GROUP BY company_id, fa),
+ckeys AS (SELECT company_id, addr_key, count(*) AS n, count(*) FILTER (WHERE likely_owner) AS o FROM cn
+          WHERE addr_key <> '' GROUP BY company_id, addr_key)"""
+
+
+SELLER_SUMMARY_SQL = f"""WITH {_sellers_struct_ctes()},
+pa AS (SELECT DISTINCT company_id, fa FROM pl WHERE fa <> ''),
+m AS (SELECT pa.company_id, pa.fa, {S.addr_key('pa.fa')} AS k, coalesce(cs2.sel, ps2.sel) AS sel
+      FROM pa LEFT JOIN cs2 ON cs2.company_id = pa.company_id AND cs2.addr_key = {S.addr_key('pa.fa')}
+      LEFT JOIN ps2 ON ps2.company_id = pa.company_id AND ps2.fa = pa.fa)
+SELECT m.company_id, m.fa AS full_address, CAST(len(sel) AS BIGINT) AS seller_count_selected,
+  array_to_string(list_filter(list_transform(sel, lambda x: x.name), lambda n: n <> ''), ' | ') AS seller_names_grouped,
+  array_to_string({S.ordered_distinct('flatten(list_transform(sel, lambda x: x.emails))', ignore_case=True)}, ' | ') AS seller_emails_grouped,
+  array_to_string({S.ordered_distinct('flatten(list_transform(sel, lambda x: x.phones))')}, ' | ') AS seller_phones_grouped,
+  coalesce(ckeys.n, 0) AS contacts_rows_for_address, coalesce(ckeys.o, 0) AS likely_owner_contacts_for_address
+FROM m LEFT JOIN ckeys ON ckeys.company_id = m.company_id AND ckeys.addr_key = m.k"""
+
+
+def _staging_ctes() -> str:
+    """CTEs ``st`` (staging rows with their key and match flag) and ``pst``
+    (per-company property statistics)."""
+    return f"""st0 AS ({BUILD_STAGING_SQL}),
+ckey AS (SELECT DISTINCT company_id, {S.addr_key('associated_property_address_full')} AS k FROM lead_contacts),
+st AS (SELECT st0.*, {S.addr_key('st0.full_address')} AS addr_key,
+        EXISTS (SELECT 1 FROM ckey WHERE ckey.company_id = st0.company_id AND ckey.k = {S.addr_key('st0.full_address')}
+                AND ckey.k <> '') AS matched FROM st0),
+pl1 AS (SELECT DISTINCT * FROM property_leads),
+pst AS (SELECT company_id, count(*) AS property_rows, count(DISTINCT full_address) AS unique_addresses,
+        count(DISTINCT coalesce(full_address, chr(0) || 'null')) AS vals FROM pl1 GROUP BY company_id)"""
+
+
+SELLER_COVERAGE_SQL = f"""WITH {_staging_ctes()}
+SELECT company_id, count(*) AS staging_rows,
+  {S.pct("count(*) FILTER (WHERE seller <> '')", 'count(*)')} AS seller_pct,
+  {S.pct("count(*) FILTER (WHERE seller2 <> '')", 'count(*)')} AS seller2_pct,
+  {S.pct("count(*) FILTER (WHERE seller3 <> '')", 'count(*)')} AS seller3_pct
+FROM st GROUP BY company_id"""
+
+MATCH_RATE_SQL = f"""WITH {_staging_ctes()}
+SELECT company_id, count(*) AS total, count(*) FILTER (WHERE matched) AS matched,
+  count(*) FILTER (WHERE NOT matched) AS unmatched, {S.pct('count(*) FILTER (WHERE matched)', 'count(*)')} AS pct
+FROM st GROUP BY company_id"""
+
+MATCHED_ADDRESSES_SQL = f"""WITH {_staging_ctes()}
+SELECT company_id, full_address, addr_key FROM st WHERE matched"""
+
+UNMATCHED_ADDRESSES_SQL = f"""WITH {_staging_ctes()}
+SELECT company_id, full_address, addr_key, seller FROM st WHERE NOT matched"""
+
+QUALITY_GATE_SQL = f"""WITH {_staging_ctes()},
+g AS (SELECT company_id, {S.pct('count(*) FILTER (WHERE matched)', 'count(*)')} AS match_pct,
+        count(*) FILTER (WHERE seller = '') AS missing_sellers FROM st GROUP BY company_id)
+SELECT company_id,
+  CASE WHEN match_pct < 95.0 OR missing_sellers >= 1 THEN 'WARN' ELSE 'OK' END AS status,
+  list_filter([CASE WHEN match_pct < 95.0 THEN 'match_pct<95.0: ' || CAST(match_pct AS VARCHAR) END,
+               CASE WHEN missing_sellers >= 1 THEN 'missing_seller_count=' || CAST(missing_sellers AS VARCHAR) END],
+              lambda x: x IS NOT NULL) AS reasons,
+  match_pct, missing_sellers
+FROM g"""
+
+DUPLICATE_STATS_SQL = f"""WITH {_staging_ctes()},
+b AS (SELECT company_id, count(*) AS n, count(DISTINCT full_address) AS u FROM st GROUP BY company_id)
+SELECT pst.company_id, property_rows, unique_addresses, property_rows - unique_addresses AS duplicate_rows_eliminated,
+  property_rows - vals AS duplicated_rows, coalesce(b.n, 0) AS staging_rows, coalesce(b.u, 0) AS staging_unique_addresses
+FROM pst LEFT JOIN b USING (company_id)"""
+
+DEBUG_METRICS_SQL = f"""WITH {_staging_ctes()},
+cl1 AS (SELECT company_id, count(*) AS n FROM (SELECT DISTINCT * FROM lead_contacts) GROUP BY company_id),
+b AS (SELECT company_id, count(*) AS n, count(*) FILTER (WHERE seller <> '') AS s1, count(*) FILTER (WHERE seller2 <> '') AS s2,
+        count(*) FILTER (WHERE seller3 <> '') AS s3, count(*) FILTER (WHERE seller = '') AS miss,
+        count(*) FILTER (WHERE matched) AS mt FROM st GROUP BY company_id)
+SELECT pst.company_id, property_rows, CAST(17 AS BIGINT) AS property_columns, unique_addresses AS distinct_raw_addresses,
+  property_rows - unique_addresses AS duplicate_rows, coalesce(cl1.n, 0) AS contact_rows, coalesce(b.n, 0) AS staging_rows,
+  {S.pct('coalesce(b.s1, 0)', 'coalesce(b.n, 0)')} AS seller_pct, {S.pct('coalesce(b.s2, 0)', 'coalesce(b.n, 0)')} AS seller2_pct,
+  {S.pct('coalesce(b.s3, 0)', 'coalesce(b.n, 0)')} AS seller3_pct, coalesce(b.miss, 0) AS missing_seller_rows,
+  coalesce(b.mt, 0) AS matched, {S.pct('coalesce(b.mt, 0)', 'coalesce(b.n, 0)')} AS match_pct
+FROM pst LEFT JOIN cl1 USING (company_id) LEFT JOIN b USING (company_id)"""
