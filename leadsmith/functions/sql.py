@@ -8,13 +8,13 @@ written for DuckDB's list functions and RE2 regular expressions.
 
 from __future__ import annotations
 
-from leadsmith.functions.text import WHITESPACE
+from leadsmith.functions.text import WHITESPACE, WHITESPACE_CHARS
 
 WS = WHITESPACE
 
 
 def clean(x: str) -> str:
-    return f"regexp_replace(coalesce(CAST({x} AS VARCHAR), ''), '\\A{WS}+|{WS}+\\z', '', 'g')"
+    return f"trim(coalesce(CAST({x} AS VARCHAR), ''), '{WHITESPACE_CHARS}')"
 
 
 def nonblank(x: str) -> str:

@@ -20,6 +20,8 @@ WHITESPACE = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 EDGE_WHITESPACE = rf"\A{WHITESPACE}+|{WHITESPACE}+\z"
+# The same characters as one string, for trimming without a regular expression.
+WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # ZIP at the end of an address: five digits, optional ZIP+4, no left boundary.
 TRAILING_ZIP = r"([0-9]{5})(-[0-9]{4})?\z"
@@ -37,9 +39,10 @@ def clean(c: Column | str) -> Column:
     """Null gives ''; otherwise the text without leading/trailing whitespace.
 
     Unlike ``trim`` (spaces only) this removes every Unicode whitespace
-    character at the edges: tabs, CR, LF, U+00A0 and the like.
+    character at the edges: tabs, CR, LF, U+00A0 and the like.  ``btrim``
+    with a character set scans the edges only, far cheaper than a regex.
     """
-    return F.regexp_replace(F.coalesce(col(c).cast("string"), F.lit("")), EDGE_WHITESPACE, "")
+    return F.btrim(F.coalesce(col(c).cast("string"), F.lit("")), F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

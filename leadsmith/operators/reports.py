@@ -97,18 +97,24 @@ def property_address_stats(props: DataFrame) -> DataFrame:
     )
 
 
-def _collision_side(points: DataFrame, kind: str) -> DataFrame:
+def _collision_sides(points: DataFrame) -> DataFrame:
+    """Per address key: distinct, repeated and listed repeated values of both
+    kinds, from one aggregation on (key, kind, value)."""
     per_value = (
-        points.where((F.col("kind") == kind) & (F.col("addr_key") != ""))
-        .groupBy("company_id", "addr_key", "value").agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_value.groupBy("company_id", "addr_key").agg(
-        F.count(F.lit(1)).cast("bigint").alias(f"unique_{kind}s"),
-        _count_if(F.col("n") >= 2).alias(f"duplicate_{kind}s_count"),
-        F.array_join(F.array_sort(F.collect_list(F.when(F.col("n") >= 2, F.col("value")))), "|").alias(
-            f"duplicate_{kind}s"
-        ),
+        points.where(F.col("addr_key") != "")
+        .groupBy("company_id", "addr_key", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
     )
+    aggs = []
+    for kind in ("phone", "email"):
+        mine = F.col("kind") == kind
+        aggs += [
+            _count_if(mine).alias(f"unique_{kind}s"),
+            _count_if(mine & (F.col("n") >= 2)).alias(f"duplicate_{kind}s_count"),
+            F.array_join(F.array_sort(F.collect_list(F.when(mine & (F.col("n") >= 2), F.col("value")))), "|").alias(
+                f"duplicate_{kind}s"
+            ),
+        ]
+    return per_value.groupBy("company_id", "addr_key").agg(*aggs)
 
 
 def address_collisions(contacts: DataFrame) -> DataFrame:
@@ -125,10 +131,8 @@ def address_collisions(contacts: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("name") != "", F.col("name"))).cast("bigint").alias("_names"),
         _count_if(F.col("owner")).alias("likely_owner_contacts"),
     )
-    points = contact_points_long(contacts)
-    phones = _collision_side(points, "phone")
-    emails = _collision_side(points, "email")
-    joined = per_key.join(phones, ["company_id", "addr_key"], "left").join(emails, ["company_id", "addr_key"], "left")
+    sides = _collision_sides(contact_points_long(contacts))
+    joined = per_key.join(sides, ["company_id", "addr_key"], "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "company_id", "addr_key", "contacts_rows",
@@ -143,42 +147,57 @@ def address_collisions(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _sample(pairs: DataFrame, keys: list[str], value: str, k: int) -> DataFrame:
-    """The ``k`` smallest distinct values per key, '|'-joined, and the distinct count."""
-    counted = pairs.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
-    smallest = top_rows(pairs, keys, [F.col(value).asc()], k, out="_r")
-    sample = smallest.groupBy(*keys).agg(
-        F.array_join(F.array_sort(F.collect_list(value)), "|").alias("_sample")
-    )
-    return counted.join(sample, keys, "left")
-
-
-def contact_reuse(contacts: DataFrame, kind: str, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """Phones (``kind`` 'phone') or e-mails ('email') seen at two or more
-    distinct non-blank contact addresses of a company.
+def reuse_by_kind(contacts: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """Phones and e-mails (``kind``) seen at two or more distinct non-blank
+    contact addresses of a company, both kinds in one pass.
 
-    occurrences counts every occurrence, blank-address rows included; the
-    address and name samples are the smallest distinct values.
+    occurrences counts every occurrence, blank-address rows included.  The
+    distinct (value, address) and (value, name) pairs are tagged and handled
+    together: counts come from a partially aggregated group-by, the samples
+    (smallest ``sample_size`` of each) from a window-group limit, so a
+    placeholder value seen at millions of addresses never lands whole in one
+    task.
     """
-    points = contact_points_long(contacts).where(F.col("kind") == kind)
-    keys = ["company_id", "value"]
+    points = contact_points_long(contacts)
+    keys = ["company_id", "kind", "value"]
     occ = points.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-    addrs = _sample(points.where(F.col("addr_key") != "").select(*keys, "addr_key").distinct(),
-                    keys, "addr_key", sample_size)
-    addrs = addrs.where(F.col("_n") >= 2).select(
-        *keys, F.col("_n").alias("address_count"), F.col("_sample").alias("addresses_sample"))
-    names = _sample(points.where(F.col("name") != "").select(*keys, "name").distinct(),
-                    keys, "name", sample_size)
-    names = names.select(*keys, F.col("_n").alias("unique_names"), F.col("_sample").alias("names_sample"))
-    out = addrs.join(occ, keys).join(names, keys, "left")
+    pairs = (
+        points.where(F.col("addr_key") != "").select(*keys, F.lit("a").alias("what"), F.col("addr_key").alias("item"))
+        .unionByName(points.where(F.col("name") != "").select(*keys, F.lit("n").alias("what"), F.col("name").alias("item")))
+        .distinct()
+    )
+    counted = pairs.groupBy(*keys, "what").agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
+    smallest = top_rows(pairs, [*keys, "what"], [F.col("item").asc()], sample_size, out="_r")
+    sample = smallest.groupBy(*keys, "what").agg(F.array_join(F.array_sort(F.collect_list("item")), "|").alias("_s"))
+    per_what = counted.join(sample, [*keys, "what"])
+    wide = per_what.groupBy(*keys).agg(
+        F.max(F.when(F.col("what") == "a", F.col("_n"))).alias("address_count"),
+        F.max(F.when(F.col("what") == "a", F.col("_s"))).alias("addresses_sample"),
+        F.max(F.when(F.col("what") == "n", F.col("_n"))).alias("unique_names"),
+        F.max(F.when(F.col("what") == "n", F.col("_s"))).alias("names_sample"),
+    ).where(F.col("address_count") >= 2)
+    out = wide.join(occ, keys)
     return out.select(
-        "company_id", F.col("value").alias(kind), "address_count", "occurrences",
+        *keys, "address_count", "occurrences",
         F.coalesce("unique_names", F.lit(0).cast("bigint")).alias("unique_names"),
         "addresses_sample",
         F.coalesce("names_sample", F.lit("")).alias("names_sample"),
     )
 
 
+def contact_reuse(contacts: DataFrame, kind: str, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """Phones (``kind`` 'phone') or e-mails ('email') seen at two or more
+    distinct non-blank contact addresses of a company."""
+    return _one_kind(reuse_by_kind(contacts, sample_size), kind)
+
+
+def _one_kind(both: DataFrame, kind: str) -> DataFrame:
+    return both.where(F.col("kind") == kind).select(
+        "company_id", F.col("value").alias(kind), "address_count", "occurrences", "unique_names",
+        "addresses_sample", "names_sample",
+    )
+
+
 def phone_reuse(contacts: DataFrame) -> DataFrame:
     return contact_reuse(contacts, "phone")
 
@@ -230,9 +249,11 @@ def client_rollup(props: DataFrame, contacts: DataFrame) -> DataFrame:
         F.sum("likely_owner_contacts").cast("bigint").alias("total_likely_owners"),
         _count_if(F.col("contacts_rows") > 1).alias("addresses_multi_contact"),
     )
-    phones = phone_reuse(contacts).groupBy("company_id").agg(F.count(F.lit(1)).cast("bigint").alias("reused_phones"))
-    emails = email_reuse(contacts).groupBy("company_id").agg(F.count(F.lit(1)).cast("bigint").alias("reused_emails"))
-    out = summary.join(extra, "company_id", "left").join(phones, "company_id", "left").join(emails, "company_id", "left")
+    reused = reuse_by_kind(contacts).groupBy("company_id").agg(
+        _count_if(F.col("kind") == "phone").alias("reused_phones"),
+        _count_if(F.col("kind") == "email").alias("reused_emails"),
+    )
+    out = summary.join(extra, "company_id", "left").join(reused, "company_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         *summary.columns,
@@ -248,17 +269,12 @@ def top_offenders(contacts: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame:
         F.col("contacts_rows").alias("score1"), F.col("duplicate_phones_count").alias("score2"),
         F.col("duplicate_emails_count").alias("score3"),
     )
-    ph = phone_reuse(contacts).select(
-        "company_id", F.lit("phone").alias("report"), F.col("phone").alias("item"),
-        F.col("address_count").alias("score1"), F.col("occurrences").alias("score2"),
-        F.lit(0).cast("bigint").alias("score3"),
-    )
-    em = email_reuse(contacts).select(
-        "company_id", F.lit("email").alias("report"), F.col("email").alias("item"),
+    reused = reuse_by_kind(contacts).select(
+        "company_id", F.col("kind").alias("report"), F.col("value").alias("item"),
         F.col("address_count").alias("score1"), F.col("occurrences").alias("score2"),
         F.lit(0).cast("bigint").alias("score3"),
     )
-    allr = coll.unionByName(ph).unionByName(em)
+    allr = coll.unionByName(reused)
     order = [F.col("score1").desc(), F.col("score2").desc(), F.col("score3").desc(), F.col("item").asc()]
     top = top_rows(allr, ["company_id", "report"], order, k, out="rank")
     return top.select("company_id", "report", F.col("rank").cast("int"), "item", "score1", "score2")
