@@ -158,7 +158,7 @@ def mapping_manifest(import_table: DataFrame, props: DataFrame, template: Sequen
         F.lit("contacts-derived"),
     ).otherwise(F.col("source"))
     ex = F.coalesce(F.col("example"), F.lit(""))
-    ex = F.when(F.length(ex) > MANIFEST_EXAMPLE_WIDTH, F.concat(F.substring(ex, 1, MANIFEST_EXAMPLE_WIDTH - 1), F.lit("…"))).otherwise(ex)
+    ex = F.when(F.length(ex) > MANIFEST_EXAMPLE_WIDTH, F.concat(F.substring(ex, 1, MANIFEST_EXAMPLE_WIDTH - 1), F.lit("\u2026"))).otherwise(ex)
     return grid.join(examples, ["company_id", "position"], "left").select(
         "company_id", F.col("position").cast("int"), "template_column", source.alias("source"), "rule", ex.alias("example")
     )

@@ -27,7 +27,7 @@ def test_normalize_phone_from_double(spark):
 
 
 @pytest.mark.parametrize("raw,want", [
-    ("  a b  ", "a b"), (" \tx\r\n", "x"), (None, ""), ("　y ", "y"), ("​z", "​z"),
+    ("  a b  ", "a b"), ("\u00a0\tx\r\n", "x"), (None, ""), ("\u3000y ", "y"), ("\u200bz", "\u200bz"),
 ])
 def test_clean_strips_unicode_whitespace(spark, raw, want):
     assert one(spark, T.clean, raw) == want
@@ -36,7 +36,7 @@ def test_clean_strips_unicode_whitespace(spark, raw, want):
 
 @pytest.mark.parametrize("raw,want", [
     ("12 Oak St., Fairview,  MO 64127", "12 oak st fairview mo 64127"),
-    ("--", ""), (" 12  OAK st\t", "12 oak st"), (None, ""),
+    ("--", ""), ("\u00a012  OAK st\t", "12 oak st"), (None, ""),
 ])
 def test_address_key(spark, raw, want):
     assert one(spark, T.address_key, raw) == want
