@@ -89,7 +89,7 @@ def parse_address(c: Column | str) -> Column:
     street = F.when(comma_form, F.get(parts, 0)).otherwise(F.lit(""))
     city = F.when(comma_form, F.get(parts, 1)).otherwise(F.lit(""))
     state = F.when(comma_form, F.coalesce(F.get(third, 0), F.lit(""))).otherwise(
-        F.when(F.size(tokens) >= 3, F.element_at(tokens, -2)).otherwise(F.lit(""))
+        F.when(F.size(tokens) >= 3, F.try_element_at(tokens, F.lit(-2))).otherwise(F.lit(""))
     )
     return F.struct(
         street.alias("street"),

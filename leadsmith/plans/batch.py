@@ -305,3 +305,22 @@ def write_run(outputs: RunOutputs, template: Sequence[str], out_dir: str, run_id
     (run_record(outputs, run_id).write.mode("overwrite").partitionBy("company_id")
      .option("partitionOverwriteMode", "dynamic").json(paths["run_record"]))
     return paths
+
+
+def write_tenant_files(import_table: DataFrame, template: Sequence[str], out_dir: str,
+                       rows_per_workbook: int = WORKBOOK_DATA_ROWS) -> DataFrame:
+    """Write each company's import table as CSV (``<out_dir>/csv``,
+    partitioned by company, only the companies present are replaced) and as
+    workbooks of at most ``rows_per_workbook`` rows in Full Address order
+    (``<out_dir>/workbooks``); returns the workbook manifest."""
+    from leadsmith.sources.xlsx import write_workbooks
+
+    base = out_dir.rstrip("/")
+    write_import_csv(import_table, template, f"{base}/csv")
+    numbered = number_rows(import_table, ["company_id"], [F.col("full_address").asc()], out="_n")
+    chunked = numbered.withColumn("seq", (F.floor((F.col("_n") - 1) / rows_per_workbook) + 1).cast("int"))
+    written = write_workbooks(
+        chunked, ["company_id", "seq"], "_n", [T.snake_name(n) for n in template], f"{base}/workbooks", header=template
+    )
+    written.collect()
+    return workbook_manifest(import_table, rows_per_workbook)

@@ -24,16 +24,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from leadsmith.operators import catalog
+from leadsmith.plans import catalogue
 from leadsmith.plans import skiptrace as skip_plan
 from leadsmith.plans import staging
 
 # Files are never too old to process: late uploads still count.
 MAX_FILE_AGE = "36500d"
 PER_FILE = ("company_id", "file_id")
-CATALOGUE_TABLES = ("runs", "companies", "artifacts")
 
 
 def _file_stream(
@@ -117,31 +116,6 @@ def stream_skiptrace_convert(
     return _start(stream, per_batch, checkpoint, available_now, interval)
 
 
-def read_catalogue_snapshot(spark: SparkSession, folder: str, version: int) -> dict[str, DataFrame] | None:
-    """The catalogue state written by batch ``version`` (None if there is none)."""
-    base = folder.rstrip("/")
-    try:
-        return {t: spark.read.parquet(f"{base}/state/{t}/v={version}") for t in CATALOGUE_TABLES}
-    except AnalysisException:
-        return None
-
-
-def write_catalogue_snapshot(state: dict[str, DataFrame], folder: str, version: int) -> None:
-    base = folder.rstrip("/")
-    for t in CATALOGUE_TABLES:
-        state[t].write.mode("overwrite").parquet(f"{base}/state/{t}/v={version}")
-
-
-def apply_run_batch(
-    spark: SparkSession, records: DataFrame, listing: DataFrame, folder: str, version: int,
-    as_of: dt.datetime | str, root: str = catalog.UPLOADS_ROOT,
-) -> None:
-    """Merge one batch of run reads into snapshot ``version - 1``, writing ``version``."""
-    previous = read_catalogue_snapshot(spark, folder, version - 1) if version > 0 else None
-    fields = catalog.run_fields(records, as_of)
-    write_catalogue_snapshot(catalog.merge_catalogue(previous, fields, listing, root), folder, version)
-
-
 def stream_run_catalogue(
     spark: SparkSession,
     landing: str,
@@ -161,15 +135,12 @@ def stream_run_catalogue(
     snapshot is the current catalogue (see ``latest_catalogue``)."""
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        apply_run_batch(spark, batch, listing, folder, int(epoch_id), as_of, root)
+        catalogue.ingest_batch(spark, batch, listing, folder, int(epoch_id), as_of, root)
 
     stream = _file_stream(spark, landing, schema, None, max_files_per_trigger)
     return _start(stream, per_batch, checkpoint, available_now, interval)
 
 
 def latest_catalogue(spark: SparkSession, folder: str, version: int, root: str = catalog.UPLOADS_ROOT) -> dict[str, DataFrame]:
-    """Published tables of snapshot ``version`` (e.g. the stream's last batch id)."""
-    state = read_catalogue_snapshot(spark, folder, version)
-    if state is None:
-        raise ValueError(f"no catalogue snapshot {version} under {folder}")
-    return catalog.catalogue_tables(state, root)
+    """Published tables of catalogue version ``version`` (the stream's last batch id)."""
+    return catalogue.published(spark, folder, version, root)
