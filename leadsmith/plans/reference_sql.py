@@ -8,6 +8,8 @@ from leadsmith.operators.reference_sql import (
     RANK_SQL_ORDER,
     best_per_name_cte,
     property_lines_cte,
+    sanitize,
+    strip_zip,
 )
 
 
@@ -146,3 +148,50 @@ SELECT pst.company_id, property_rows, CAST(17 AS BIGINT) AS property_columns, un
   {S.pct('coalesce(b.s3, 0)', 'coalesce(b.n, 0)')} AS seller3_pct, coalesce(b.miss, 0) AS missing_seller_rows,
   coalesce(b.mt, 0) AS matched, {S.pct('coalesce(b.mt, 0)', 'coalesce(b.n, 0)')} AS match_pct
 FROM pst LEFT JOIN cl1 USING (company_id) LEFT JOIN b USING (company_id)"""
+
+
+_MINIMAL_COLUMNS = ("external_id", "full_address", "property_street", "property_city", "property_state",
+                    "property_zip", "status", "campaign", "phase", "seller", "seller2", "seller3", "tags")
+
+
+def _import_cleanup(c: str) -> str:
+    v = sanitize(c)
+    if c == "full_address":
+        v = strip_zip(v)
+    return f"{v} AS {c}"
+
+
+def run_build_sql(with_zip_strip: bool = True) -> str:
+    """Every company's build (property rows, else contacts only) after the
+    import cleanup; ids are left null because their values are open."""
+    cols = ", ".join(
+        "CAST(NULL AS VARCHAR) AS external_id" if c == "external_id"
+        else (_import_cleanup(c) if with_zip_strip or c != "full_address" else f"{sanitize(c)} AS {c}")
+        for c in _MINIMAL_COLUMNS
+    )
+    return f"""WITH fb AS ({BUILD_STAGING_SQL}),
+derived AS (SELECT * FROM ({BUILD_STAGING_CONTACTS_ONLY_SQL})
+            WHERE company_id NOT IN (SELECT company_id FROM property_leads)),
+b AS (SELECT * FROM fb UNION ALL SELECT * FROM derived)
+SELECT company_id, {cols} FROM b"""
+
+
+RUN_BUILD_SQL = run_build_sql()
+
+STAGE_COUNTS_SQL = f"""WITH b AS ({RUN_BUILD_SQL}),
+co AS (SELECT company_id, count(*) AS n FROM b GROUP BY company_id),
+pl AS (SELECT company_id, count(*) AS n FROM (SELECT DISTINCT * FROM property_leads) GROUP BY company_id),
+cl AS (SELECT company_id, count(*) AS n FROM (SELECT DISTINCT * FROM lead_contacts) GROUP BY company_id),
+dp AS (SELECT company_id, count(*) AS n FROM (
+         SELECT DISTINCT company_id, {S.clean('associated_property_address_full')} AS a FROM lead_contacts)
+       WHERE a <> '' AND company_id NOT IN (SELECT company_id FROM property_leads) GROUP BY company_id)
+SELECT co.company_id, 'load_desired' AS stage, pl.n AS rows, 17 AS cols FROM co JOIN pl USING (company_id)
+UNION ALL SELECT co.company_id, 'load_contacts', coalesce(cl.n, 0), 13 FROM co LEFT JOIN cl USING (company_id)
+UNION ALL SELECT co.company_id, 'derive_properties_from_contacts', dp.n, 9 FROM co JOIN dp USING (company_id)
+UNION ALL SELECT co.company_id, 'load_template', 0, 13 FROM co
+UNION ALL SELECT co.company_id, 'build_staging', co.n, 13 FROM co"""
+
+EXPORT_TENANT_FILES_SQL = f"""WITH b AS ({RUN_BUILD_SQL}),
+n AS (SELECT company_id, full_address, (row_number() OVER (PARTITION BY company_id ORDER BY full_address) - 1) // 1048575 + 1 AS seq FROM b)
+SELECT company_id, CAST(seq AS INTEGER) AS seq, count(*) AS rows, min(full_address) AS first_address, max(full_address) AS last_address
+FROM n GROUP BY company_id, seq"""
