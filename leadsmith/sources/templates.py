@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsmith.functions.text import snake_name
@@ -75,3 +75,16 @@ def check_template(names: list[str]) -> None:
         if k in seen:
             raise ValueError(f"template columns {seen[k]!r} and {n!r} collide")
         seen[k] = n
+
+
+def template_headers_from_workbooks(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Template headers read from workbooks (the first row of the first
+    sheet), one row per column: ``template_id`` (the file stem),
+    ``position`` (0-based) and ``column_name``; empty header cells are skipped."""
+    from leadsmith.sources.xlsx import read_xlsx
+
+    first = read_xlsx(spark, paths).where(F.col("row_no") == 1)
+    stem = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.xlsx$", "")
+    return first.select(stem.alias("template_id"), F.posexplode("cells").alias("position", "column_name")).where(
+        F.col("column_name").isNotNull() & (F.col("column_name") != "")
+    ).select("template_id", F.col("position").cast("int"), "column_name")

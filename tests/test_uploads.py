@@ -74,3 +74,32 @@ def test_validate_counts_blank_and_ragged_lines(spark):
     got = {r.file_id: r for r in uploads.validate_uploads(df).collect()}
     assert (got[1].data_lines, got[1].blank_lines, got[1].ragged_lines, got[1].status) == (2, 2, 1, "ok")
     assert got[2].status == "reject" and not got[2].has_address_column
+
+
+def test_raw_upload_files_read_line_by_line(spark, tmp_path):
+    # Made-up upload files: BOM and CR line ends, a quoted comma, a blank line.
+    header = ",".join(uploads.CONTACT_EXPORT_COLUMNS)
+    (tmp_path / "a.csv").write_bytes(("\ufeff" + header + "\r\n1,\"1 Oak St, Town\",Ann,Lee,,,,,555,,,\r\n\r\n"
+                                      "2,2 Elm St,Bo,,,,,,,,,\r\n").encode())
+    (tmp_path / "b.csv").write_bytes((header + "\n" + "\n".join(f"{i},{i} Pine Rd,P{i},,,,,,,,," for i in range(300)) + "\n").encode())
+    lines = uploads.read_upload_lines(spark, str(tmp_path))
+    by_path = {}
+    for r in lines.collect():
+        by_path.setdefault(r.path.rsplit("/", 1)[-1], []).append((r.line_no, r.text))
+    a = sorted(by_path["a.csv"])
+    assert [n for n, _ in a] == [1, 2, 3, 4] and a[2][1] == "\r" and a[0][1].startswith("contact_id,")
+    b = sorted(by_path["b.csv"])
+    assert [n for n, _ in b] == list(range(1, 302)) and b[-1][1].startswith("299,")
+    recs = uploads.read_contacts_csv(lines.drop("path"))
+    got = sorted((r.line_no, r.contact_id, r.associated_property_address_full) for r in recs.collect())
+    assert (2, "1", "1 Oak St, Town") in got and (4, "2", "2 Elm St") in got
+    assert len(got) == 2 + 300
+
+
+def test_template_headers_from_workbooks(spark, tmp_path):
+    from leadsmith.sources import xlsx
+    from leadsmith.sources.templates import template_headers_from_workbooks
+
+    (tmp_path / "standard.xlsx").write_bytes(xlsx.workbook_bytes(["External Id", "Full Address", "Seller"], [["1", "x", "y"]]))
+    got = sorted(tuple(r) for r in template_headers_from_workbooks(spark, str(tmp_path)).collect())
+    assert got == [("standard", 0, "External Id"), ("standard", 1, "Full Address"), ("standard", 2, "Seller")]
