@@ -217,48 +217,52 @@ def contact_key_stats(contacts: DataFrame) -> DataFrame:
     )
 
 
-def cleanup_summary(props: DataFrame, contacts: DataFrame, collisions: DataFrame | None = None) -> DataFrame:
-    """Per company: property rows and addresses, contact rows and keys, and
-    addresses with phone or e-mail collisions (0 where a table is empty)."""
-    collisions = collisions if collisions is not None else address_collisions(contacts)
+def _collision_totals(collisions: DataFrame) -> DataFrame:
+    """Per company, from one pass over its address collisions: addresses with
+    phone and e-mail collisions, likely owners, addresses with several contacts."""
+    return collisions.groupBy("company_id").agg(
+        _count_if(F.col("duplicate_phones_count") > 0).alias("addresses_with_phone_collisions"),
+        _count_if(F.col("duplicate_emails_count") > 0).alias("addresses_with_email_collisions"),
+        F.sum("likely_owner_contacts").cast("bigint").alias("total_likely_owners"),
+        _count_if(F.col("contacts_rows") > 1).alias("addresses_multi_contact"),
+    )
+
+
+SUMMARY_COLUMNS = (
+    "desired_outcome_rows", "desired_outcome_unique_addresses",
+    "desired_outcome_duplicate_rows_eliminated", "contacts_rows", "contacts_unique_addresses",
+    "addresses_with_phone_collisions", "addresses_with_email_collisions",
+)
+
+
+def _summary(props: DataFrame, contacts: DataFrame, totals: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     p = property_address_stats(props).select(
         "company_id",
         F.col("property_rows").alias("desired_outcome_rows"),
         F.col("unique_addresses").alias("desired_outcome_unique_addresses"),
         F.col("duplicate_rows_eliminated").alias("desired_outcome_duplicate_rows_eliminated"),
     )
-    c = contact_key_stats(contacts)
-    k = collisions.groupBy("company_id").agg(
-        _count_if(F.col("duplicate_phones_count") > 0).alias("addresses_with_phone_collisions"),
-        _count_if(F.col("duplicate_emails_count") > 0).alias("addresses_with_email_collisions"),
+    out = p.join(contact_key_stats(contacts), "company_id", "full").join(totals, "company_id", "left")
+    return out.select(
+        "company_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in (*SUMMARY_COLUMNS, *extra)]
     )
-    out = p.join(c, "company_id", "full").join(k, "company_id", "left")
-    cols = [
-        "desired_outcome_rows", "desired_outcome_unique_addresses",
-        "desired_outcome_duplicate_rows_eliminated", "contacts_rows", "contacts_unique_addresses",
-        "addresses_with_phone_collisions", "addresses_with_email_collisions",
-    ]
-    return out.select("company_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def cleanup_summary(props: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per company: property rows and addresses, contact rows and keys, and
+    addresses with phone or e-mail collisions (0 where a table is empty)."""
+    return _summary(props, contacts, _collision_totals(address_collisions(contacts)))
 
 
 def client_rollup(props: DataFrame, contacts: DataFrame) -> DataFrame:
     """One row of headline data-quality counts per company."""
-    collisions = address_collisions(contacts)
-    summary = cleanup_summary(props, contacts, collisions)
-    extra = collisions.groupBy("company_id").agg(
-        F.sum("likely_owner_contacts").cast("bigint").alias("total_likely_owners"),
-        _count_if(F.col("contacts_rows") > 1).alias("addresses_multi_contact"),
-    )
+    totals = _collision_totals(address_collisions(contacts))
     reused = reuse_by_kind(contacts).groupBy("company_id").agg(
         _count_if(F.col("kind") == "phone").alias("reused_phones"),
         _count_if(F.col("kind") == "email").alias("reused_emails"),
     )
-    out = summary.join(extra, "company_id", "left").join(reused, "company_id", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        *summary.columns,
-        *[F.coalesce(c, zero).alias(c) for c in ("total_likely_owners", "addresses_multi_contact", "reused_phones", "reused_emails")],
-    )
+    return _summary(props, contacts, totals.join(reused, "company_id", "full"),
+                    ("total_likely_owners", "addresses_multi_contact", "reused_phones", "reused_emails"))
 
 
 def top_offenders(contacts: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame:
@@ -312,3 +316,25 @@ def distinct_addresses_approx(contacts: DataFrame, props: DataFrame, lg_k: int =
     out = c.join(p, "company_id", "full").join(v, "company_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select("company_id", *[F.coalesce(x, zero).alias(x) for x in ("contact_keys", "property_keys", "phones", "emails")])
+
+
+# Sink order of each report: leading counts descending, then the key, so
+# ties are broken the same way on every run.
+REPORT_ORDER = {
+    "address_collisions": (("contacts_rows", False), ("duplicate_phones_count", False),
+                           ("duplicate_emails_count", False), ("addr_key", True)),
+    "phone_reuse": (("address_count", False), ("occurrences", False), ("phone", True)),
+    "email_reuse": (("address_count", False), ("occurrences", False), ("email", True)),
+    "seller_summary": (("seller_count_selected", False), ("contacts_rows_for_address", False), ("full_address", True)),
+    "import_table": (("full_address", True),),
+}
+
+
+def report_order(df: DataFrame, report: str, within: str | None = "company_id") -> DataFrame:
+    """``df`` sorted for writing: by ``within`` (the company) and the report's
+    order.  A range-partitioned sort, so the sorted output is written by many
+    tasks in order."""
+    order = [F.col(c).asc() if up else F.col(c).desc() for c, up in REPORT_ORDER[report]]
+    if within:
+        order = [F.col(within).asc(), *order]
+    return df.orderBy(*order)

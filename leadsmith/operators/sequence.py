@@ -10,7 +10,9 @@ of all rows that task holds it too.  Two tools avoid it:
 * ``number_rows`` gives every row its exact 1-based position in its group.
   Rows are range-partitioned on (group, order), so a big group spans many
   tasks; each task numbers its slice locally and adds the rows of the same
-  group that sit in earlier tasks.  Only the first group of a range
+  group that sit in earlier tasks.  The range-partitioned rows are cached
+  (memory, spilling to disk) for the two passes; call ``unpersist`` on
+  long-lived sessions if needed.  Only the first group of a range
   partition can continue from earlier partitions, so the carry table has at
   most one row per partition and is safe to broadcast.
 """
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +56,12 @@ def number_rows(
     tie-breaker), otherwise positions of tied rows are arbitrary.
     """
     order = _cols(order_cols)
-    ranged = df.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group_cols], *order)
+    # Both passes below (local numbering and the carry table) must see the
+    # same partitions, so the range-partitioned rows are cached once: a lost
+    # block is recomputed through the same range partitioner.
+    ranged = df.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group_cols], *order).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     tagged = ranged.withColumn("_part", F.spark_partition_id())
 
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order)

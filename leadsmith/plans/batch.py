@@ -259,8 +259,10 @@ def _csv(df: DataFrame, path: str) -> None:
 
 
 def write_import_csv(import_table: DataFrame, template: Sequence[str], path: str) -> None:
-    """The import table as CSV per company, template headers in template order."""
-    _csv(import_table.select("company_id", *[F.col(T.snake_name(n)).alias(n) for n in template]), path)
+    """The import table as CSV per company, ascending by full address,
+    template headers in template order."""
+    ordered = reports.report_order(import_table, "import_table")
+    _csv(ordered.select("company_id", *[F.col(T.snake_name(n)).alias(n) for n in template]), path)
 
 
 def run_record(outputs: RunOutputs, run_id: str) -> DataFrame:
@@ -298,8 +300,9 @@ def write_run(outputs: RunOutputs, template: Sequence[str], out_dir: str, run_id
         "run_record": f"{base}/runs",
     }
     write_import_csv(outputs.import_table, template, paths["import_csv"])
-    for name in ("seller_summary", "address_collisions", "phone_reuse", "email_reuse", "client_rollup"):
-        _csv(getattr(outputs, name), paths[name])
+    for name in ("seller_summary", "address_collisions", "phone_reuse", "email_reuse"):
+        _csv(reports.report_order(getattr(outputs, name), name), paths[name])
+    _csv(outputs.client_rollup, paths["client_rollup"])
     (outputs.mapping_manifest.write.mode("overwrite").partitionBy("company_id")
      .option("partitionOverwriteMode", "dynamic").json(paths["mapping_manifest"]))
     (run_record(outputs, run_id).write.mode("overwrite").partitionBy("company_id")
