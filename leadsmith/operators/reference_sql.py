@@ -12,10 +12,10 @@ from leadsmith.functions.text import WHITESPACE as WS
 RANK_SQL_ORDER = "likely_owner DESC, reachable DESC, sort_id, file_id, line_no"
 
 
-def contact_fields_cte() -> str:
-    """CTE ``cn``: distinct contact lines with their normalized fields."""
+def contact_fields_cte(source: str = "lead_contacts") -> str:
+    """CTE ``cn``: distinct contact lines of ``source`` with their normalized fields."""
     return f"""
-cl AS (SELECT DISTINCT * FROM lead_contacts),
+cl AS (SELECT DISTINCT * FROM {source}),
 cn0 AS (
   SELECT file_id, line_no, company_id,
     {S.addr_key('associated_property_address_full')} AS addr_key,
@@ -29,9 +29,9 @@ cn0 AS (
 cn AS (SELECT *, len(phones) > 0 OR len(emails) > 0 AS reachable FROM cn0)"""
 
 
-def best_per_name_cte() -> str:
+def best_per_name_cte(source: str = "lead_contacts") -> str:
     """CTE ``ck``: the best line per (company, key, lower-cased name), blank keys dropped."""
-    return f"""{contact_fields_cte()},
+    return f"""{contact_fields_cte(source)},
 ck AS (
   SELECT * FROM cn WHERE addr_key <> ''
   QUALIFY row_number() OVER (PARTITION BY company_id, addr_key, lower(name) ORDER BY {RANK_SQL_ORDER}) = 1)"""

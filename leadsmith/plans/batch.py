@@ -136,7 +136,11 @@ def mapping_manifest(import_table: DataFrame, props: DataFrame, template: Sequen
     """Per company and template column: where its values come from, the
     rule, and the first non-blank value among the first 500 rows."""
     has_props = props.select("company_id").distinct().withColumn("_props", F.lit(True))
-    head = top_rows(import_table, ["company_id"], [F.col("full_address").asc()], MANIFEST_SAMPLE_ROWS, out="_r")
+    # Full Address first; the other columns break ties so the sample is the
+    # same on every run (ids last: they differ between runs).
+    others = [T.snake_name(n) for n in template if T.snake_name(n) not in ("full_address", "external_id")]
+    order = [F.col("full_address").asc(), *[F.col(c).asc() for c in others], F.col("external_id").asc()]
+    head = top_rows(import_table, ["company_id"], order, MANIFEST_SAMPLE_ROWS, out="_r")
     cells = F.array(*[
         F.struct(F.lit(i).alias("position"), F.col(T.snake_name(n)).alias("value"))
         for i, n in enumerate(template)

@@ -13,9 +13,9 @@ from leadsmith.operators.reference_sql import (
 )
 
 
-def _contact_sellers_cte() -> str:
+def _contact_sellers_cte(source: str = "lead_contacts") -> str:
     """CTE ``cs``: per (company, key) the names of the first five survivors."""
-    return f"""{best_per_name_cte()},
+    return f"""{best_per_name_cte(source)},
 cs AS (SELECT company_id, addr_key, list(name ORDER BY {RANK_SQL_ORDER})[1:5] AS names FROM ck GROUP BY company_id, addr_key)"""
 
 
@@ -43,8 +43,12 @@ m AS (
   LEFT JOIN ps ON ps.company_id = pf.company_id AND ps.fa = pf.fa)
 {_staging_select('m')}"""
 
-BUILD_STAGING_CONTACTS_ONLY_SQL = f"""WITH {_contact_sellers_cte()},
-ca0 AS (SELECT DISTINCT company_id, {S.clean('associated_property_address_full')} AS fa FROM lead_contacts),
+def contacts_only_sql(source: str = "lead_contacts", prefix: str = "") -> str:
+    """The contacts-only build over ``source`` (a table or a CTE defined in
+    ``prefix``, a list of CTEs without WITH)."""
+    head = f"WITH {prefix}," if prefix else "WITH"
+    return f"""{head} {_contact_sellers_cte(source)},
+ca0 AS (SELECT DISTINCT company_id, {S.clean('associated_property_address_full')} AS fa FROM {source}),
 m AS (
   SELECT ca0.company_id, ca0.fa, '' AS ext, '' AS st, '' AS ca, '' AS ph,
     coalesce(cs.names, ['Unknown']) AS names
@@ -52,6 +56,9 @@ m AS (
   WHERE ca0.fa <> '')
 {_staging_select('m')}"""
 
+
+BUILD_STAGING_CONTACTS_ONLY_SQL = contacts_only_sql()
+
 MATCH_CONTACTS_SQL = f"""WITH {_contact_sellers_cte()},{property_lines_cte()},
 pa AS (SELECT DISTINCT company_id, fa FROM pl WHERE fa <> ''),
 ps AS (SELECT company_id, fa, list(sname ORDER BY file_id, line_no)[1:5] AS names FROM pk GROUP BY company_id, fa)
@@ -195,3 +202,18 @@ EXPORT_TENANT_FILES_SQL = f"""WITH b AS ({RUN_BUILD_SQL}),
 n AS (SELECT company_id, full_address, (row_number() OVER (PARTITION BY company_id ORDER BY full_address) - 1) // 1048575 + 1 AS seq FROM b)
 SELECT company_id, CAST(seq AS INTEGER) AS seq, count(*) AS rows, min(full_address) AS first_address, max(full_address) AS last_address
 FROM n GROUP BY company_id, seq"""
+
+
+_PREVIEW_HEAD = f"""lc AS (SELECT DISTINCT * FROM lead_contacts),
+hd AS (SELECT * FROM lc QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY file_id, line_no) <= 2500),
+fa1 AS (SELECT company_id, {S.clean('associated_property_address_full')} AS a, file_id, line_no FROM hd
+        WHERE {S.clean('associated_property_address_full')} <> ''
+        QUALIFY row_number() OVER (PARTITION BY company_id, a ORDER BY file_id, line_no) = 1),
+keep AS (SELECT company_id, a FROM fa1 QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY file_id, line_no) <= 50),
+src AS (SELECT hd.* FROM hd JOIN keep ON keep.company_id = hd.company_id
+        AND keep.a = {S.clean('hd.associated_property_address_full')})"""
+
+MAPPING_PREVIEW_SQL = f"""WITH p AS ({contacts_only_sql("src", _PREVIEW_HEAD)})
+SELECT company_id, CAST(NULL AS VARCHAR) AS external_id,
+  {", ".join(f"{sanitize(c)} AS {c}" for c in _MINIMAL_COLUMNS if c != "external_id")}
+FROM p"""
