@@ -254,11 +254,24 @@ def source_label(file_name: Column | str, suffix: str = "", max_tokens: int = 6)
     return F.concat(label, F.lit(suffix))
 
 
+# A zone designator after the time of day: Z or a numeric offset.
+TIME_ZONE_SUFFIX = r"(?i):[0-9]{2}(\.[0-9]*)?(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
+
 def parse_timestamp(c: Column | str, as_of: Column) -> Column:
-    """ISO-8601 text as a UTC timestamp ('Z', '+00:00' or no zone all mean UTC);
-    blank or unreadable text gives ``as_of``."""
-    s = clean(c)
-    return F.coalesce(F.try_to_timestamp(F.nullif(s, F.lit(""))), as_of)
+    """ISO-8601 text as a timestamp; 'Z', '+00:00' or no zone all mean UTC,
+    whatever the session time zone is.  Blank or unreadable text gives ``as_of``."""
+    s = F.nullif(clean(c), F.lit(""))
+    parsed = F.try_to_timestamp(s)
+    # Text without a zone is read in the session zone; shift it so that its
+    # wall-clock time is taken as UTC.
+    local_as_utc = F.from_utc_timestamp(parsed, F.current_timezone())
+    return F.coalesce(F.when(s.rlike(TIME_ZONE_SUFFIX), parsed).otherwise(local_as_utc), as_of)
+
+
+def utc_date(c: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone is."""
+    return F.to_date(F.to_utc_timestamp(col(c), F.current_timezone()))
 
 
 def relative_path(c: Column | str, root: str) -> Column:

@@ -130,3 +130,20 @@ def test_template_generator_conforms_result(spark):
     out = spark.createDataFrame([("x", "y")], "a string, b string").transform(first_two)
     assert out.columns == ["Full Address", "Seller", "Tags"]
     assert tuple(out.first()) == ("x", "y", "")
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_parse_timestamp_reads_utc_in_any_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        vals = ["2025-01-12T04:10:00Z", "2025-01-12 04:10:00", "2025-01-12T04:10:00+00:00", "2025-01-12",
+                "2025-01-12T06:10:00+02:00", "not-a-date", "", None]
+        df = spark.createDataFrame([(v,) for v in vals], "v string")
+        as_of = F.lit("2027-01-01 00:00:00Z").cast("timestamp")
+        got = [r.e for r in df.select(F.unix_timestamp(T.parse_timestamp("v", as_of)).alias("e")).collect()]
+        assert got == [1736655000, 1736655000, 1736655000, 1736640000, 1736655000, 1798761600, 1798761600, 1798761600]
+        day = df.select(T.utc_date(T.parse_timestamp("v", as_of)).alias("d")).first().d
+        assert str(day) == "2025-01-12"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
