@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings every job assumes: timestamps are UTC, AQE re-plans joins and
 # partition counts at run time and splits skewed join partitions.
@@ -31,24 +29,12 @@ def local_session(app_name: str = "leadsmith", cores: str = "*", shuffle_partiti
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``)."""
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "this job writes intermediate tables; set spark.checkpoint.dir to a shared folder"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for this run's intermediate table."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder: the context's, else the
+    session's ``spark.checkpoint.dir`` (then registered with the context);
+    None when neither is set."""
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if d and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(d)
+    return d or None
