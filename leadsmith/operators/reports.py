@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsmith.functions import text as T
-from leadsmith.operators.contacts import contact_points_long
+from leadsmith.operators.contacts import EMAIL_COLUMNS, PHONE_COLUMNS, contact_points_long
 from leadsmith.operators.sequence import top_rows
 from leadsmith.sources.tables import lines
 
@@ -97,16 +97,37 @@ def property_address_stats(props: DataFrame) -> DataFrame:
     )
 
 
-def _collision_sides(points: DataFrame) -> DataFrame:
-    """Per address key: distinct, repeated and listed repeated values of both
-    kinds, from one aggregation on (key, kind, value)."""
-    per_value = (
-        points.where(F.col("addr_key") != "")
-        .groupBy("company_id", "addr_key", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+def address_collisions(contacts: DataFrame) -> DataFrame:
+    """Per contact address key: contacts, names, owners, and the phones and
+    e-mails that occur more than once there (even inside one line).
+
+    One pass: every distinct line emits one 'line' row (its lower-cased
+    name and owner flag) and one row per non-blank phone or e-mail cell;
+    a first aggregation on (key, tag, value) counts them, a second one per
+    key turns those counts into the report.  The first aggregation splits
+    a busy address by value, and both aggregate map-side first."""
+    df = lines(contacts)
+    name = F.lower(T.joined_name("first_name", "last_name"))
+    cells = [F.struct(F.lit("line").alias("tag"), name.alias("value"),
+                      T.is_likely_owner("contact_flags").alias("owner"))]
+    cells += [F.struct(F.lit("phone").alias("tag"), T.normalize_phone(c).alias("value"), F.lit(False).alias("owner"))
+              for c in PHONE_COLUMNS]
+    cells += [F.struct(F.lit("email").alias("tag"), T.normalize_email(c).alias("value"), F.lit(False).alias("owner"))
+              for c in EMAIL_COLUMNS]
+    rows = df.select(
+        "company_id", T.address_key("associated_property_address_full").alias("addr_key"), F.inline(F.array(*cells))
+    ).where((F.col("addr_key") != "") & ((F.col("tag") == "line") | (F.col("value") != "")))
+    per_value = rows.groupBy("company_id", "addr_key", "tag", "value").agg(
+        F.count(F.lit(1)).alias("n"), _count_if(F.col("owner")).alias("owners")
     )
-    aggs = []
+    line = F.col("tag") == "line"
+    aggs = [
+        F.sum(F.when(line, F.col("n"))).cast("bigint").alias("contacts_rows"),
+        _count_if(line & (F.col("value") != "")).alias("_names"),
+        F.sum(F.when(line, F.col("owners"))).cast("bigint").alias("likely_owner_contacts"),
+    ]
     for kind in ("phone", "email"):
-        mine = F.col("kind") == kind
+        mine = F.col("tag") == kind
         aggs += [
             _count_if(mine).alias(f"unique_{kind}s"),
             _count_if(mine & (F.col("n") >= 2)).alias(f"duplicate_{kind}s_count"),
@@ -114,36 +135,13 @@ def _collision_sides(points: DataFrame) -> DataFrame:
                 f"duplicate_{kind}s"
             ),
         ]
-    return per_value.groupBy("company_id", "addr_key").agg(*aggs)
-
-
-def address_collisions(contacts: DataFrame) -> DataFrame:
-    """Per contact address key: contacts, names, owners, and the phones and
-    e-mails that occur more than once there (even inside one line)."""
-    df = lines(contacts).select(
-        "company_id",
-        T.address_key("associated_property_address_full").alias("addr_key"),
-        F.lower(T.joined_name("first_name", "last_name")).alias("name"),
-        T.is_likely_owner("contact_flags").alias("owner"),
-    ).where(F.col("addr_key") != "")
-    per_key = df.groupBy("company_id", "addr_key").agg(
-        F.count(F.lit(1)).cast("bigint").alias("contacts_rows"),
-        F.count_distinct(F.when(F.col("name") != "", F.col("name"))).cast("bigint").alias("_names"),
-        _count_if(F.col("owner")).alias("likely_owner_contacts"),
-    )
-    sides = _collision_sides(contact_points_long(contacts))
-    joined = per_key.join(sides, ["company_id", "addr_key"], "left")
-    zero = F.lit(0).cast("bigint")
-    return joined.select(
+    per_key = per_value.groupBy("company_id", "addr_key").agg(*aggs)
+    return per_key.select(
         "company_id", "addr_key", "contacts_rows",
         F.when(F.col("_names") > 0, F.col("_names")).otherwise(F.col("contacts_rows")).alias("unique_contact_names_est"),
         "likely_owner_contacts",
-        F.coalesce("unique_phones", zero).alias("unique_phones"),
-        F.coalesce("duplicate_phones_count", zero).alias("duplicate_phones_count"),
-        F.coalesce("duplicate_phones", F.lit("")).alias("duplicate_phones"),
-        F.coalesce("unique_emails", zero).alias("unique_emails"),
-        F.coalesce("duplicate_emails_count", zero).alias("duplicate_emails_count"),
-        F.coalesce("duplicate_emails", F.lit("")).alias("duplicate_emails"),
+        "unique_phones", "duplicate_phones_count", "duplicate_phones",
+        "unique_emails", "duplicate_emails_count", "duplicate_emails",
     )
 
 

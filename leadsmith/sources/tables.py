@@ -7,7 +7,8 @@ ingested twice appears as an exact copy.  ``lines`` removes such copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -41,11 +42,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def lines(df: DataFrame) -> DataFrame:
-    """One row per exported line.
-
-    Copies of a line are equal in every column, so a whole-row ``distinct``
-    is the same as de-duplicating on ``(file_id, line_no)``; it plans as a
-    hash aggregate whose map-side step folds copies before the shuffle, so a
-    line repeated many times costs no more than one.
+    """One row per exported line: copies of a line (equal in every column,
+    hence in ``(file_id, line_no)``) are folded.
+
+    Keyed on the line key with a limit-1 window: Spark keeps one row per
+    line in each task before the shuffle (so a line copied many times costs
+    no more than one), and inputs already hash-partitioned on the line key
+    (see ``spread``) need no shuffle at all.  Tables without a line key fall
+    back to a whole-row ``distinct``.
     """
-    return df.distinct()
+    if not all(c in df.columns for c in LINE_KEY):
+        return df.distinct()
+    w = Window.partitionBy(*LINE_KEY).orderBy(F.col(LINE_KEY[0]))
+    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
