@@ -11,8 +11,8 @@ of all rows that task holds it too.  Two tools avoid it:
   Rows are range-partitioned on (group, order), so a big group spans many
   tasks; each task numbers its slice locally and adds the rows of the same
   group that sit in earlier tasks.  The range-partitioned rows are cached
-  (memory, spilling to disk) for the two passes; call ``unpersist`` on
-  long-lived sessions if needed.  Only the first group of a range
+  (memory, spilling to disk) for the two passes; ``release_cached`` frees
+  them once the results are written.  Only the first group of a range
   partition can continue from earlier partitions, so the carry table has at
   most one row per partition and is safe to broadcast.
 """
@@ -27,6 +27,16 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
+# Intermediate frames cached by number_rows, released by release_cached().
+_cached: list[DataFrame] = []
+
+
+def release_cached() -> None:
+    """Unpersist the rows ``number_rows`` cached since the last call; call it
+    once the results that used them are written (streams do, per batch)."""
+    while _cached:
+        _cached.pop().unpersist()
+
 
 def _cols(cols: Sequence[ColumnLike]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -62,6 +72,7 @@ def number_rows(
     ranged = df.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group_cols], *order).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    _cached.append(ranged)
     tagged = ranged.withColumn("_part", F.spark_partition_id())
 
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order)

@@ -17,7 +17,7 @@ from leadsmith.functions import text as T
 from leadsmith.operators import reports
 from leadsmith.operators.ids import assign_external_ids, draw_seed
 from leadsmith.operators.properties import DEFAULT_VENDOR_LABEL, properties_from_contacts, sanitize_for_import
-from leadsmith.operators.sequence import number_rows, top_rows
+from leadsmith.operators.sequence import number_rows, release_cached, top_rows
 from leadsmith.plans import quality, staging
 from leadsmith.sources.tables import lines
 
@@ -303,6 +303,14 @@ def write_run(outputs: RunOutputs, template: Sequence[str], out_dir: str, run_id
         "mapping_manifest": f"{base}/mapping_manifest",
         "run_record": f"{base}/runs",
     }
+    try:
+        _write_all(outputs, template, paths, run_id)
+    finally:
+        release_cached()
+    return paths
+
+
+def _write_all(outputs: RunOutputs, template: Sequence[str], paths: dict[str, str], run_id: str) -> None:
     write_import_csv(outputs.import_table, template, paths["import_csv"])
     for name in ("seller_summary", "address_collisions", "phone_reuse", "email_reuse"):
         _csv(reports.report_order(getattr(outputs, name), name), paths[name])
@@ -311,7 +319,6 @@ def write_run(outputs: RunOutputs, template: Sequence[str], out_dir: str, run_id
      .option("partitionOverwriteMode", "dynamic").json(paths["mapping_manifest"]))
     (run_record(outputs, run_id).write.mode("overwrite").partitionBy("company_id")
      .option("partitionOverwriteMode", "dynamic").json(paths["run_record"]))
-    return paths
 
 
 def write_tenant_files(import_table: DataFrame, template: Sequence[str], out_dir: str,
@@ -329,5 +336,8 @@ def write_tenant_files(import_table: DataFrame, template: Sequence[str], out_dir
     written = write_workbooks(
         chunked, ["company_id", "seq"], "_n", [T.snake_name(n) for n in template], f"{base}/workbooks", header=template
     )
-    written.collect()
+    try:
+        written.collect()
+    finally:
+        release_cached()
     return workbook_manifest(import_table, rows_per_workbook)

@@ -33,7 +33,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder: the context's, else the
     session's ``spark.checkpoint.dir`` (then registered with the context);
     None when neither is set."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no context; DataFrame.checkpoint uses
+        # the server's setting.
+        return spark.conf.get("spark.checkpoint.dir", None) or None
     d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if d and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(d)

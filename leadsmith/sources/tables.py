@@ -28,10 +28,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     per-row cleaning before the first shuffle would run in one task.  Large
     inputs have many splits and pass through untouched, so this costs a
     shuffle only where the data is small."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as is.
         return df
     if splits >= target:
         return df

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from leadsmith.operators import catalog
+from leadsmith.operators.sequence import release_cached
 from leadsmith.plans import catalogue
 from leadsmith.plans import skiptrace as skip_plan
 from leadsmith.plans import staging
@@ -78,7 +79,10 @@ def process_new_files(
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         built = staging.build_staging_contacts_only(batch, template, max_sellers, scope=PER_FILE)
-        _replace_partitions(built, output)
+        try:
+            _replace_partitions(built, output)
+        finally:
+            release_cached()
 
     stream = _file_stream(spark, landing, schema, archive_dir, max_files_per_trigger)
     return _start(stream, per_batch, checkpoint, available_now, interval)
@@ -111,6 +115,7 @@ def stream_skiptrace_convert(
             _replace_partitions(skip_plan.conversion_report(batch, converted), f"{base}/report")
         finally:
             converted.unpersist()
+            release_cached()
 
     stream = _file_stream(spark, landing, schema, archive_dir, max_files_per_trigger)
     return _start(stream, per_batch, checkpoint, available_now, interval)
@@ -135,7 +140,10 @@ def stream_run_catalogue(
     snapshot is the current catalogue (see ``latest_catalogue``)."""
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        catalogue.ingest_batch(spark, batch, listing, folder, int(epoch_id), as_of, root)
+        try:
+            catalogue.ingest_batch(spark, batch, listing, folder, int(epoch_id), as_of, root)
+        finally:
+            release_cached()
 
     stream = _file_stream(spark, landing, schema, None, max_files_per_trigger)
     return _start(stream, per_batch, checkpoint, available_now, interval)
