@@ -324,3 +324,10 @@ def export_tenant_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.shared_contact_clusters(_t(spark, folder, "lead_contacts"))
+
+
+def tenant_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tenant_overview(
+        _t(spark, folder, "tenants"), _t(spark, folder, "lead_contacts"), _t(spark, folder, "property_leads"),
+        _t(spark, folder, "skiptrace_rows"), upsert_runs(spark, folder),
+    )

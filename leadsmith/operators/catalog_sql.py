@@ -99,3 +99,16 @@ FROM r GROUP BY ALL"""
 
 
 UPSERT_ARTIFACTS_SQL = upsert_artifacts_sql("current_timestamp")
+
+
+TENANT_OVERVIEW_SQL = f"""WITH r AS ({upsert_runs_sql('current_timestamp')}),
+last AS (SELECT company_id, count(*) AS runs, arg_max(id, id) AS last_run_id, arg_max(overall_status, id) AS last_run_status
+         FROM r WHERE company_id IS NOT NULL GROUP BY company_id),
+c AS (SELECT company_id, count(DISTINCT (file_id, line_no)) AS n FROM lead_contacts GROUP BY company_id),
+p AS (SELECT company_id, count(DISTINCT (file_id, line_no)) AS n FROM property_leads GROUP BY company_id),
+s AS (SELECT company_id, count(DISTINCT (file_id, line_no)) AS n FROM skiptrace_rows GROUP BY company_id)
+SELECT t.company_id, {S.clean('t.name')} AS name, t.created_at,
+  coalesce(c.n, 0) AS contact_lines, coalesce(p.n, 0) AS property_lines, coalesce(s.n, 0) AS skiptrace_lines,
+  coalesce(last.runs, 0) AS runs, last.last_run_id, last.last_run_status
+FROM tenants t LEFT JOIN c USING (company_id) LEFT JOIN p USING (company_id) LEFT JOIN s USING (company_id)
+LEFT JOIN last USING (company_id)"""

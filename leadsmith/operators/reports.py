@@ -336,3 +336,37 @@ def report_order(df: DataFrame, report: str, within: str | None = "company_id")
     if within:
         order = [F.col(within).asc(), *order]
     return df.orderBy(*order)
+
+
+def _line_counts(df: DataFrame, name: str) -> DataFrame:
+    per_line = df.groupBy("company_id", "file_id", "line_no").agg(F.count(F.lit(1)).alias("_c"))
+    return per_line.groupBy("company_id").agg(F.count(F.lit(1)).cast("bigint").alias(name))
+
+
+def tenant_overview(
+    tenants: DataFrame, contacts: DataFrame, props: DataFrame, skiptrace: DataFrame, runs: DataFrame
+) -> DataFrame:
+    """One row per client company: its cleaned name and creation time, the
+    distinct lines of each export it uploaded, its catalogued runs and the
+    latest run (largest run id) with its status.
+
+    Every count is a per-company aggregation (map-side first), joined to the
+    tenant list; companies without data get zeros."""
+    base = tenants.select("company_id", T.clean("name").alias("name"), "created_at").distinct()
+    last = runs.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.max_by(F.struct("id", "overall_status"), F.col("id")).alias("_last"),
+    )
+    out = (
+        base.join(_line_counts(contacts, "contact_lines"), "company_id", "left")
+        .join(_line_counts(props, "property_lines"), "company_id", "left")
+        .join(_line_counts(skiptrace, "skiptrace_lines"), "company_id", "left")
+        .join(last, "company_id", "left")
+    )
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "company_id", "name", "created_at",
+        *[F.coalesce(c, zero).alias(c) for c in ("contact_lines", "property_lines", "skiptrace_lines", "runs")],
+        F.col("_last.id").alias("last_run_id"),
+        F.col("_last.overall_status").alias("last_run_status"),
+    )

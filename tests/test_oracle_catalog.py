@@ -60,3 +60,11 @@ def test_catalog(spark, request, name, which):
     folder = request.getfixturevalue(which)
     df, sql = _catalog_frames(spark, folder)[name]
     assert assert_same_rows(df, sql, folder) > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_tenant_overview(spark, request, which):
+    from leadsmith.operators import catalog_sql
+
+    folder = request.getfixturevalue(which)
+    assert assert_same_rows(jobs.tenant_overview(spark, folder), catalog_sql.TENANT_OVERVIEW_SQL, folder) > 0
