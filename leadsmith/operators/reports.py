@@ -99,7 +99,13 @@ def property_address_stats(props: DataFrame) -> DataFrame:
 
 def address_collisions(contacts: DataFrame) -> DataFrame:
     """Per contact address key: contacts, names, owners, and the phones and
-    e-mails that occur more than once there (even inside one line).
+    e-mails that occur more than once there (even inside one line)."""
+    return _collisions_by_key(contacts).where(F.col("addr_key") != "")
+
+
+def _collisions_by_key(contacts: DataFrame) -> DataFrame:
+    """``address_collisions`` with one more row per company for the lines
+    whose address key is blank (summaries count those lines too).
 
     One pass: every distinct line emits one 'line' row (its lower-cased
     name and owner flag) and one row per non-blank phone or e-mail cell;
@@ -116,7 +122,7 @@ def address_collisions(contacts: DataFrame) -> DataFrame:
               for c in EMAIL_COLUMNS]
     rows = df.select(
         "company_id", T.address_key("associated_property_address_full").alias("addr_key"), F.inline(F.array(*cells))
-    ).where((F.col("addr_key") != "") & ((F.col("tag") == "line") | (F.col("value") != "")))
+    ).where((F.col("tag") == "line") | (F.col("value") != ""))
     per_value = rows.groupBy("company_id", "addr_key", "tag", "value").agg(
         F.count(F.lit(1)).alias("n"), _count_if(F.col("owner")).alias("owners")
     )
@@ -204,25 +210,18 @@ def email_reuse(contacts: DataFrame) -> DataFrame:
     return contact_reuse(contacts, "email")
 
 
-def contact_key_stats(contacts: DataFrame) -> DataFrame:
-    """Per company: distinct contact lines (blank addresses included) and
-    distinct non-blank address keys."""
-    df = lines(contacts).select("company_id", T.address_key("associated_property_address_full").alias("k"))
-    per = df.groupBy("company_id", "k").agg(F.count(F.lit(1)).alias("n"))
-    return per.groupBy("company_id").agg(
-        F.sum("n").cast("bigint").alias("contacts_rows"),
-        _count_if(F.col("k") != "").alias("contacts_unique_addresses"),
-    )
-
-
-def _collision_totals(collisions: DataFrame) -> DataFrame:
-    """Per company, from one pass over its address collisions: addresses with
-    phone and e-mail collisions, likely owners, addresses with several contacts."""
-    return collisions.groupBy("company_id").agg(
-        _count_if(F.col("duplicate_phones_count") > 0).alias("addresses_with_phone_collisions"),
-        _count_if(F.col("duplicate_emails_count") > 0).alias("addresses_with_email_collisions"),
-        F.sum("likely_owner_contacts").cast("bigint").alias("total_likely_owners"),
-        _count_if(F.col("contacts_rows") > 1).alias("addresses_multi_contact"),
+def _collision_totals(by_key: DataFrame) -> DataFrame:
+    """Per company, from one pass over ``_collisions_by_key``: contact lines
+    (blank addresses included), distinct address keys, addresses with phone
+    and e-mail collisions, likely owners, addresses with several contacts."""
+    keyed = F.col("addr_key") != ""
+    return by_key.groupBy("company_id").agg(
+        F.sum("contacts_rows").cast("bigint").alias("contacts_rows"),
+        _count_if(keyed).alias("contacts_unique_addresses"),
+        _count_if(keyed & (F.col("duplicate_phones_count") > 0)).alias("addresses_with_phone_collisions"),
+        _count_if(keyed & (F.col("duplicate_emails_count") > 0)).alias("addresses_with_email_collisions"),
+        F.sum(F.when(keyed, F.col("likely_owner_contacts"))).cast("bigint").alias("total_likely_owners"),
+        _count_if(keyed & (F.col("contacts_rows") > 1)).alias("addresses_multi_contact"),
     )
 
 
@@ -240,7 +239,7 @@ def _summary(props: DataFrame, contacts: DataFrame, totals: DataFrame, extra: tu
         F.col("unique_addresses").alias("desired_outcome_unique_addresses"),
         F.col("duplicate_rows_eliminated").alias("desired_outcome_duplicate_rows_eliminated"),
     )
-    out = p.join(contact_key_stats(contacts), "company_id", "full").join(totals, "company_id", "left")
+    out = p.join(totals, "company_id", "full")
     return out.select(
         "company_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in (*SUMMARY_COLUMNS, *extra)]
     )
@@ -249,17 +248,17 @@ def _summary(props: DataFrame, contacts: DataFrame, totals: DataFrame, extra: tu
 def cleanup_summary(props: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per company: property rows and addresses, contact rows and keys, and
     addresses with phone or e-mail collisions (0 where a table is empty)."""
-    return _summary(props, contacts, _collision_totals(address_collisions(contacts)))
+    return _summary(props, contacts, _collision_totals(_collisions_by_key(contacts)))
 
 
 def client_rollup(props: DataFrame, contacts: DataFrame) -> DataFrame:
     """One row of headline data-quality counts per company."""
-    totals = _collision_totals(address_collisions(contacts))
+    totals = _collision_totals(_collisions_by_key(contacts))
     reused = reuse_by_kind(contacts).groupBy("company_id").agg(
         _count_if(F.col("kind") == "phone").alias("reused_phones"),
         _count_if(F.col("kind") == "email").alias("reused_emails"),
     )
-    return _summary(props, contacts, totals.join(reused, "company_id", "full"),
+    return _summary(props, contacts, totals.join(reused, "company_id", "left"),
                     ("total_likely_owners", "addresses_multi_contact", "reused_phones", "reused_emails"))
 
 
