@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadsmith.llm.decontamination import benchmark_overlaps
+from leadsmith.llm.fingerprints import edit_likeness
+from leadsmith.llm.mixing import mix, sized
 from leadsmith.llm.near_duplicates import near_duplicates
+from leadsmith.llm.storage import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +18,19 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def minhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by shared runs of four words, one kept per group."""
     return near_duplicates(_table(spark, folder, "documents"), size=4)
+
+
+def winnowed_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of documents and of edited copies, with their likeness."""
+    return edit_likeness(_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from each document."""
+    counted = stored(sized(_table(spark, folder, "documents")).drop("text", "lang", "source", "n_chars"), "sizes")
+    return mix(counted).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with the place and extent of the overlap."""
+    return benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("digest")
