@@ -8,7 +8,8 @@ from leadsmith.llm.decontamination import benchmark_overlaps
 from leadsmith.llm.fingerprints import edit_likeness
 from leadsmith.llm.mixing import mix, sized
 from leadsmith.llm.near_duplicates import near_duplicates
-from leadsmith.llm.storage import stored
+from leadsmith.llm.storage import shared_path, stored
+from leadsmith.llm.token_files import default_tokenizer, read_tokens, token_checksums, write_tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +35,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with the place and extent of the overlap."""
     return benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("digest")
+
+
+def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents written as Huffman-coded token files and read back."""
+    path = shared_path(spark, "tokens")
+    write_tokens(_table(spark, folder, "documents"), path, default_tokenizer())
+    return token_checksums(read_tokens(spark, path))
