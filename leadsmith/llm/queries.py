@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadsmith.llm.decontamination import benchmark_overlaps
 from leadsmith.llm.fingerprints import edit_likeness
@@ -10,6 +11,8 @@ from leadsmith.llm.mixing import mix, sized
 from leadsmith.llm.near_duplicates import near_duplicates
 from leadsmith.llm.storage import shared_path, stored
 from leadsmith.llm.token_files import default_tokenizer, read_tokens, token_checksums, write_tokens
+from leadsmith.llm.url_filters import Rule, judge_pages
+from leadsmith.llm.warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +45,26 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_path(spark, "tokens")
     write_tokens(_table(spark, folder, "documents"), path, default_tokenizer())
     return token_checksums(read_tokens(spark, path))
+
+
+RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages allowed or blocked by rules, or by the links of their hosts."""
+    return judge_pages(_table(spark, folder, "pages"), RULES)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written as WARC archives without repeated payloads, and read back."""
+    path = shared_path(spark, "archives")
+    pages = _table(spark, folder, "pages").select(F.col("page_id").alias("capture_id"), F.col("url").alias("uri"), F.col("html").alias("payload"))
+    write_archives(pages, path, date="2025-01-01T00:00:00Z")
+    return read_archives(spark, path).select(
+        F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri")
