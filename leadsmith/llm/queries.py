@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadsmith.llm import quality
 from leadsmith.llm.decontamination import benchmark_overlaps
 from leadsmith.llm.fingerprints import edit_likeness
+from leadsmith.llm.labelled import fold, labelled_sample
 from leadsmith.llm.mixing import mix, sized
 from leadsmith.llm.near_duplicates import near_duplicates
 from leadsmith.llm.storage import shared_path, stored
@@ -68,3 +70,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(pages, path, date="2025-01-01T00:00:00Z")
     return read_archives(spark, path).select(
         F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "target_uri")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels stays unseen."""
+    docs, held_out = _table(spark, folder, "documents"), fold("doc_id", 5) == 0
+    sample = labelled_sample(docs, _table(spark, folder, "labels").where(~held_out), "quality", quality.PER_LABEL)
+    scored = quality.with_quality(docs.select("doc_id", "text"), quality.fit_quality(sample))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
