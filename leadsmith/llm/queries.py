@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadsmith.llm import quality
+from leadsmith.llm import quality, toxicity
 from leadsmith.llm.decontamination import benchmark_overlaps
 from leadsmith.llm.fingerprints import edit_likeness
 from leadsmith.llm.labelled import fold, labelled_sample
@@ -78,3 +78,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     sample = labelled_sample(docs, _table(spark, folder, "labels").where(~held_out), "quality", quality.PER_LABEL)
     scored = quality.with_quality(docs.select("doc_id", "text"), quality.fit_quality(sample))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels stays unseen."""
+    docs, held_out = _table(spark, folder, "documents"), fold("doc_id", 3) == 1
+    sample = labelled_sample(docs, _table(spark, folder, "labels").where(~held_out), "toxic", toxicity.PER_LABEL)
+    return toxicity.toxicity(docs, sample).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "evidence")
