@@ -23,6 +23,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from leadsmith.llm.fingerprints import WORD
+from leadsmith.llm.storage import stored
 
 WEIGHTS = (5, 2, 1)
 SHARE, MAX_EPOCHS = 1.5, 2
@@ -97,3 +98,12 @@ def mix(
         .withColumn("taken", (F.col("passes") * F.col("size") + extra).cast("bigint"))
         .drop("mix_source", "mix_key", "mix_range", "passes", "last_range", "key_words", "key_taken")
     )
+
+
+def repeated(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as the default mix takes it.  Documents
+    stay whole: one that the budget's end cuts counts as taken once more."""
+    taken = mix(sized(docs), stored(sized(docs).select("size", "mix_source", "mix_key", "mix_range"), "sizes"))
+    copies = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    return taken.withColumn("copies", copies).where("copies > 0").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)

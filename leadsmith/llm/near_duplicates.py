@@ -33,6 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from leadsmith.llm.components import components
@@ -188,3 +189,16 @@ def near_duplicates(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"),
         F.coalesce(F.col("root").isNull() | (F.col("root") == F.col("doc_id")), F.lit(True)).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component.  Of rows that repeat a kept id
+    one stays; rows without an id can't be told apart and all stay."""
+    gone = stored(near_duplicates(docs, size, percent).where("not kept").select("doc_id").distinct(), "duplicates")
+    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    once = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
+    repeats = stored(once, "repeats")
+    first = F.row_number().over(W.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    single = kept.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    chosen = kept.join(repeats, "doc_id", "left_semi").withColumn("_first", first).where("_first = 1").select(*docs.columns)
+    return single.union(chosen)
