@@ -133,17 +133,17 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
 
 
 def _pairs(shared: DataFrame, roots: DataFrame | None, turn: int, percent: int) -> DataFrame:
-    """Each member of a bucket with up to four pivots of other components: the
-    bucket's ends by id (first turn only) and by orders that change every turn."""
+    """Each member of a bucket with its two pivots, if in other components: the
+    bucket's ends by id, in later turns by an order that changes every turn."""
     if roots is None:
         placed = shared.withColumn("root", F.col("rep"))
     else:
         placed = shared.join(roots, F.col("rep") == F.col("node"), "left").select(
             "bucket", "rep", "n_shingles", F.coalesce("root", "rep").alias("root"))
     member = F.struct("rep", "n_shingles", "root")
-    orders = [F.xxhash64("bucket", "rep", F.lit(turn), F.lit(k)) if turn or k else F.col("rep") for k in (0, 1)]
+    order = F.xxhash64("bucket", "rep", F.lit(turn)) if turn else F.col("rep")
     pivots = placed.groupBy("bucket").agg(
-        F.array(*(pick(member, order) for order in orders for pick in (F.min_by, F.max_by))).alias("pivots"),
+        F.array(F.min_by(member, order), F.max_by(member, order)).alias("pivots"),
         F.min("root").alias("low"), F.max("root").alias("high"),
     ).where("low < high").select("bucket", F.explode(F.array_distinct("pivots")).alias("pivot"))
     return (
