@@ -95,7 +95,8 @@ def _with_next(texts: DataFrame) -> DataFrame:
         F.coalesce(F.lead("_range").over(around), F.min("_range").over(around)).alias("_range"),
     )
     heads = firsts.join(follows, "_range").select(F.col("_before").alias("_range"), "_first")
-    led = with_fingerprint(texts, "text", "selected").withColumn("next", F.lead(value).over(W.partitionBy("_range").orderBy(order)))
+    # Texts move before they are fingerprinted, which keeps the hashes out of the shuffle.
+    led = with_fingerprint(texts.repartition("_range"), "text", "selected").withColumn("next", F.lead(value).over(W.partitionBy("_range").orderBy(order)))
     return led.join(heads, "_range").withColumn("next", F.coalesce("next", "_first")).drop("_range", "_first")
 
 
