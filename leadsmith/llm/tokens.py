@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 _UNSURE = re.compile(r"\s |<\||^ ")
 _MARKS = ".,!?;:"
-_MOST = 400_000
+_MOST = 100_000
 
 
 class WordIds:
