@@ -150,10 +150,18 @@ def contact_name(first: Column | str, last: Column | str, contact_id: Column | s
     )
 
 
+# Decimal text; a cast alone also takes forms like 12d or 0x1p3.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _decimal(s: Column) -> Column:
+    return F.when(s.rlike(DECIMAL), s)
+
+
 def contact_sort_id(c: Column | str) -> Column:
     """Contact id read as a number and truncated toward zero; junk or blank gives 0."""
-    as_double = clean(c).try_cast("double")
-    return F.coalesce(as_double.try_cast("bigint"), F.lit(0).cast("bigint"))
+    exact = _decimal(clean(c)).try_cast("decimal(38,10)")
+    return F.coalesce(exact.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def clean_cell(c: Column | str) -> Column:
@@ -228,7 +236,7 @@ def merge_emails(primary: Column | str, extra: Column | str, limit: int = 5) ->
 def truthy_flag(c: Column | str) -> Column:
     """True when the value reads as the number 1 or as the text 'true' in any case."""
     s = clean(c)
-    return F.coalesce(s.try_cast("double") == 1.0, F.lit(False)) | (F.lower(s) == "true")
+    return F.coalesce(_decimal(s).try_cast("double") == 1.0, F.lit(False)) | (F.lower(s) == "true")
 
 
 def source_label(file_name: Column | str, suffix: str = "", max_tokens: int = 6) -> Column:
@@ -261,7 +269,8 @@ TIME_ZONE_SUFFIX = r"(?i):[0-9]{2}(\.[0-9]*)?(z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 def parse_timestamp(c: Column | str, as_of: Column) -> Column:
     """ISO-8601 text as a timestamp; 'Z', '+00:00' or no zone all mean UTC,
     whatever the session time zone is.  Blank or unreadable text gives ``as_of``."""
-    s = F.nullif(clean(c), F.lit(""))
+    # A time of day alone would be read as today's.
+    s = F.when(clean(c).rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), clean(c))
     parsed = F.try_to_timestamp(s)
     # Text without a zone is read in the session zone; shift it so that its
     # wall-clock time is taken as UTC.

@@ -235,7 +235,9 @@ def build_run(
     seed = draw_seed() if seed is None else seed
     staged = with_import_ids(build_all(props, contacts, template, max_sellers, vendor_label), seed)
     import_table = cleanup_for_import(staged)
-    matched = staging.matched_properties(props, contacts, max_sellers)
+    _, contacts_only = split_by_property_rows(props, contacts)
+    matched = staging.matched_properties(props, contacts, max_sellers).unionByName(
+        staging.matched_from_contacts(contacts_only, max_sellers, vendor_label))
     summary = quality.seller_summary(matched, contacts).join(
         staged.select("company_id", "full_address", F.col("external_id").alias("External Id")),
         ["company_id", "full_address"], "left",

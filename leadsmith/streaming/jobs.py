@@ -58,6 +58,17 @@ def _replace_partitions(df: DataFrame, path: str, column: str = "file_id") -> No
      .partitionBy(column).parquet(path))
 
 
+def _whole_files(batch: DataFrame, epoch_id: int, folder: str) -> DataFrame:
+    """All lines so far of the files in ``batch``.  An upload may arrive in
+    parts over several batches, so each batch's lines are kept under
+    ``folder``, one part per batch that a replay replaces."""
+    part = f"{folder}/batch={int(epoch_id)}"
+    batch.write.mode("overwrite").parquet(part)
+    reader = batch.sparkSession.read.schema(batch.schema)
+    touched = reader.parquet(part).select("file_id").distinct()
+    return reader.parquet(folder).join(touched, "file_id", "left_semi").select(*batch.columns)
+
+
 def process_new_files(
     spark: SparkSession,
     landing: str,
@@ -74,11 +85,13 @@ def process_new_files(
     """Build each newly arrived contacts file once, contacts only.
 
     ``landing`` holds one Parquet file (or folder) of contact lines per
-    upload; the output gets one partition per ``file_id``.  With
+    upload; the output gets one partition per ``file_id``, rebuilt from all its
+    lines (kept beside the output) when more of them arrive.  With
     ``archive_dir`` processed files are moved there."""
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        built = staging.build_staging_contacts_only(batch, template, max_sellers, scope=PER_FILE)
+        whole = _whole_files(batch, epoch_id, f"{output.rstrip('/')}-lines")
+        built = staging.build_staging_contacts_only(whole, template, max_sellers, scope=PER_FILE)
         try:
             _replace_partitions(built, output)
         finally:
@@ -108,11 +121,12 @@ def stream_skiptrace_convert(
     base = output.rstrip("/")
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        converted = skip_plan.convert_skiptrace(batch, as_of, scope=PER_FILE, seed=seed).persist()
+        whole = _whole_files(batch, epoch_id, f"{base}/lines")
+        converted = skip_plan.convert_skiptrace(whole, as_of, scope=PER_FILE, seed=seed).persist()
         try:
             _replace_partitions(skip_plan.to_template(converted, template, PER_FILE), f"{base}/import")
             _replace_partitions(skip_plan.seller_rows(converted, PER_FILE), f"{base}/seller_rows")
-            _replace_partitions(skip_plan.conversion_report(batch, converted), f"{base}/report")
+            _replace_partitions(skip_plan.conversion_report(whole, converted), f"{base}/report")
         finally:
             converted.unpersist()
             release_cached()

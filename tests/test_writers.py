@@ -102,3 +102,10 @@ def test_read_run_json_files(spark):
                       "2026-02-01_00-00-00.json": ("FAIL", ["step_failed:build_staging"])}
     companies = catalog.upsert_companies(catalog.run_fields(rows, "2027-01-01 00:00:00")).collect()
     assert [(c.id, c.name) for c in companies] == [("co1", "Acme")]
+
+
+def test_seller_summary_covers_companies_without_property_rows(spark, sf001):
+    props, contacts = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("property_leads", "lead_contacts"))
+    run = batch.build_run(props, contacts, ["External Id", "Full Address", "Seller", "Seller2"], seed=7)
+    companies = lambda df: {r[0] for r in df.select("company_id").distinct().collect()}
+    assert companies(run.seller_summary) == companies(run.staged)
