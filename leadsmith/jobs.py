@@ -1,21 +1,26 @@
 """Ready-to-run jobs: each takes a SparkSession and a data folder holding the
 lead tables as Parquet (``<folder>/<table>.parquet``) and returns the result
-DataFrame, without triggering it."""
+DataFrame.  Jobs that write files take the folder for them, by default a fresh
+one under the shared ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.operators import contacts as contact_ops
 from leadsmith.operators import catalog, clusters, ids, linkage, properties, reports
 from leadsmith.operators import skiptrace as skip_ops
-from leadsmith.plans import batch, quality, staging
+from leadsmith.plans import batch, catalogue, quality, staging
 from leadsmith.plans import skiptrace as skip_plan
 from leadsmith.sources import files, templates, uploads
 from leadsmith.sources.tables import read_table
 from leadsmith.sources.templates import load_template
+from leadsmith.storage import shared_path, stored
 
 DEFAULT_TEMPLATE = "minimal"
+SKIPTRACE_TEMPLATE = "skiptrace_import"
 MAX_SELLERS = 5
 
 
@@ -196,24 +201,37 @@ def unmapped_columns(spark: SparkSession, folder: str) -> DataFrame:
     return skip_ops.unmapped_columns(_skiptrace(spark, folder))
 
 
-def convert_skiptrace(spark: SparkSession, folder: str) -> DataFrame:
+def _converted(spark: SparkSession, folder: str) -> DataFrame:
     return skip_plan.convert_skiptrace(_skiptrace(spark, folder), seed=ID_SEED)
 
 
+def convert_skiptrace(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The converted rows; the full import table is written to ``output``."""
+    converted = stored(_converted(spark, folder), "converted")
+    table = skip_plan.to_template(converted, _template(spark, folder, SKIPTRACE_TEMPLATE))
+    table.write.mode("overwrite").parquet(output or shared_path(spark, "skiptrace-import"))
+    return converted
+
+
 def seller_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return skip_plan.seller_rows(convert_skiptrace(spark, folder))
+    return skip_plan.seller_rows(_converted(spark, folder))
 
 
 def contact_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return skip_plan.contact_coverage(convert_skiptrace(spark, folder))
+    return skip_plan.contact_coverage(_converted(spark, folder))
 
 
 def missing_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    return skip_plan.missing_sellers(convert_skiptrace(spark, folder))
+    return skip_plan.missing_sellers(_converted(spark, folder))
 
 
-def run_skiptrace(spark: SparkSession, folder: str) -> DataFrame:
-    return skip_plan.run_skiptrace(_skiptrace(spark, folder), seed=ID_SEED)
+def run_skiptrace(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The conversion report of every file; import tables, seller rows and the
+    report are written under ``output``."""
+    report = skip_plan.write_skiptrace(
+        _skiptrace(spark, folder), _template(spark, folder, SKIPTRACE_TEMPLATE),
+        output or shared_path(spark, "skiptrace"), seed=ID_SEED)
+    return report.drop("status")
 
 
 def assign_external_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,32 +254,44 @@ def run_status(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.run_status(_t(spark, folder, "run_records"))
 
 
-def upsert_runs(spark: SparkSession, folder: str) -> DataFrame:
+def _runs(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.upsert_runs(_run_fields(spark, folder))
 
 
+def upsert_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs table, written as a new snapshot."""
+    return stored(_runs(spark, folder), "runs")
+
+
 def upsert_companies(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.upsert_companies(_run_fields(spark, folder))
+    """The companies table, written as a new snapshot."""
+    return stored(catalog.upsert_companies(_run_fields(spark, folder)), "companies")
 
 
 def upsert_artifacts(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.upsert_artifacts(_run_fields(spark, folder), _t(spark, folder, "file_listing"))
+    """The artifacts table, written as a new snapshot."""
+    return stored(catalog.upsert_artifacts(_run_fields(spark, folder), _t(spark, folder, "file_listing")), "artifacts")
 
 
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.recent_runs(upsert_runs(spark, folder))
+    return catalog.recent_runs(_runs(spark, folder))
 
 
 def run_status_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.run_status_trend(upsert_runs(spark, folder))
+    return catalog.run_status_trend(_runs(spark, folder))
 
 
 def step_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.step_duration_percentiles(_run_fields(spark, folder))
 
 
-def ingest_run_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    return upsert_runs(spark, folder)
+def ingest_run_catalogue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The runs table of a new catalogue under ``output``, with its companies
+    and artifacts tables beside it."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    return catalogue.ingest_batch(
+        spark, _t(spark, folder, "run_records"), _t(spark, folder, "file_listing"),
+        output or shared_path(spark, "catalogue"), 0, now)["runs"]
 
 
 # Uploads, file listing and templates.
@@ -273,8 +303,11 @@ def read_embedded_csv(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.read_embedded_csv(_t(spark, folder, "export_lines"))
 
 
-def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return uploads.validate_uploads(_t(spark, folder, "export_lines"))
+def validate_uploads(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """The verdict on every upload; ragged records are written to ``quarantine``."""
+    lines = _t(spark, folder, "export_lines")
+    uploads.quarantine_ragged(lines, quarantine or shared_path(spark, "quarantine"))
+    return uploads.validate_uploads(lines)
 
 
 def preview_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,18 +331,29 @@ def _props_contacts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return _t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts")
 
 
-def run_build(spark: SparkSession, folder: str) -> DataFrame:
+def _import_table(spark: SparkSession, folder: str) -> DataFrame:
     props, contacts = _props_contacts(spark, folder)
     return batch.run_build(props, contacts, _template(spark, folder), MAX_SELLERS, seed=ID_SEED)
 
 
+def run_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build every company, write its import table, reports and run record
+    under ``output``, and return the import tables as read back."""
+    props, contacts = _props_contacts(spark, folder)
+    template = _template(spark, folder)
+    run = batch.build_run(props, contacts, template, MAX_SELLERS, seed=ID_SEED)
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d_%H-%M-%S")
+    paths = batch.write_run(run, template, output or shared_path(spark, "run"), run_id, _t(spark, folder, "tenants"))
+    return batch.read_import_csv(spark, template, paths["import_csv"])
+
+
 def mapping_preview(spark: SparkSession, folder: str) -> DataFrame:
     return batch.mapping_preview(_t(spark, folder, "lead_contacts"), _template(spark, folder), MAX_SELLERS, seed=ID_SEED)
 
 
 def mapping_manifest(spark: SparkSession, folder: str) -> DataFrame:
     props, _ = _props_contacts(spark, folder)
-    return batch.mapping_manifest(run_build(spark, folder), props, _template(spark, folder))
+    return batch.mapping_manifest(_import_table(spark, folder), props, _template(spark, folder))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,8 +362,10 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return batch.stage_counts(props, contacts, batch.build_all(props, contacts, template, MAX_SELLERS), template)
 
 
-def export_tenant_files(spark: SparkSession, folder: str) -> DataFrame:
-    return batch.workbook_manifest(run_build(spark, folder))
+def export_tenant_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The manifest of the workbooks written, with CSV files, under ``output``."""
+    table = stored(_import_table(spark, folder), "import-table")
+    return batch.write_tenant_files(table, _template(spark, folder), output or shared_path(spark, "exports"))
 
 
 def shared_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,5 +375,5 @@ def shared_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def tenant_overview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tenant_overview(
         _t(spark, folder, "tenants"), _t(spark, folder, "lead_contacts"), _t(spark, folder, "property_leads"),
-        _t(spark, folder, "skiptrace_rows"), upsert_runs(spark, folder),
+        _t(spark, folder, "skiptrace_rows"), _runs(spark, folder),
     )

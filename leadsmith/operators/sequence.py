@@ -10,9 +10,9 @@ of all rows that task holds it too.  Two tools avoid it:
 * ``number_rows`` gives every row its exact 1-based position in its group.
   Rows are range-partitioned on (group, order), so a big group spans many
   tasks; each task numbers its slice locally and adds the rows of the same
-  group that sit in earlier tasks.  The range-partitioned rows are cached
-  (memory, spilling to disk) for the two passes; ``release_cached`` frees
-  them once the results are written.  Only the first group of a range
+  group that sit in earlier tasks.  The rows are stored with the number of
+  their range, so positions never depend on where or how often they are read.
+  Only the first group of a range
   partition can continue from earlier partitions, so the carry table has at
   most one row per partition and is safe to broadcast.
 """
@@ -21,21 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ColumnLike = Column | str
-
-# Intermediate frames cached by number_rows, released by release_cached().
-_cached: list[DataFrame] = []
-
+from leadsmith.storage import stored
 
-def release_cached() -> None:
-    """Unpersist the rows ``number_rows`` cached since the last call; call it
-    once the results that used them are written (streams do, per batch)."""
-    while _cached:
-        _cached.pop().unpersist()
+ColumnLike = Column | str
 
 
 def _cols(cols: Sequence[ColumnLike]) -> list[Column]:
@@ -66,14 +57,8 @@ def number_rows(
     tie-breaker), otherwise positions of tied rows are arbitrary.
     """
     order = _cols(order_cols)
-    # Both passes below (local numbering and the carry table) must see the
-    # same partitions, so the range-partitioned rows are cached once: a lost
-    # block is recomputed through the same range partitioner.
-    ranged = df.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group_cols], *order).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    _cached.append(ranged)
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(*[F.col(g).asc_nulls_first() for g in group_cols], *order)
+    tagged = stored(ranged.withColumn("_part", F.spark_partition_id()), "ranges")
 
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order)
     local = tagged.withColumn("_local", F.row_number().over(local_w))

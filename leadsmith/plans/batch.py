@@ -1,25 +1,29 @@
 """The per-company batch build: inputs -> import table, reports, run record.
 
-``build_run`` returns every output of a run as lazy DataFrames covering all
-companies at once; ``write_run`` writes them partitioned by company, so a
+``build_run`` stores the staging table and returns every output of a run as
+DataFrames covering all companies at once; ``write_run`` writes them partitioned by company, so a
 re-run overwrites exactly the companies it built and nothing else.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadsmith.functions import text as T
 from leadsmith.operators import reports
 from leadsmith.operators.ids import assign_external_ids, draw_seed
 from leadsmith.operators.properties import DEFAULT_VENDOR_LABEL, properties_from_contacts, sanitize_for_import
-from leadsmith.operators.sequence import number_rows, release_cached, top_rows
+from leadsmith.operators.sequence import number_rows, top_rows
 from leadsmith.plans import quality, staging
 from leadsmith.sources.tables import lines
+from leadsmith.storage import stored
 
 IMPORT_ID_DIGITS = 10
 MANIFEST_SAMPLE_ROWS = 500
@@ -196,23 +200,30 @@ def stage_counts(props: DataFrame, contacts: DataFrame, staged: DataFrame, templ
     )
 
 
-def workbook_manifest(import_table: DataFrame, rows_per_workbook: int = WORKBOOK_DATA_ROWS) -> DataFrame:
-    """Per company the workbooks its import table needs: consecutive runs of
-    at most ``rows_per_workbook`` rows in Full Address order."""
-    numbered = number_rows(import_table.select("company_id", "full_address"), ["company_id"],
-                           [F.col("full_address").asc()], out="_n")
-    seq = (F.floor((F.col("_n") - 1) / rows_per_workbook) + 1).cast("int")
-    chunks = numbered.withColumn("seq", seq)
-    return chunks.groupBy("company_id", "seq").agg(
+def _workbook_rows(import_table: DataFrame, rows_per_workbook: int) -> DataFrame:
+    """The rows with their position ``_n`` in Full Address order and the number
+    ``seq`` of their workbook within the company."""
+    numbered = number_rows(import_table, ["company_id"], [F.col("full_address").asc()], out="_n")
+    return numbered.withColumn("seq", (F.floor((F.col("_n") - 1) / rows_per_workbook) + 1).cast("int"))
+
+
+def _manifest(workbook_rows: DataFrame) -> DataFrame:
+    return workbook_rows.groupBy("company_id", "seq").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.min("full_address").alias("first_address"),
         F.max("full_address").alias("last_address"),
     )
 
 
+def workbook_manifest(import_table: DataFrame, rows_per_workbook: int = WORKBOOK_DATA_ROWS) -> DataFrame:
+    """Per company the workbooks its import table needs: consecutive runs of
+    at most ``rows_per_workbook`` rows in Full Address order."""
+    return _manifest(_workbook_rows(import_table.select("company_id", "full_address"), rows_per_workbook))
+
+
 @dataclass
 class RunOutputs:
-    """Every output of one batch run, as lazy DataFrames over all companies."""
+    """Every output of one batch run, as DataFrames over all companies."""
 
     staged: DataFrame
     import_table: DataFrame
@@ -233,7 +244,7 @@ def build_run(
     """All outputs of a batch run.  The seed is drawn once here so the import
     table and the seller summary carry the same ids."""
     seed = draw_seed() if seed is None else seed
-    staged = with_import_ids(build_all(props, contacts, template, max_sellers, vendor_label), seed)
+    staged = stored(with_import_ids(build_all(props, contacts, template, max_sellers, vendor_label), seed), "staged")
     import_table = cleanup_for_import(staged)
     _, contacts_only = split_by_property_rows(props, contacts)
     matched = staging.matched_properties(props, contacts, max_sellers).unionByName(
@@ -271,56 +282,99 @@ def write_import_csv(import_table: DataFrame, template: Sequence[str], path: str
     _csv(ordered.select("company_id", *[F.col(T.snake_name(n)).alias(n) for n in template]), path)
 
 
-def run_record(outputs: RunOutputs, run_id: str) -> DataFrame:
-    """One run record per company: status, reasons and per-step row counts."""
-    steps = outputs.stage_counts.groupBy("company_id").agg(
-        F.array_sort(F.collect_list(F.struct("stage", "rows", "cols"))).alias("steps")
-    )
-    gate = outputs.quality_gate.select("company_id", "status", "reasons")
-    return steps.join(gate, "company_id", "left").select(
-        "company_id", F.lit(run_id).alias("run_id"),
+def read_import_csv(spark: SparkSession, template: Sequence[str], path: str) -> DataFrame:
+    """The import tables that ``write_import_csv`` wrote, under their column names."""
+    schema = ", ".join(f"`{n}` string" for n in [*template, "company_id"])
+    rows = spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return rows.select("company_id", *[F.coalesce(F.col(f"`{n}`"), F.lit("")).alias(T.snake_name(n)) for n in template])
+
+
+_STEP = ("struct<name: string, status: string, started_at: string, ended_at: string, duration_ms: bigint, "
+         "metrics: map<string,string>, error: string>")
+
+
+def run_record(
+    outputs: RunOutputs, run_id: str, created_at: str, paths: dict[str, str], written: Sequence[tuple],
+    tenants: DataFrame | None = None,
+) -> DataFrame:
+    """One run record per company, in the form that ``read_run_json`` reads.
+
+    ``written`` holds one step per output: name, status, start, end,
+    milliseconds, metrics and error.  The build's row counts follow as steps of
+    their own.  A failed step fails the run of every company."""
+    failed = [f"step_failed:{step[0]}" for step in written if step[1] != "ok"]
+    fields = ("name", "status", "started_at", "ended_at", "duration_ms", "metrics", "error")
+    steps = json.dumps([dict(zip(fields, step)) for step in written])
+    rows = outputs.staged.select("company_id").distinct().withColumn("written", F.from_json(F.lit(steps), f"array<{_STEP}>"))
+    if failed:
+        rows = rows.select("*", F.lit("FAIL").alias("status"), F.array(*map(F.lit, failed)).alias("reasons"))
+    else:
+        counted = F.struct(
+            F.col("stage").alias("name"), F.lit("ok").alias("status"), F.lit(None).cast("string").alias("started_at"),
+            F.lit(None).cast("string").alias("ended_at"), F.lit(None).cast("bigint").alias("duration_ms"),
+            F.create_map(F.lit("rows"), F.col("rows").cast("string"), F.lit("cols"), F.col("cols").cast("string")).alias("metrics"),
+            F.lit(None).cast("string").alias("error"))
+        stages = outputs.stage_counts.groupBy("company_id").agg(F.collect_list(counted).alias("counted"))
+        gate = outputs.quality_gate.select("company_id", "status", "reasons")
+        rows = rows.join(stages, "company_id", "left").join(gate, "company_id", "left").withColumn(
+            "written", F.concat(F.coalesce("counted", F.array().cast(f"array<{_STEP}>")), "written"))
+    names = F.lit("").alias("name")
+    if tenants is not None:
+        known = tenants.groupBy("company_id").agg(F.max("name").alias("name"))
+        rows, names = rows.join(known, "company_id", "left"), F.coalesce("name", F.lit(""))
+    files = [x for name, path in paths.items() for x in (F.lit(name), F.lit(path))]
+    return rows.select(
+        "company_id", F.lit(run_id).alias("run_id"), F.lit(created_at).alias("created_at"),
+        F.create_map(F.lit("company_id"), F.col("company_id"), F.lit("company_name"), names).alias("inputs"),
+        F.create_map(*files).alias("outputs"),
         F.struct(F.coalesce("status", F.lit("OK")).alias("overall_status"),
                  F.coalesce("reasons", F.array().cast("array<string>")).alias("overall_reasons")).alias("summary"),
-        F.transform("steps", lambda s: F.struct(
-            s["stage"].alias("name"), F.lit("ok").alias("status"),
-            F.array(F.struct(F.lit("rows").alias("key"), s["rows"].cast("string").alias("value")),
-                    F.struct(F.lit("cols").alias("key"), s["cols"].cast("string").alias("value"))).alias("metrics"),
-        )).alias("steps"),
+        F.col("written").alias("steps"),
     )
 
 
-def write_run(outputs: RunOutputs, template: Sequence[str], out_dir: str, run_id: str) -> dict[str, str]:
-    """Write a run's outputs under ``out_dir``, each partitioned by company.
+def _json(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").partitionBy("company_id")
+     .option("partitionOverwriteMode", "dynamic").json(path))
+
+
+def write_run(
+    outputs: RunOutputs, template: Sequence[str], out_dir: str, run_id: str, tenants: DataFrame | None = None
+) -> dict[str, str]:
+    """Write a run's outputs under ``out_dir``, each partitioned by company,
+    and a run record per company; ``tenants`` (company_id, name) names them.
 
     Dynamic partition overwrite replaces exactly the companies of this run,
-    so a re-run replaces its outputs and never appends.  Returns the paths."""
+    so a re-run replaces its outputs and never appends.  When an output can't
+    be written, the record says so and the error is raised.  Returns the paths."""
     base = out_dir.rstrip("/")
-    paths = {
-        "import_csv": f"{base}/import_csv",
-        "seller_summary": f"{base}/seller_summary",
-        "address_collisions": f"{base}/address_collisions",
-        "phone_reuse": f"{base}/phone_reuse",
-        "email_reuse": f"{base}/email_reuse",
-        "client_rollup": f"{base}/client_rollup",
-        "mapping_manifest": f"{base}/mapping_manifest",
-        "run_record": f"{base}/runs",
-    }
-    try:
-        _write_all(outputs, template, paths, run_id)
-    finally:
-        release_cached()
-    return paths
-
-
-def _write_all(outputs: RunOutputs, template: Sequence[str], paths: dict[str, str], run_id: str) -> None:
-    write_import_csv(outputs.import_table, template, paths["import_csv"])
+    writers = {"import_csv": lambda path: write_import_csv(outputs.import_table, template, path)}
     for name in ("seller_summary", "address_collisions", "phone_reuse", "email_reuse"):
-        _csv(reports.report_order(getattr(outputs, name), name), paths[name])
-    _csv(outputs.client_rollup, paths["client_rollup"])
-    (outputs.mapping_manifest.write.mode("overwrite").partitionBy("company_id")
-     .option("partitionOverwriteMode", "dynamic").json(paths["mapping_manifest"]))
-    (run_record(outputs, run_id).write.mode("overwrite").partitionBy("company_id")
-     .option("partitionOverwriteMode", "dynamic").json(paths["run_record"]))
+        writers[name] = lambda path, name=name: _csv(reports.report_order(getattr(outputs, name), name), path)
+    writers["client_rollup"] = lambda path: _csv(outputs.client_rollup, path)
+    writers["mapping_manifest"] = lambda path: _json(outputs.mapping_manifest, path)
+    paths = {name: f"{base}/{name}" for name in writers}
+
+    created, steps, error = _now(), [], None
+    for name, write in writers.items():
+        started, clock = _now(), time.monotonic()
+        try:
+            write(paths[name])
+        except Exception as e:  # recorded, then raised below
+            error = e
+        took = int(1000 * (time.monotonic() - clock))
+        steps.append((f"write_{name}", "fail" if error else "ok", started, _now(), took, {}, str(error)[:1000] if error else None))
+        if error:
+            break
+    records = f"{base}/runs/run={run_id}"
+    _json(run_record(outputs, run_id, created, paths, steps, tenants), records)
+    if error:
+        raise error
+    return paths | {"run_record": records}
+
+
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
 def write_tenant_files(import_table: DataFrame, template: Sequence[str], out_dir: str,
@@ -333,13 +387,8 @@ def write_tenant_files(import_table: DataFrame, template: Sequence[str], out_dir
 
     base = out_dir.rstrip("/")
     write_import_csv(import_table, template, f"{base}/csv")
-    numbered = number_rows(import_table, ["company_id"], [F.col("full_address").asc()], out="_n")
-    chunked = numbered.withColumn("seq", (F.floor((F.col("_n") - 1) / rows_per_workbook) + 1).cast("int"))
-    written = write_workbooks(
+    chunked = _workbook_rows(import_table, rows_per_workbook)
+    write_workbooks(
         chunked, ["company_id", "seq"], "_n", [T.snake_name(n) for n in template], f"{base}/workbooks", header=template
-    )
-    try:
-        written.collect()
-    finally:
-        release_cached()
-    return workbook_manifest(import_table, rows_per_workbook)
+    ).write.mode("overwrite").parquet(f"{base}/written")
+    return _manifest(chunked)

@@ -14,32 +14,8 @@ LINE_KEY = ("file_id", "line_no")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table of ``folder`` (``<folder>/<name>.parquet``), spread
-    over the cluster's cores when it has fewer splits than that."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` unchanged when it already has at least ``min_partitions`` splits
-    (default: the cluster's default parallelism), else redistributed
-    to that many partitions by hash of the line key (or of all columns).
-
-    A small export stored as one Parquet row group is a single split, so all
-    per-row cleaning before the first shuffle would run in one task.  Large
-    inputs have many splits and pass through untouched, so this costs a
-    shuffle only where the data is small."""
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as is.
-        return df
-    if splits >= target:
-        return df
-    # Hash partitioning needs no pre-sort (round-robin does, to be
-    # deterministic on retry) and gives the same rows to the same task.
-    key = [c for c in LINE_KEY if c in df.columns] or df.columns
-    return df.repartition(target, *key)
+    """One Parquet table of ``folder`` (``<folder>/<name>.parquet``)."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def lines(df: DataFrame) -> DataFrame:
@@ -49,7 +25,7 @@ def lines(df: DataFrame) -> DataFrame:
     Keyed on the line key with a limit-1 window: Spark keeps one row per
     line in each task before the shuffle (so a line copied many times costs
     no more than one), and inputs already hash-partitioned on the line key
-    (see ``spread``) need no shuffle at all.  Tables without a line key fall
+    need no shuffle at all.  Tables without a line key fall
     back to a whole-row ``distinct``.
     """
     if not all(c in df.columns for c in LINE_KEY):

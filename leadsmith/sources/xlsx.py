@@ -107,6 +107,10 @@ def read_first_sheet(data: bytes, max_rows: int | None = None) -> list[list[str
     return rows
 
 
+# Characters that XML 1.0 can't hold, not even escaped.
+_NOT_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ud800-\udfff\ufffe\uffff]")
+
+
 def workbook_bytes(header: Sequence[str], rows: Sequence[Sequence[str | None]], sheet: str = "Sheet1") -> bytes:
     """A one-sheet workbook: header row then text cells (inline strings)."""
     if len(rows) + 1 > MAX_SHEET_ROWS:
@@ -114,7 +118,7 @@ def workbook_bytes(header: Sequence[str], rows: Sequence[Sequence[str | None]],
 
     def row_xml(r: int, values: Sequence[str | None]) -> str:
         cells = "".join(
-            f'<c r="{_column_letters(i)}{r}" t="inlineStr"><is><t xml:space="preserve">{escape(str(v))}</t></is></c>'
+            f'<c r="{_column_letters(i)}{r}" t="inlineStr"><is><t xml:space="preserve">{escape(_NOT_XML.sub('', str(v)))}</t></is></c>'
             for i, v in enumerate(values) if v not in (None, "")
         )
         return f'<row r="{r}">{cells}</row>'
