@@ -254,7 +254,10 @@ def cleanup_summary(props: DataFrame, contacts: DataFrame) -> DataFrame:
 def client_rollup(props: DataFrame, contacts: DataFrame) -> DataFrame:
     """One row of headline data-quality counts per company."""
     totals = _collision_totals(_collisions_by_key(contacts))
-    reused = reuse_by_kind(contacts).groupBy("company_id").agg(
+    keyed = contact_points_long(contacts).where(F.col("addr_key") != "")
+    reused = keyed.groupBy("company_id", "kind", "value").agg(
+        F.min("addr_key").alias("low"), F.max("addr_key").alias("high")
+    ).where("low < high").groupBy("company_id").agg(
         _count_if(F.col("kind") == "phone").alias("reused_phones"),
         _count_if(F.col("kind") == "email").alias("reused_emails"),
     )
