@@ -1,30 +1,5 @@
 """Intermediate tables in the folder that all machines of a cluster share."""
 
-from __future__ import annotations
+from leadsmith.storage import shared_path, stored
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from leadsmith.session import checkpoint_dir
-
-
-def shared_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir``.  A single-machine session
-    without that setting gets a temporary folder; a cluster must name one."""
-    root = checkpoint_dir(spark)
-    if not root:
-        if not spark.sparkContext.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        root = tempfile.mkdtemp(prefix="leadsmith-llm-")
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
-    """``df`` written once and read back: later steps reuse its rows, and a
-    lost executor costs none of the work before it."""
-    path = shared_path(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["shared_path", "stored"]
