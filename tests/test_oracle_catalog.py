@@ -10,7 +10,7 @@ from leadsmith.operators import catalog_sql as C
 from leadsmith.plans import reference_sql as PR
 from leadsmith.sources.tables import read_table
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 AS_OF = "2027-01-01 00:00:00"
 AS_OF_SQL = f"TIMESTAMP '{AS_OF}'"

@@ -8,7 +8,7 @@ from leadsmith import jobs
 from leadsmith.plans import reference_sql as PR
 from leadsmith.sources import reference_sql as SR
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 CASES = [
     ("run_build", jobs.run_build, PR.RUN_BUILD_SQL, ("external_id",)),
@@ -39,7 +39,7 @@ def test_mapping_preview(spark, sf001):
 
 
 def test_mapping_manifest_sources_and_examples(spark, sf001):
-    from conftest import duck_rows
+    from comparison import duck_rows
 
     got = {(r.company_id, r.position): r for r in jobs.mapping_manifest(spark, sf001).collect()}
     _, built = duck_rows(PR.RUN_BUILD_SQL, sf001)

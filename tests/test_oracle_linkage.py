@@ -8,7 +8,7 @@ from leadsmith import jobs
 from leadsmith.operators import reference_sql as R
 from leadsmith.plans import reference_sql as PR
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 CASES = [
     ("normalize_contacts", jobs.normalize_contacts, R.NORMALIZE_CONTACTS_SQL),

@@ -7,7 +7,7 @@ import pytest
 from leadsmith import jobs
 from leadsmith.operators import reference_sql as R
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 CASES = [
     ("address_collisions", jobs.address_collisions, R.ADDRESS_COLLISIONS_SQL, ()),
