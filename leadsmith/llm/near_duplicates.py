@@ -12,8 +12,14 @@ components of these links.
    of its bucket only, so pairs grow with a bucket's size, not with its square.
 3. Pairs are confirmed on the full sets, made anew from the texts; components
    follow by alternating large-star and small-star.
-4. While the last round found links, buckets that still hold several
-   components are compared with new pivots from other components.
+4. While pivots find links often, buckets that still hold several components
+   are compared with new pivots from other components.
+5. What pivots can't settle is settled exactly.  The members of buckets that
+   still hold several components are joined by their rarest runs: put in one
+   common order, rare ones first, two sets that are alike enough share a run
+   near the start of both (Xiao et al., "Efficient similarity joins for near
+   duplicate detection", WWW 2008).  Passages that thousands of members share
+   come last in that order, so they make no pairs by themselves.
 
 With 40 bands of 6 rows, two sets that share 80 % miss every common bucket
 with a probability of 5 in a million, and sets that share 90 % practically
@@ -42,6 +48,8 @@ from leadsmith.llm.storage import stored
 from leadsmith.llm.words import in_portions, mix, shingles, word_hashes
 
 BANDS, ROWS = 40, 6
+_CELLS = 1 << 20
+_SELDOM = 1000
 _SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 
 
@@ -132,14 +140,16 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     )
 
 
+def _placed(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of all buckets with the roots of their components."""
+    return shared.join(roots, F.col("rep") == F.col("node"), "left").select(
+        "bucket", "rep", "n_shingles", F.coalesce("root", "rep").alias("root"))
+
+
 def _pairs(shared: DataFrame, roots: DataFrame | None, turn: int, percent: int) -> DataFrame:
     """Each member of a bucket with its two pivots, if in other components: the
     bucket's ends by id, in later turns by an order that changes every turn."""
-    if roots is None:
-        placed = shared.withColumn("root", F.col("rep"))
-    else:
-        placed = shared.join(roots, F.col("rep") == F.col("node"), "left").select(
-            "bucket", "rep", "n_shingles", F.coalesce("root", "rep").alias("root"))
+    placed = shared.withColumn("root", F.col("rep")) if roots is None else _placed(shared, roots)
     member = F.struct("rep", "n_shingles", "root")
     order = F.xxhash64("bucket", "rep", F.lit(turn)) if turn else F.col("rep")
     pivots = placed.groupBy("bucket").agg(
@@ -153,6 +163,62 @@ def _pairs(shared: DataFrame, roots: DataFrame | None, turn: int, percent: int)
     )
 
 
+def _cell_counts(size: int):
+    """How many sets have a run in each of a fixed number of cells."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_CELLS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(counts, _cells(shingles(word_hashes([text.as_py()])[0], size)), 1)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+    return run
+
+
+def _cells(runs: np.ndarray) -> np.ndarray:
+    return (runs & np.uint64(_CELLS - 1)).astype(np.int64)
+
+
+def _rarest(size: int, percent: int, counts):
+    """The first runs of each set, rare ones first, with how many runs are left
+    from there on: as many as a set needs to meet any smaller one like it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for start, end in in_portions(texts):
+                sets = [shingles(word_hashes([t])[0], size) for t in texts[start:end]]
+                n = np.array([len(s) for s in sets])
+                wanted = n - -(-percent * n // 100) + 1
+                first = [s[np.argsort(counts.value[_cells(s)], kind="stable")][:k] for s, k in zip(sets, wanted)]
+                rep, root = (np.repeat(batch.column(c).to_numpy()[start:end], wanted) for c in ("rep", "root"))
+                left = np.concatenate([k - np.arange(m) for k, m in zip(n, wanted)])
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, (np.concatenate(first).view(np.int64), rep, root, np.repeat(n, wanted), left))],
+                    ["run", "rep", "root", "n", "left"])
+    return run
+
+
+def _unsettled_pairs(shared: DataFrame, roots: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs from different components that may be alike enough, among the
+    members of buckets that hold several components."""
+    placed = _placed(shared, roots)
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    members = placed.join(mixed, "bucket", "left_semi").select("rep", "root").distinct()
+    open_sets = stored(members.join(texts.withColumnRenamed("doc_id", "rep"), "rep"), "unsettled")
+    counts = np.zeros(_CELLS, np.int64)
+    found = open_sets.select("text").mapInArrow(_cell_counts(size), "cell bigint, n bigint").groupBy("cell").agg(
+        F.sum("n").alias("n")).toArrow()  # at most _CELLS rows
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    first = stored(open_sets.mapInArrow(
+        _rarest(size, percent, shared.sparkSession.sparkContext.broadcast(counts)),
+        "run bigint, rep bigint, root bigint, n bigint, left bigint"), "runs")
+    # The smaller set of a pair needs fewer of its runs to meet the larger one.
+    small = first.where(f"{100 + percent} * left >= {2 * percent} * n").select("run", *(F.col(c).alias(f"small_{c}") for c in first.columns[1:]))
+    return first.join(small, "run").where("root <> small_root and (small_n < n or small_n = n and small_rep < rep)").where(
+        f"{100 + percent} * least(left, small_left) >= {percent} * (n + small_n)"
+    ).select(F.greatest("rep", "small_rep").alias("u"), F.least("rep", "small_rep").alias("v")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, size: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -180,11 +246,16 @@ def near_duplicates(
             pairs = pairs.join(compared, ["u", "v"], "left_anti")
         pairs = stored(pairs, "pairs")
         found = stored(_links(pairs, texts, size, percent), "links")
-        if roots is not None and found.isEmpty():
-            break
+        few = roots is not None and _SELDOM * found.count() <= pairs.count()
         compared = pairs if compared is None else compared.union(pairs)
         links = links.union(found)
         roots = components(links)
+        if few:
+            break
+    pairs = stored(_unsettled_pairs(shared, roots, texts, size, percent).join(compared, ["u", "v"], "left_anti"), "pairs")
+    found = stored(_links(pairs, texts, size, percent), "links")
+    if not found.isEmpty():
+        roots = components(links.union(found))
     return sketches.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"),
         F.coalesce(F.col("root").isNull() | (F.col("root") == F.col("doc_id")), F.lit(True)).alias("kept"),

@@ -39,6 +39,14 @@ def test_near_duplicates_match_all_pairs(documents, size):
     assert all(r["kept"] == (r["doc_id"] is None or root[r["doc_id"]] == r["doc_id"]) for r in found)
 
 
+def test_partners_are_found_among_many_texts_with_one_passage(spark, prose):
+    """Made-up texts share a passage just too short to link them; every two share eight more words, which do."""
+    passage, n = prose(1, 160), 1000
+    rows = [(i, f"{passage} own{i} {prose(10 + i // 2, 8)} {prose(10_000 + i, 11)}") for i in range(n)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i - i % 2 for i in range(n)}
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = without_near_duplicates(documents)
     assert kept.columns == documents.columns
