@@ -101,6 +101,11 @@ def _sketch(size: int, bands: int, rows: int):
     return run
 
 
+def sketched(docs: DataFrame, size: int = 5, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text) its id, the size and digests of its set, and its bands."""
+    return docs.select("doc_id", "text").mapInArrow(_sketch(size, bands, rows), _SKETCH)
+
+
 def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts of the documents in ``ids``; few others reach the join."""
     wanted = docs.sparkSession.sparkContext.broadcast(key_filter(ids, F.xxhash64("doc_id")))
@@ -224,7 +229,7 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles (size of
     its set), component_id (smallest id of its component), kept."""
-    sketches = stored(docs.select("doc_id", "text").mapInArrow(_sketch(size, bands, rows), _SKETCH), "sketches")
+    sketches = stored(sketched(docs, size, bands, rows), "sketches")
     sets = stored(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
         .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "sets",

@@ -27,14 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadsmith.llm.labelled import Sample
+from leadsmith.llm.near_duplicates import BANDS, sketched
 from leadsmith.llm.storage import stored
 
 PER_LABEL = 2000
 NEIGHBOURS = 25
 THRESHOLD = 0.7
-MAX_TERMS = 2000
 MIN_CHI2 = 16.0
-MIN_RATIO = 25.0
 _BLOCK = 64
 _WORD = re.compile(r"\w+")
 _STEMS = (4, 5)
@@ -45,35 +44,49 @@ def _terms_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in _STEMS if len(word) > n)]
 
 
-def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each term of a text with the word before its first use."""
+def _terms_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct term of a text."""
     for batch in batches:
-        for text, label in zip(batch.column(0), batch.column(1)):
-            words = _WORD.findall(text.as_py().lower())
-            before = dict(zip(reversed(words), ["", *words[:-1]][::-1]))
-            uses = {t: b for w, b in before.items() for t in _terms_of(w)}
+        for text, label in zip(batch.column("text"), batch.column("label")):
+            terms = {t for w in set(_WORD.findall(text.as_py().lower())) for t in _terms_of(w)}
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.string()), pa.array([label.as_py()] * len(uses), pa.int32())],
-                ["term", "before", "label"])
+                [pa.array(list(terms), pa.string()), pa.array([label.as_py()] * len(terms), pa.int32())], ["term", "label"])
+
+
+def _without_copies(rows: DataFrame) -> list[int]:
+    """Ids of the examples (doc_id, text, label) without near copies of one with
+    the same label: texts that share 80 % agree in about a quarter of their bands."""
+    label = dict(rows.select("doc_id", "label").collect())
+    found = sorted((r["doc_id"], r["bands"]) for r in sketched(rows).where("n_shingles > 0").collect())  # a bounded sample
+    kept: dict[int, list[int]] = {0: [], 1: []}
+    bands = {k: np.zeros((len(found), BANDS), np.int64) for k in kept}
+    for i, own in found:
+        k = label[i]
+        n = len(kept[k])
+        if not ((bands[k][:n] == own).sum(axis=1) >= BANDS // 4).any():
+            bands[k][n] = own
+            kept[k].append(i)
+    return kept[0] + kept[1]
 
 
 def marking_terms(sample: Sample) -> list[str]:
-    """Terms that tell toxic from clean examples by a chi-squared test, and are
-    at least ``MIN_RATIO`` times as frequent among the toxic ones, even if one
-    more clean example had them.  Uses after the same word count once, so that
-    the words of a text with many copies don't pass for marks."""
-    rows = sample.rows.select("text", F.col("label").cast("int"))
+    """All terms that more toxic than clean examples have, by a chi-squared
+    test.  Near copies with the same label count once, so that the words of a
+    text with many copies don't pass for marks."""
+    rows = stored(sample.rows.select("doc_id", "text", F.col("label").cast("int")).dropDuplicates(["doc_id"]), "examples")
+    single = rows.sparkSession.createDataFrame([(i,) for i in _without_copies(rows)], "doc_id bigint")
+    rows = rows.join(F.broadcast(single), "doc_id")
     sizes = {0: 0, 1: 0} | {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     clean, toxic = float(sizes[0]), float(sizes[1])
     if not clean or not toxic:
         return []
-    uses = rows.mapInArrow(_term_uses, "term string, before string, label int").distinct()
-    counts = uses.groupBy("term").agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
+    counts = rows.mapInArrow(_terms_in, "term string, label int").groupBy("term").agg(
+        F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
     a, b = F.col("toxic"), F.col("clean")
     rest = F.lit(toxic + clean) - a - b
     chi2 = (toxic + clean) * F.pow(a * (clean - b) - b * (toxic - a), 2) / ((a + b) * F.greatest(rest, F.lit(1.0)) * toxic * clean)
-    found = counts.withColumn("chi2", chi2).where((F.col("chi2") >= MIN_CHI2) & (a / toxic >= MIN_RATIO * (b + 1) / clean))
-    return [r["term"] for r in found.orderBy(F.desc("chi2"), "term").limit(MAX_TERMS).collect()]
+    found = counts.where((chi2 >= MIN_CHI2) & (a / toxic > b / clean))
+    return [r["term"] for r in found.orderBy("term").collect()]  # terms of a bounded sample
 
 
 class Vocabulary:
@@ -178,7 +191,7 @@ def toxicity(docs: DataFrame, sample: Sample) -> DataFrame:
         _vectors(vocabulary), "doc_id bigint, terms array<bigint>, times array<bigint>"), "vectors")
     documents = vectors.count()
     idf = np.full(max(len(terms), 1), np.log(documents + 1) + 1)
-    for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # at most MAX_TERMS rows
+    for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # a row per term
         idf[r["term"]] = np.log((documents + 1) / (r["count"] + 1)) + 1
 
     examples = sample.rows.select("doc_id", F.col("label").cast("int"), "text").mapInArrow(

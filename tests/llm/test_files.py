@@ -121,6 +121,14 @@ def test_toxicity_of_unseen_documents(marked, documents):
     assert toxicity.toxicity(docs, labelled_sample(docs, labels.where("false"), "toxic", 9)).where("score > 0").count() == 0
 
 
+def test_insults_count_after_whatever_word(spark, prose):
+    """Made-up documents; every third has a made-up slur, always after the same word."""
+    docs = spark.createDataFrame(
+        [(i, prose(5000 + i, 60) + (" you slurword" if i % 3 == 0 else " you")) for i in range(300)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    assert "slurword" in toxicity.marking_terms(labelled_sample(docs, labels, "toxic", 100))
+
+
 def test_quality_of_unseen_documents(marked, documents):
     docs, labels = marked
     model = quality.fit_quality(labelled_sample(docs, labels.where("doc_id < 400"), "quality", 300))
