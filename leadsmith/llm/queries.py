@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from leadsmith.llm import quality, toxicity
 from leadsmith.llm.decontamination import benchmark_overlaps
+from leadsmith.llm.exact_duplicates import label_duplicates, remember_texts
 from leadsmith.llm.fingerprints import edit_likeness
 from leadsmith.llm.labelled import fold, labelled_sample
+from leadsmith.llm.lexical_search import search
 from leadsmith.llm.mixing import mix, sized
 from leadsmith.llm.near_duplicates import near_duplicates
 from leadsmith.llm.storage import shared_path, stored
+from leadsmith.llm.token_alignment import align_tokens, default_tokenizers
 from leadsmith.llm.token_files import default_tokenizer, read_tokens, token_checksums, write_tokens
 from leadsmith.llm.url_filters import Rule, judge_pages
 from leadsmith.llm.warc import read_archives, write_archives
@@ -86,3 +89,22 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     sample = labelled_sample(docs, _table(spark, folder, "labels").where(~held_out), "toxic", toxicity.PER_LABEL)
     return toxicity.toxicity(docs, sample).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "evidence")
+
+
+def lexical_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item by shared words."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, found over a stream of the documents' files."""
+    docs, state = _table(spark, folder, "documents"), shared_path(spark, "texts")
+    # A pattern, since a stream takes no path of a single file.
+    stream = spark.readStream.schema(docs.schema).parquet(f"{folder}/documents.parque[t]")
+    remember_texts(stream.select("doc_id", "text", F.col("_metadata.file_path").alias("file")), state)
+    return label_duplicates(docs, state).withColumnRenamed("digest", "text_sha256")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in each document."""
+    return align_tokens(_table(spark, folder, "documents"), *default_tokenizers())
