@@ -28,8 +28,13 @@ from leadsmith.llm.storage import stored
 
 _SPACE = " \t\n\v\f\r"
 _GROUP = "digest string, best struct<shorter:bigint,id:bigint,file:string>, rows bigint"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore."
+# State on disk; only changes are saved with each batch, and files take no more room than they fill.
+_ON_DISK = {
+    f"{_STORE}providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -56,13 +61,15 @@ def remember_texts(texts: DataFrame, folder: str, digest: Callable[[Column], Col
 
     groups = texts.groupBy(digest(without_space(F.col("text"))).alias("digest")).agg(
         F.min(_entry(F.col("text"), F.col("doc_id"), F.col("file"))).alias("best"), F.count(F.lit(1)).alias("rows"))
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ON_DISK)  # a query keeps the settings it starts with
+    before = {key: spark.conf.get(key, None) for key in _ON_DISK}
+    for key, value in _ON_DISK.items():  # a query keeps the settings it starts with
+        spark.conf.set(key, value)
     try:
         query = groups.writeStream.outputMode("update").foreachBatch(write).trigger(availableNow=True).option(
             "checkpointLocation", f"{folder}/progress").start()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
 
 
