@@ -10,11 +10,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.operators import contacts as contact_ops
-from leadsmith.operators import catalog, clusters, ids, linkage, properties, reports
+from leadsmith.operators import calls, catalog, clusters, ids, linkage, properties, reports
 from leadsmith.operators import skiptrace as skip_ops
 from leadsmith.plans import batch, catalogue, quality, staging
 from leadsmith.plans import skiptrace as skip_plan
-from leadsmith.sources import files, templates, uploads
+from leadsmith.plans import uploads as upload_plan
+from leadsmith.sources import files, stored_uploads, templates, uploads
 from leadsmith.sources.tables import read_table
 from leadsmith.sources.templates import load_template
 from leadsmith.storage import shared_path, stored
@@ -84,6 +85,15 @@ def match_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return linkage.match_contacts(matched)
 
 
+def skiptrace_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    matched = staging.matched_properties(_t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"), MAX_SELLERS)
+    return linkage.skiptrace_backfill(matched, _t(spark, folder, "skiptrace_rows"), MAX_SELLERS)
+
+
+def call_list(spark: SparkSession, folder: str) -> DataFrame:
+    return calls.call_list(_t(spark, folder, "lead_contacts"), _t(spark, folder, "skiptrace_rows"))
+
+
 def _staging(spark: SparkSession, folder: str) -> DataFrame:
     return build_staging(spark, folder)
 
@@ -377,3 +387,26 @@ def tenant_overview(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "tenants"), _t(spark, folder, "lead_contacts"), _t(spark, folder, "property_leads"),
         _t(spark, folder, "skiptrace_rows"), _runs(spark, folder),
     )
+
+
+# Stored uploads, whatever their headers.
+
+
+def _stored_uploads(spark: SparkSession, folder: str) -> stored_uploads.StoredUploads:
+    return stored_uploads.read_stored_uploads(_t(spark, folder, "uploads"), _t(spark, folder, "upload_lines"))
+
+
+def upload_report(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_uploads.upload_report(_stored_uploads(spark, folder))
+
+
+def build_from_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Import tables built from stored contact and property uploads, written under ``output``."""
+    return upload_plan.build_from_uploads(
+        _stored_uploads(spark, folder), _template(spark, folder), output or shared_path(spark, "uploads-build"), MAX_SELLERS)
+
+
+def convert_skiptrace_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Import rows of stored skip-trace uploads, written per file under ``output``."""
+    return upload_plan.convert_uploads(
+        _stored_uploads(spark, folder), _template(spark, folder, SKIPTRACE_TEMPLATE), output or shared_path(spark, "uploads-skiptrace"), seed=ID_SEED)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadsmith.functions import text as T
 from leadsmith.operators.contacts import selected_sellers
+from leadsmith.operators.skiptrace import named_persons
 
 
 def match_properties(
@@ -49,6 +50,33 @@ def match_contacts(matched: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_points(sellers: Column, field: str, ignore_case: bool = False) -> Column:
+    """All non-blank values of a field over the sellers, in order, the first spelling of each."""
+    values = F.filter(F.flatten(F.transform(sellers, lambda s: s[field])), lambda v: v != "")
+    compared = F.transform(values, F.lower) if ignore_case else values
+    return F.filter(values, lambda v, i: F.array_position(compared, F.lower(v) if ignore_case else v) == i + 1)
+
+
+def skiptrace_backfill(matched: DataFrame, skiptrace: DataFrame, max_sellers: int = 5) -> DataFrame:
+    """Sellers of every property address from the best source that has any: its
+    contacts, else the persons that skip tracing found there, else the sellers
+    on its own rows.  Sources are never mixed.
+
+    ``matched`` has one row per address (see ``match_properties``).  Skip-trace
+    addresses carry no ZIP, so it is left out of the comparison."""
+    key = T.address_key(T.strip_zip_loose("full_address"))
+    wanted = F.when(F.col("source") == "property", F.nullif(key, F.lit("")))
+    persons = named_persons(skiptrace, max_sellers).withColumnRenamed("addr_key", "_key")
+    joined = matched.drop("addr_key").withColumn("_key", wanted).join(persons, ["company_id", "_key"], "left")
+    found = F.col("persons").isNotNull()
+    names, phones, emails = (
+        F.when(found, of(F.col("persons"))).otherwise(of(F.col("sellers")))
+        for of in (lambda s: F.transform(s, lambda x: x["name"]), lambda s: _distinct_points(s, "phones"), lambda s: _distinct_points(s, "emails", True)))
+    return joined.select(
+        "company_id", "full_address", F.when(found, "skiptrace").otherwise(F.col("source")).alias("source"),
+        names.alias("seller_names"), phones.alias("seller_phones"), emails.alias("seller_emails"))
+
+
 def contact_keys(contacts: DataFrame) -> DataFrame:
     """Distinct non-blank (company_id, addr_key) of contact lines."""
     return (

@@ -339,3 +339,15 @@ FROM a"""
 
 MISSING_SELLERS_SQL = f"""SELECT company_id, full_address, street, city, state, zip_code
 FROM ({CONVERT_SKIPTRACE_SQL}) WHERE seller = ''"""
+
+
+CALL_LIST_SQL = f"""WITH {contact_fields_cte()},
+ph AS (SELECT cn.*, {S.clean('cl.associated_property_address_full')} AS fa, unnest(cn.phones) AS phone
+       FROM cn JOIN cl ON cl.file_id = cn.file_id AND cl.line_no = cn.line_no),
+dnc AS (SELECT DISTINCT company_id, {S.phone('phone')} AS phone FROM skiptrace_rows WHERE {S.truthy('phone_do_not_call')}),
+ok AS (SELECT * FROM ph WHERE length(phone) = 10 AND len(list_distinct(string_split(phone, ''))) > 1
+       AND NOT EXISTS (SELECT 1 FROM dnc WHERE dnc.company_id = ph.company_id AND dnc.phone = ph.phone)),
+n AS (SELECT company_id, phone, count(DISTINCT nullif(addr_key, '')) AS addresses FROM ok GROUP BY ALL)
+SELECT ok.company_id, ok.phone, name, likely_owner, fa AS full_address, addresses
+FROM ok JOIN n ON n.company_id = ok.company_id AND n.phone = ok.phone
+QUALIFY row_number() OVER (PARTITION BY ok.company_id, ok.phone ORDER BY likely_owner DESC, sort_id, file_id, line_no) = 1"""

@@ -9,6 +9,7 @@ from leadsmith.operators.reference_sql import (
     best_per_name_cte,
     property_lines_cte,
     sanitize,
+    skiptrace_fields_cte,
     strip_zip,
 )
 
@@ -217,3 +218,21 @@ MAPPING_PREVIEW_SQL = f"""WITH p AS ({contacts_only_sql("src", _PREVIEW_HEAD)})
 SELECT company_id, CAST(NULL AS VARCHAR) AS external_id,
   {", ".join(f"{sanitize(c)} AS {c}" for c in _MINIMAL_COLUMNS if c != "external_id")}
 FROM p"""
+
+
+# Sellers of an address: its contacts, else persons found by skip tracing, else its own.
+SKIPTRACE_BACKFILL_SQL = f"""WITH {_sellers_struct_ctes()},{skiptrace_fields_cte()},
+sn AS (SELECT *, {S.addr_key("concat_ws(' ', street, city, state)")} AS k FROM sp WHERE name <> ''
+       QUALIFY row_number() OVER (PARTITION BY company_id, k, lower(name) ORDER BY file_id, line_no) = 1),
+st3 AS (SELECT company_id, k, list({{'name': name, 'emails': emails, 'phones': list_transform(phones, lambda x: {S.phone('x')})}}
+               ORDER BY file_id, line_no)[1:5] AS sel FROM sn WHERE k <> '' GROUP BY company_id, k),
+pa AS (SELECT DISTINCT company_id, fa FROM pl WHERE fa <> ''),
+m AS (SELECT pa.company_id, pa.fa, CASE WHEN cs2.sel IS NOT NULL THEN 'contacts' WHEN st3.sel IS NOT NULL THEN 'skiptrace' ELSE 'property' END AS source,
+        coalesce(cs2.sel, st3.sel, ps2.sel) AS sel
+      FROM pa LEFT JOIN cs2 ON cs2.company_id = pa.company_id AND cs2.addr_key = {S.addr_key('pa.fa')}
+      LEFT JOIN st3 ON st3.company_id = pa.company_id AND st3.k = {S.addr_key(f"regexp_replace(pa.fa, '{S.WS}*[0-9]{{5}}(-[0-9]{{4}})?{S.WS}*$', '')")}
+      LEFT JOIN ps2 ON ps2.company_id = pa.company_id AND ps2.fa = pa.fa)
+SELECT company_id, fa AS full_address, source, list_transform(sel, lambda x: x.name) AS seller_names,
+  {S.ordered_distinct("list_filter(flatten(list_transform(sel, lambda x: x.phones)), lambda v: v <> '')")} AS seller_phones,
+  {S.ordered_distinct("list_filter(flatten(list_transform(sel, lambda x: x.emails)), lambda v: v <> '')", ignore_case=True)} AS seller_emails
+FROM m"""

@@ -83,7 +83,7 @@ def template_headers_from_workbooks(spark: SparkSession, paths: str | list[str])
     ``position`` (0-based) and ``column_name``; empty header cells are skipped."""
     from leadsmith.sources.xlsx import read_xlsx
 
-    first = read_xlsx(spark, paths).where(F.col("row_no") == 1)
+    first = read_xlsx(spark, paths, max_rows=1).where(F.col("row_no") == 1)
     stem = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.xlsx$", "")
     return first.select(stem.alias("template_id"), F.posexplode("cells").alias("position", "column_name")).where(
         F.col("column_name").isNotNull() & (F.col("column_name") != "")

@@ -1,31 +1,38 @@
 """Excel workbooks (.xlsx): read the first sheet, write one-sheet workbooks.
 
-Spark has no built-in Excel source, so workbooks are decoded inside tasks:
-a ``binaryFile`` scan gives one row per workbook and ``mapInPandas`` turns
-each into text rows, so many workbooks are read in parallel.  The codec
+Spark has no built-in Excel source, so workbooks are decoded inside tasks,
+one at a time and row by row, and many workbooks in parallel.  The codec
 handles what lead exports use: shared and inline strings, numbers, booleans
 and sparse cells.  Legacy binary ``.xls`` files are not supported.
 """
 
 from __future__ import annotations
 
+import base64
 import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
+from decimal import Decimal, InvalidOperation
+from itertools import batched, islice
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 MAX_SHEET_ROWS = 1_048_576  # rows of one Excel sheet, header included
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
-READ_SCHEMA = "path string, row_no long, cells array<string>"
+PORTION = 2_000  # rows of a workbook that leave a task at once
 
 
 def _column_index(ref: str) -> int:
@@ -52,14 +59,12 @@ def _text(el: ET.Element | None) -> str:
 
 
 def _number_text(v: str) -> str:
-    """Numbers as a spreadsheet shows them: integral values without '.0'."""
+    """A number as plain decimal text: no exponent and no trailing zeros."""
     try:
-        f = float(v)
-    except ValueError:
+        n = Decimal(v)
+    except InvalidOperation:
         return v
-    if f.is_integer() and abs(f) < 1e15:
-        return str(int(f))
-    return v
+    return format(n.normalize(), "f") if n.is_finite() else v
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -74,37 +79,57 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def read_first_sheet(data: bytes, max_rows: int | None = None) -> list[list[str | None]]:
-    """Rows of the first sheet as text (None for empty cells), in sheet order."""
+def _elements(z: zipfile.ZipFile, name: str, tag: str) -> Iterator[ET.Element]:
+    """The elements of one kind in a part of the workbook, one at a time: each
+    is dropped before the next is read."""
+    open_elements: list[ET.Element] = []
+    with z.open(name) as part:
+        for event, element in ET.iterparse(part, ("start", "end")):
+            if event == "start":
+                open_elements.append(element)
+                continue
+            open_elements.pop()
+            if element.tag == f"{{{NS['m']}}}{tag}":
+                yield element
+                open_elements[-1].remove(element)
+
+
+class _SharedStrings:
+    """A workbook's shared strings, read only as far as cells refer to them."""
+
+    def __init__(self, z: zipfile.ZipFile):
+        name = "xl/sharedStrings.xml"
+        self.known: list[str] = []
+        self.rest = map(_text, _elements(z, name, "si")) if name in z.namelist() else iter(())
+
+    def __getitem__(self, i: int) -> str:
+        self.known.extend(islice(self.rest, max(i + 1 - len(self.known), 0)))
+        return self.known[i]
+
+
+def _cell_text(cell: ET.Element, shared: _SharedStrings) -> str | None:
+    kind, value = cell.get("t", "n"), cell.findtext("m:v", None, NS)
+    if kind == "inlineStr":
+        return _text(cell.find("m:is", NS))
+    if value is None:
+        return None
+    if kind == "s":
+        return shared[int(value)]
+    if kind == "b":
+        return "TRUE" if value == "1" else "FALSE"
+    return value if kind in ("str", "e") else _number_text(value)
+
+
+def first_sheet_rows(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """Row numbers and cells (text, None where empty) of the first sheet, in
+    sheet order.  Rows are read as they are asked for, so the first rows of a
+    large workbook cost no more than those of a small one."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", NS)]
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows: list[list[str | None]] = []
-    for row in sheet.findall("m:sheetData/m:row", NS):
-        cells: dict[int, str | None] = {}
-        for pos, c in enumerate(row.findall("m:c", NS)):
-            idx = _column_index(c.get("r")) if c.get("r") else pos
-            kind = c.get("t", "n")
-            v = c.find("m:v", NS)
-            if kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                value = _text(c.find("m:is", NS))
-            elif kind == "b":
-                value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
-            elif kind in ("str", "e"):
-                value = v.text if v is not None else None
-            else:
-                value = _number_text(v.text) if v is not None and v.text is not None else None
-            cells[idx] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-        if max_rows is not None and len(rows) >= max_rows:
-            break
-    return rows
+        shared, number = _SharedStrings(z), 0
+        for row in _elements(z, _first_sheet_path(z), "row"):
+            number = int(row.get("r", number + 1))
+            cells = {_column_index(c.get("r")) if c.get("r") else at: _cell_text(c, shared) for at, c in enumerate(row.findall("m:c", NS))}
+            yield number, [cells.get(i) for i in range(max(cells, default=-1) + 1)]
 
 
 # Characters that XML 1.0 can't hold, not even escaped.
@@ -160,27 +185,51 @@ def workbook_bytes(header: Sequence[str], rows: Sequence[Sequence[str | None]],
     return buf.getvalue()
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for i, cells in enumerate(read_first_sheet(bytes(content))):
-                out.append((path, i + 1, cells))
-        yield pd.DataFrame(out, columns=["path", "row_no", "cells"])
+# What a damaged workbook can raise while it is unpacked and parsed.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, LookupError, ValueError, AttributeError, NotImplementedError, RuntimeError)
 
 
-def read_xlsx(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def workbook_rows(files: DataFrame, key: str, max_rows: int | None = None) -> DataFrame:
+    """First-sheet rows of workbooks given as rows (``key``, ``content`` as
+    binary or as base64 text): ``key``, ``row_no``, ``cells`` and ``error``.
+
+    One workbook is in memory at a time, and its rows leave in portions.  A
+    workbook that can't be read adds one row with an ``error`` and no cells,
+    maybe after some of its rows; others aren't touched.  With ``max_rows``
+    reading stops after as many rows of each workbook."""
+    kind = files.schema[key].dataType
+    schema = to_arrow_schema(StructType().add(key, kind).add("row_no", "long").add("cells", ArrayType(StringType())).add("error", "string"))
+
+    def decode(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for content in batch.column("content"):
+                    try:
+                        data = content.as_py() or b""
+                        data = base64.b64decode(data) if isinstance(data, str) else data
+                        yield from ((number, cells, None) for number, cells in islice(first_sheet_rows(data), max_rows))
+                    except _DAMAGE as e:
+                        yield None, None, f"{type(e).__name__}: {e}"
+
+        for part in batched(rows(), PORTION):
+            columns = zip(schema.names[1:], zip(*part))
+            yield pa.RecordBatch.from_pydict({key: [keys[0].as_py()] * len(part)} | {name: list(c) for name, c in columns}, schema)
+
+    return files.select(key, "content").groupBy(key).applyInArrow(decode, f"`{key}` {kind.simpleString()}, row_no long, cells array<string>, error string")
+
+
+def read_xlsx(spark: SparkSession, paths: str | Sequence[str], max_rows: int | None = None) -> DataFrame:
     """First-sheet rows of every workbook under ``paths`` (files or folders,
     globs allowed): ``path``, ``row_no`` (1 = header) and the row's ``cells``.
-
-    Each workbook is decoded by one task; workbooks spread over tasks.
-    """
+    Workbooks spread over tasks; one that can't be read fails the job."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option(
         "recursiveFileLookup", "true"
     ).load(
         list(paths) if not isinstance(paths, str) else paths
     )
-    return files.select("path", "content").mapInPandas(_decode, READ_SCHEMA)
+    broken = F.raise_error(F.concat_ws(": ", "path", "error"))
+    rows = workbook_rows(files, "path", max_rows)
+    return rows.select("path", F.when(F.col("error").isNull(), F.col("row_no")).otherwise(broken.cast("bigint")).alias("row_no"), "cells")
 
 
 def write_workbooks(

@@ -22,6 +22,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -57,15 +58,18 @@ def _replace_partitions(df: DataFrame, path: str, column: str = "file_id") -> No
      .partitionBy(column).parquet(path))
 
 
-def _whole_files(batch: DataFrame, epoch_id: int, folder: str) -> DataFrame:
-    """All lines so far of the files in ``batch``.  An upload may arrive in
-    parts over several batches, so each batch's lines are kept under
-    ``folder``, one part per batch that a replay replaces."""
-    part = f"{folder}/batch={int(epoch_id)}"
-    batch.write.mode("overwrite").parquet(part)
-    reader = batch.sparkSession.read.schema(batch.schema)
-    touched = reader.parquet(part).select("file_id").distinct()
-    return reader.parquet(folder).join(touched, "file_id", "left_semi").select(*batch.columns)
+def _whole_files(batch: DataFrame, epoch_id: int, folder: str) -> DataFrame | None:
+    """All lines so far of the files in ``batch``; None when it has no lines.  An
+    upload may arrive in parts over several batches, so lines are kept under
+    ``folder`` by file and batch: a batch reads only the files it touches, and a
+    replay replaces its own part."""
+    touched = [r["file_id"] for r in batch.select("file_id").distinct().collect()]  # the files of one batch
+    if not touched:
+        return None
+    (batch.withColumn("batch", F.lit(int(epoch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_id", "batch").parquet(folder))
+    reader = batch.sparkSession.read.schema(batch.schema).option("basePath", folder)
+    return reader.parquet(*[f"{folder}/file_id={file_id}" for file_id in touched]).select(*batch.columns)
 
 
 def process_new_files(
@@ -90,6 +94,8 @@ def process_new_files(
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         whole = _whole_files(batch, epoch_id, f"{output.rstrip('/')}-lines")
+        if whole is None:
+            return
         built = staging.build_staging_contacts_only(whole, template, max_sellers, scope=PER_FILE)
         _replace_partitions(built, output)
 
@@ -97,6 +103,32 @@ def process_new_files(
     return _start(stream, per_batch, checkpoint, available_now, interval)
 
 
+def process_and_archive(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    template: Sequence[str],
+    schema: StructType | str,
+    archive_dir: str,
+    max_sellers: int = 5,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """``process_new_files`` over all that has arrived, until every processed
+    upload is in ``archive_dir``.
+
+    Spark archives the files of a batch when the next one starts.  A file without
+    rows makes a last batch that does so for the others; it stays in ``landing``
+    until the next run.  A run that was cut off is made up for by the next."""
+    def run() -> None:
+        process_new_files(
+            spark, landing, output, checkpoint, template, schema, max_sellers, archive_dir, max_files_per_trigger).awaitTermination()
+
+    run()
+    spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(landing)
+    run()
+
+
 def stream_skiptrace_convert(
     spark: SparkSession,
     landing: str,
@@ -118,6 +150,8 @@ def stream_skiptrace_convert(
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         whole = _whole_files(batch, epoch_id, f"{base}/lines")
+        if whole is None:
+            return
         converted = skip_plan.convert_skiptrace(whole, as_of, scope=PER_FILE, seed=seed).persist()
         try:
             _replace_partitions(skip_plan.to_template(converted, template, PER_FILE), f"{base}/import")

@@ -22,6 +22,8 @@ CASES = [
     ("build_staging", jobs.build_staging, PR.BUILD_STAGING_SQL),
     ("build_staging_contacts_only", jobs.build_staging_contacts_only, PR.BUILD_STAGING_CONTACTS_ONLY_SQL),
     ("match_contacts", jobs.match_contacts, PR.MATCH_CONTACTS_SQL),
+    ("skiptrace_backfill", jobs.skiptrace_backfill, PR.SKIPTRACE_BACKFILL_SQL),
+    ("call_list", jobs.call_list, R.CALL_LIST_SQL),
 ]
 
 
