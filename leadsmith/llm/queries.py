@@ -15,7 +15,7 @@ from leadsmith.llm.mixing import mix, sized
 from leadsmith.llm.near_duplicates import near_duplicates
 from leadsmith.llm.storage import shared_path, stored
 from leadsmith.llm.token_alignment import align_tokens, default_tokenizers
-from leadsmith.llm.token_files import default_tokenizer, read_tokens, token_checksums, write_tokens
+from leadsmith.llm.token_files import default_tokenizer, read_checksums, write_tokens
 from leadsmith.llm.url_filters import Rule, judge_pages
 from leadsmith.llm.warc import read_archives, write_archives
 
@@ -49,7 +49,7 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Documents written as Huffman-coded token files and read back."""
     path = shared_path(spark, "tokens")
     write_tokens(_table(spark, folder, "documents"), path, default_tokenizer())
-    return token_checksums(read_tokens(spark, path))
+    return read_checksums(spark, path)
 
 
 RULES = [

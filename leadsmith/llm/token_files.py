@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -133,47 +133,44 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
     ).write.option("compression", "zstd").parquet(f"{path}/blocks")
 
 
-def _unpack(lengths):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = Code(lengths.value)
+def _read(spark: SparkSession, path: str, shape: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """``shape(doc_ids, starts, ids, ends)`` of every block, where document i has ids[ends[i]:ends[i + 1]]."""
+    codes = spark.read.parquet(f"{path}/codes").collect()  # at most one row per id of the vocabulary
+    lengths = np.zeros(max((r["id"] for r in codes), default=0) + 1, np.uint8)
+    for r in codes:
+        lengths[r["id"]] = r["length"]
+    shared = spark.sparkContext.broadcast(lengths)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = Code(shared.value)
         for batch in batches:
             for start, docs, sizes, bits, offsets in zip(*batch.columns):
-                sizes = sizes.values.to_numpy()
-                ids = code.unpack(bits.as_py(), offsets.values.to_numpy(), int(sizes.sum()))
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                yield pa.RecordBatch.from_arrays(
-                    [docs.values, pa.array(start.as_py() + ends[:-1]),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32)))],
-                    ["doc_id", "start", "ids"],
-                )
-    return run
+                ends = np.concatenate([[0], np.cumsum(sizes.values.to_numpy())])
+                yield shape(docs.values, pa.array(start.as_py() + ends[:-1]), code.unpack(bits.as_py(), offsets.values.to_numpy(), int(ends[-1])), ends)
+
+    return spark.read.parquet(f"{path}/blocks").select("start", "doc_ids", "lengths", "bits", "offsets").mapInArrow(unpack, schema)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the token files at ``path``: doc_id, start (ids
     of all documents before it), ids."""
-    codes = spark.read.parquet(f"{path}/codes").collect()  # at most one row per id of the vocabulary
-    lengths = np.zeros(max((r["id"] for r in codes), default=0) + 1, np.uint8)
-    for r in codes:
-        lengths[r["id"]] = r["length"]
-    blocks = spark.read.parquet(f"{path}/blocks").select("start", "doc_ids", "lengths", "bits", "offsets")
-    return blocks.mapInArrow(_unpack(spark.sparkContext.broadcast(lengths)), "doc_id bigint, start bigint, ids array<int>")
+    def shape(docs: pa.Array, starts: pa.Array, ids: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32)))
+        return pa.RecordBatch.from_arrays([docs, starts, lists], ["doc_id", "start", "ids"])
 
+    return _read(spark, path, shape, "doc_id bigint, start bigint, ids array<int>")
 
-def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [x.values.to_numpy() for x in batch.column("ids")]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("start"), pa.array([len(x) for x in ids], pa.int64()),
-             pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64())],
-            ["doc_id", "start", "n_tokens", "ids_crc32"],
-        )
 
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Per document of the token files at ``path``: doc_id, start, n_tokens and
+    the CRC-32 of its ids as little-endian unsigned 32-bit integers."""
+    def shape(docs: pa.Array, starts: pa.Array, ids: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        data = memoryview(ids.astype("<u4").tobytes())
+        sums = [zlib.crc32(data[4 * i:4 * j]) for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        return pa.RecordBatch.from_arrays(
+            [docs, starts, pa.array(np.diff(ends)), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-def token_checksums(tokens: DataFrame) -> DataFrame:
-    """Per document of ``read_tokens``: doc_id, start, n_tokens and the CRC-32
-    of its ids as little-endian unsigned 32-bit integers."""
-    return tokens.mapInArrow(_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return _read(spark, path, shape, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def default_tokenizer() -> str:

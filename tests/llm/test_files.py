@@ -17,7 +17,7 @@ from leadsmith.llm import quality, toxicity
 from leadsmith.llm.huffman import STEP, Code, code_lengths
 from leadsmith.llm.labelled import labelled_sample
 from leadsmith.llm.storage import shared_path
-from leadsmith.llm.token_files import default_tokenizer, read_tokens, token_checksums, write_tokens
+from leadsmith.llm.token_files import default_tokenizer, read_checksums, read_tokens, write_tokens
 from leadsmith.llm.transcripts import fit_turns, parse_transcripts
 from leadsmith.llm.url_filters import Rule, judge_pages
 from leadsmith.llm.warc import read_archives, with_payloads, write_archives
@@ -64,10 +64,12 @@ def test_token_files_hold_the_tokenizers_ids(spark, documents, nothing):
     docs = documents.select("doc_id", "text").where("doc_id <> 3").union(spark.createDataFrame(list(enumerate(odd, 100)), "doc_id bigint, text string"))
     path = shared_path(spark, "tokens")
     write_tokens(docs, path, default_tokenizer())
-    found = {r["doc_id"]: r for r in token_checksums(read_tokens(spark, path)).collect()}
+    found = {r["doc_id"]: r for r in read_checksums(spark, path).collect()}
+    decoded = {r["doc_id"]: r["ids"] for r in read_tokens(spark, path).collect()}
     tokenizer, start = Tokenizer.from_file(default_tokenizer()), 0
     for r in docs.orderBy("doc_id").collect():
         ids = [*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 0]
+        assert decoded[r["doc_id"]] == ids
         crc = zlib.crc32(np.array(ids, "<u4").tobytes())
         assert tuple(found[r["doc_id"]]) == (r["doc_id"], start, len(ids), crc)
         start += len(ids)
