@@ -13,8 +13,11 @@ overlap with up to two replaced words, and every 16-word one with three.
 3. An item is found when the stretch has ``MIN_WORDS`` agreeing words, or all
    but a tenth of the words of a shorter item.
 
-Defined results: items of fewer than eleven words have no seeds and are never
-found; missing and blank texts contain nothing; documents are judged row by
+Items of six to ten words are too short for the masks; they are found where all
+their words stand in a row.
+
+Defined results: items of fewer than six words are never found, as such runs are
+common in any text; missing and blank texts contain nothing; documents are judged row by
 row, so repeated or missing ids don't mix.
 """
 
@@ -27,49 +30,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadsmith.llm.columns import apart
+from leadsmith.llm.fingerprints import WORD
 from leadsmith.llm.key_filter import key_filter
 from leadsmith.llm.storage import stored
 from leadsmith.llm.words import in_portions, mix, word_hashes
 
 MASKS = ((0, 2, 3, 8, 9, 10), (0, 2, 4, 5, 6, 10), (0, 1, 2, 3, 4, 6), (0, 1, 6, 7, 9, 10))
-SPAN = 11
+SPAN, SHORTEST = 11, 6
 MIN_WORDS = 13
 DIFFERS = -2
 
 
-def _seeds(words: np.ndarray) -> np.ndarray:
-    """Per mask a row of seed hashes, one for every start position."""
-    n = max(0, len(words) - SPAN + 1)
-    found = np.zeros((len(MASKS), n), np.uint64)
-    for row, mask in zip(found, MASKS):
-        for p in mask:
-            row *= np.uint64(0xD6E8FEB86659FD93)
-            row += words[p:p + n]
-    return mix(found + np.arange(1, len(MASKS) + 1, dtype=np.uint64)[:, None])
+def _shapes(items: DataFrame) -> list[tuple[int, ...]]:
+    """The masks, and a run of words for every length of short items."""
+    lengths = items.select(F.regexp_count("text", F.lit(WORD)).alias("n")).where(F.col("n").between(SHORTEST, SPAN - 1)).distinct()
+    return [*MASKS, *(tuple(range(r["n"])) for r in lengths.orderBy("n").collect())]
 
 
-def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, text in zip(batch.column(0), batch.column(1)):
-            found = _seeds(word_hashes([text.as_py()])[0])
-            at = np.broadcast_to(np.arange(found.shape[1]), found.shape)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(found.size, row.as_py(), np.int64)), pa.array(found.ravel().view(np.int64)), pa.array(at.ravel())],
-                ["item", "seed", "item_at"],
-            )
+def _seeds(words: np.ndarray, shapes: list[tuple[int, ...]]) -> np.ndarray:
+    """Per shape a row of seed hashes, one for every word that it fits at."""
+    found = np.zeros((len(shapes), len(words)), np.uint64)
+    for number, (row, shape) in enumerate(zip(found, shapes), 1):
+        n = max(0, len(words) - shape[-1])
+        for p in shape:
+            row[:n] *= np.uint64(0xD6E8FEB86659FD93)
+            row[:n] += words[p:p + n]
+        row[:n] = mix(row[:n] + np.uint64(number))
+    return found
+
+
+def _item_seeds(shapes: list[tuple[int, ...]]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch.column(0), batch.column(1)):
+                words = word_hashes([text.as_py()])[0]
+                own = slice(0, len(MASKS)) if len(words) >= SPAN else [k for k, s in enumerate(shapes) if s == tuple(range(len(words)))]
+                found = _seeds(words, shapes)[own, :max(len(words) - SPAN, 0) + 1]
+                at = np.broadcast_to(np.arange(found.shape[1]), found.shape)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(found.size, row.as_py(), np.int64)), pa.array(found.ravel().view(np.int64)), pa.array(at.ravel())],
+                    ["item", "seed", "item_at"],
+                )
+    return run
 
 
-def _document_seeds(wanted):
+def _document_seeds(wanted, shapes: list[tuple[int, ...]]):
     """Keeps the texts with seeds that pass the filter, and these seeds."""
+    spans = np.array([shape[-1] + 1 for shape in shapes])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for start, end in in_portions(texts):
                 words, ends = word_hashes(texts[start:end])
-                found = _seeds(words)
+                found = _seeds(words, shapes)
                 mask, at = np.nonzero(wanted.value.might_hold(found))
                 owner = np.searchsorted(ends, at, "right") - 1
-                inside = at + SPAN <= ends[owner + 1]
+                inside = at + spans[mask] <= ends[owner + 1]
                 mask, at, owner = mask[inside], at[inside], owner[inside]
                 order = np.argsort(owner, kind="stable")
                 mask, at, owner = mask[order], at[order], owner[order]
@@ -116,10 +134,11 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     end_word of the document that hold the longest overlap, and the text's digest."""
     spark = docs.sparkSession
     items = stored(items.select("item_id", "text", F.monotonically_increasing_id().alias("item")), "items")
-    seeds = stored(items.select("item", "text").mapInArrow(_item_seeds, "item bigint, seed bigint, item_at bigint"), "seeds")
+    shapes = _shapes(items)
+    seeds = stored(items.select("item", "text").mapInArrow(_item_seeds(shapes), "item bigint, seed bigint, item_at bigint"), "seeds")
     wanted = spark.sparkContext.broadcast(key_filter(seeds, F.col("seed")))
     near = docs.select("doc_id", "text").mapInArrow(
-        _document_seeds(wanted), "doc_id bigint, text string, seeds array<bigint>, seeds_at array<bigint>")
+        _document_seeds(wanted, shapes), "doc_id bigint, text string, seeds array<bigint>, seeds_at array<bigint>")
     near = stored(near.withColumn("row", F.monotonically_increasing_id()), "candidates")
     shifts = (
         near.select("row", F.explode(F.arrays_zip("seeds", "seeds_at")).alias("hit"))
@@ -139,6 +158,10 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark item."""
+    return apart(docs, lambda own: _without_overlaps(own, items))
+
+
+def _without_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = stored(benchmark_overlaps(docs, items).select("digest").distinct(), "overlapping")
     listed = docs.sparkSession.sparkContext.broadcast(key_filter(found, F.xxhash64("digest")))
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from leadsmith.llm.columns import apart
 from leadsmith.llm.fingerprints import WORD
 from leadsmith.llm.storage import stored
 
@@ -103,6 +104,10 @@ def mix(
 def repeated(docs: DataFrame) -> DataFrame:
     """``docs`` with each row as often as the default mix takes it.  Documents
     stay whole: one that the budget's end cuts counts as taken once more."""
+    return apart(docs, _repeated)
+
+
+def _repeated(docs: DataFrame) -> DataFrame:
     taken = mix(sized(docs), stored(sized(docs).select("size", "mix_source", "mix_key", "mix_range"), "sizes"))
     copies = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     return taken.withColumn("copies", copies).where("copies > 0").withColumn(

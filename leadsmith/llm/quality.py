@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadsmith.llm.columns import apart
 from leadsmith.llm.labelled import Sample
 
 PASSAGE = 50
@@ -156,3 +157,8 @@ def with_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
         return type(texts)(np.concatenate(found) if found else np.zeros(0))
 
     return docs.withColumn("score", score("text"))
+
+
+def good_documents(docs: DataFrame, model: AttentionModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose score reaches the threshold."""
+    return apart(docs, lambda own: with_quality(own, model).where(F.col("score") >= threshold))

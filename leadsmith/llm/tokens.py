@@ -18,9 +18,8 @@ from tokenizers import Tokenizer
 
 _UNSURE = re.compile(r"\s |<\||^ ")
 _MARKS = ".,!?;:"
-_MOST = 100_000
+_MOST = 250_000
 _AT_ONCE = 1_000
-_SPACE = re.compile(r"\s")
 # Spark runs a worker per core, so threads of its own would only cost memory.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -59,7 +58,7 @@ class WordIds:
         new = words.difference(self.known)
         self.known.update((w, self.before[w]) for w in new & self.before.keys())
         new.difference_update(self.known)
-        odd = {w for w in new if not w or _SPACE.search(w)}
+        odd = {w for w in new if not (w and w.isprintable())}  # with white space, maybe
         self.known.update(zip(odd, self._encode([" " + w for w in odd])))
         new -= odd
         ends = {}

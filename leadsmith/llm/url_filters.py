@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from leadsmith.llm.storage import stored
 
 DAMPING = 0.85
-MAX_STEPS = 30
+MAX_STEPS = 100
 TOLERANCE = 1e-4
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,7 +66,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 def _flow(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank per kind: edges (kind, source, target, weight),
-    seeds (kind, host, seed) -> (kind, host, score)."""
+    seeds (kind, host, seed) -> (kind, host, score).  Each step moves at most
+    ``DAMPING`` times as much score as the last, so 61 steps meet the tolerance."""
     score = stored(seeds.select("kind", "host", "seed", F.col("seed").alias("score")), "ranks")
     for _ in range(MAX_STEPS):
         moved = (
@@ -80,8 +81,8 @@ def _flow(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         change = summed.agg(F.sum(F.abs(F.col("score") - F.col("last")))).first()[0] or 0.0
         score = summed.drop("last")
         if change < TOLERANCE:
-            break
-    return score
+            return score
+    raise RuntimeError(f"scores still move by {change} after {MAX_STEPS} steps")
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:

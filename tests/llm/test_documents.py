@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from leadsmith.llm import fingerprints, mixing
+from leadsmith.llm import fingerprints, mixing, quality
 from leadsmith.llm.decontamination import benchmark_overlaps, without_overlaps
 from leadsmith.llm.near_duplicates import near_duplicates, without_near_duplicates
 
@@ -102,6 +102,30 @@ def test_benchmark_items_are_found_despite_changed_words(spark, documents, prose
     assert benchmark_overlaps(documents, items.where("false")).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark, prose):
+    short = prose(60, 6)
+    items = spark.createDataFrame([(1, short), (2, prose(61, 10)), (3, "only five words in here")], "item_id bigint, text string")
+    docs = [(1, f"{prose(1, 40)} {short.upper()} {prose(2, 9)}"), (2, short), (3, " ".join(short.split(" ")[:5])), (4, prose(61, 10)),
+            (5, "only five words in here"), (6, short.replace(" ", " x ", 1))]
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id bigint, text string"), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["same_words"]) for r in found) == [(1, 1, 6), (2, 1, 6), (4, 2, 10)]
+
+
+def test_stages_keep_columns_of_any_name(spark, documents, prose):
+    names = ["target", "size", "copies", "copy", "score", "digest", "listed", "row", "mix_key"]
+    docs = documents.select("*", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names])
+    items = spark.createDataFrame([(1, prose(3, 80))], "item_id bigint, text string")
+    stages = [mixing.repeated, quality_stage, lambda d: without_overlaps(d, items)]
+    for stage in stages:
+        rows = stage(docs).collect()
+        assert rows and list(rows[0].asDict()) == docs.columns
+        assert all(r[n] == (None if r["doc_id"] is None else f"{n}{r['doc_id']}") for r in rows for n in names)
+
+
+def quality_stage(docs):
+    return quality.good_documents(docs, None)
+
+
 def _targets(sizes, share=1.5, most=2):
     """Share by weight, cut at the limits, share the excess again."""
     names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))

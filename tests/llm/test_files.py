@@ -92,6 +92,22 @@ def test_pages_are_judged_by_rules_then_links(spark):
     assert judge_pages(pages.where("false"), rules).count() == 0
 
 
+def test_trust_flows_as_far_as_links_go(spark):
+    """A made-up chain of hosts from one that a rule allows, and a loop at its end."""
+    n = 42
+    links = {i: [i + 1] for i in range(n)} | {n: [n - 1]}
+    pages = spark.createDataFrame(
+        [(i, f"http://h{i}.net/", "".join(f'<a href="http://h{j}.net/">' for j in to)) for i, to in links.items()], "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["trust"] for r in judge_pages(pages, [Rule("h0.net", "/", "allow")]).collect()}
+    scores = [1.0] + [0.0] * n
+    for _ in range(200):
+        moved = [0.15] + [0.0] * n
+        for i, to in links.items():
+            moved[to[0]] += 0.85 * scores[i]
+        scores = moved
+    assert all(found[i] == pytest.approx(scores[i], abs=1e-3) for i in found) and found[40] > 1e-4
+
+
 def test_nearest_examples_are_exact():
     random = np.random.default_rng(3)
     vectors = [(np.sort(random.choice(40, 5, replace=False)), random.integers(1, 5, 5)) for _ in range(500)]
