@@ -12,7 +12,6 @@ returns what its token files hold per document.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadsmith.llm import quality
 from leadsmith.llm.decontamination import without_overlaps
@@ -26,8 +25,7 @@ from leadsmith.llm.token_files import default_tokenizer, read_checksums, write_t
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    model = quality.fit_quality(labelled_sample(docs, labels, "quality", quality.PER_LABEL))
-    return quality.with_quality(docs, model).where(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
+    return quality.good_documents(docs, quality.fit_quality(labelled_sample(docs, labels, "quality", quality.PER_LABEL)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
