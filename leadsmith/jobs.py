@@ -78,16 +78,16 @@ def build_staging_contacts_only(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _matched(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.matched_properties(_t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"), MAX_SELLERS)
+
+
 def match_contacts(spark: SparkSession, folder: str) -> DataFrame:
-    matched = staging.matched_properties(
-        _t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"), MAX_SELLERS
-    )
-    return linkage.match_contacts(matched)
+    return linkage.match_contacts(_matched(spark, folder))
 
 
 def skiptrace_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    matched = staging.matched_properties(_t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"), MAX_SELLERS)
-    return linkage.skiptrace_backfill(matched, _t(spark, folder, "skiptrace_rows"), MAX_SELLERS)
+    return linkage.skiptrace_backfill(_matched(spark, folder), _t(spark, folder, "skiptrace_rows"), MAX_SELLERS)
 
 
 def call_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +111,7 @@ def owner_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_stats(_t(spark, folder, "property_leads"), _staging(spark, folder))
+    return quality.duplicate_stats(_t(spark, folder, "property_leads"))
 
 
 def address_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,9 +147,7 @@ def distinct_addresses_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_summary(spark: SparkSession, folder: str) -> DataFrame:
-    contacts = _t(spark, folder, "lead_contacts")
-    matched = staging.matched_properties(_t(spark, folder, "property_leads"), contacts, MAX_SELLERS)
-    return quality.seller_summary(matched, contacts)
+    return quality.seller_summary(_matched(spark, folder), _t(spark, folder, "lead_contacts"))
 
 
 def seller_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,24 +155,24 @@ def seller_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.match_rate(_staging(spark, folder), _t(spark, folder, "lead_contacts"))
+    return quality.match_rate(_matched(spark, folder))
 
 
 def matched_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return linkage.matched_addresses(_staging(spark, folder), _t(spark, folder, "lead_contacts"))
+    return linkage.matched_addresses(_matched(spark, folder))
 
 
 def unmatched_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    return linkage.unmatched_addresses(_staging(spark, folder), _t(spark, folder, "lead_contacts"))
+    return linkage.unmatched_addresses(_matched(spark, folder))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_gate(_staging(spark, folder), _t(spark, folder, "lead_contacts"))
+    return quality.quality_gate(_matched(spark, folder))
 
 
 def debug_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return quality.debug_metrics(
-        _t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"), _staging(spark, folder)
+        _t(spark, folder, "property_leads"), _t(spark, folder, "lead_contacts"), _matched(spark, folder)
     )
 
 

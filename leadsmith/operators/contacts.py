@@ -62,28 +62,29 @@ def normalize_contacts(contacts: DataFrame) -> DataFrame:
     return df.select("file_id", "line_no", "company_id", *normalized_fields(df))
 
 
-def contact_points_long(contacts: DataFrame) -> DataFrame:
-    """One row per non-blank phone or e-mail cell of each distinct contact line.
+def contact_points_long(contacts: DataFrame, kinds: Sequence[str] = ("phone", "email")) -> DataFrame:
+    """One row per non-blank phone or e-mail cell of each distinct contact line;
+    ``kinds`` leaves out the others before they are normalized.
 
     Phones are normalized digits, e-mails cleaned and lower-cased.  Repeats
     are kept, so a line listing one number twice gives two rows.
     """
     df = lines(contacts)
-    cells = [
+    cells = {"phone": [
         F.struct(F.lit("phone").alias("kind"), F.lit(i + 1).alias("position"),
                  T.normalize_phone(_present(df, c)).alias("value"))
         for i, c in enumerate(PHONE_COLUMNS)
-    ] + [
+    ], "email": [
         F.struct(F.lit("email").alias("kind"), F.lit(i + 1).alias("position"),
                  T.normalize_email(_present(df, c)).alias("value"))
         for i, c in enumerate(EMAIL_COLUMNS)
-    ]
+    ]}
     return (
         df.select(
             "file_id",
             "line_no",
             "company_id",
-            F.inline(F.array(*cells)),
+            F.inline(F.array(*[cell for kind in kinds for cell in cells[kind]])),
             T.address_key(_present(df, ADDRESS_COLUMN)).alias("addr_key"),
             T.joined_name(_present(df, "first_name"), _present(df, "last_name")).alias("name"),
         )

@@ -77,39 +77,20 @@ def skiptrace_backfill(matched: DataFrame, skiptrace: DataFrame, max_sellers: in
         names.alias("seller_names"), phones.alias("seller_phones"), emails.alias("seller_emails"))
 
 
-def contact_keys(contacts: DataFrame) -> DataFrame:
-    """Distinct non-blank (company_id, addr_key) of contact lines."""
-    return (
-        contacts.select("company_id", T.address_key("associated_property_address_full").alias("addr_key"))
-        .where(F.col("addr_key") != "")
-        .distinct()
-    )
-
-
-def flag_matched(staging: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Staging rows with ``addr_key`` (of the full address) and ``matched``:
-    whether any contact line of the company has that non-blank key."""
-    keys = contact_keys(contacts).withColumn("_hit", F.lit(True))
-    keyed = staging.withColumn("addr_key", T.address_key("full_address"))
-    return keyed.join(keys, ["company_id", "addr_key"], "left").withColumn(
-        "matched", F.coalesce(F.col("_hit"), F.lit(False))
-    ).drop("_hit")
+def match_outcome(matched: DataFrame) -> DataFrame:
+    """Per property address (see ``match_properties``) what the import row shows:
+    ``matched``, whether the address has contacts, and the names of its first
+    three sellers, '' where there are fewer."""
+    names = [F.coalesce(F.get("sellers", F.lit(i))["name"], F.lit("")).alias(c) for i, c in enumerate(("seller", "seller2", "seller3"))]
+    return matched.select("company_id", "full_address", "addr_key", (F.col("source") == "contacts").alias("matched"), *names)
 
 
-def matched_addresses(staging: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Staging rows whose address key appears among the company's contact keys."""
-    keyed = staging.select("company_id", "full_address", T.address_key("full_address").alias("addr_key"))
-    return keyed.join(contact_keys(contacts), ["company_id", "addr_key"], "left_semi").select(
-        "company_id", "full_address", "addr_key"
-    )
+def matched_addresses(matched: DataFrame) -> DataFrame:
+    """Property addresses at which the company has contacts."""
+    return match_outcome(matched).where("matched").select("company_id", "full_address", "addr_key")
 
 
-def unmatched_addresses(staging: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Staging rows with no contact at their address (blank keys included),
-    with the seller the row fell back to."""
-    keyed = staging.select(
-        "company_id", "full_address", T.address_key("full_address").alias("addr_key"), "seller"
-    )
-    return keyed.join(contact_keys(contacts), ["company_id", "addr_key"], "left_anti").select(
-        "company_id", "full_address", "addr_key", "seller"
-    )
+def unmatched_addresses(matched: DataFrame) -> DataFrame:
+    """Property addresses without contacts (blank keys included), with the
+    seller that the import row falls back to."""
+    return match_outcome(matched).where("not matched").select("company_id", "full_address", "addr_key", "seller")

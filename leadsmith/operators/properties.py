@@ -88,6 +88,13 @@ def property_sellers(props: DataFrame) -> DataFrame:
     )
 
 
+def build_addresses(props: DataFrame) -> DataFrame:
+    """The addresses that get an import row: each company's distinct non-blank
+    cleaned full addresses."""
+    address = T.clean(_present(props, "full_address"))
+    return props.select("company_id", address.alias("full_address")).where(F.col("full_address") != "").distinct()
+
+
 def property_groups(props: DataFrame, max_sellers: int = 5, scope: Sequence[str] = ("company_id",)) -> DataFrame:
     """One row per (company, cleaned full address): the fields of its first line
     and its first ``max_sellers`` own sellers (``own_sellers``, rank order).

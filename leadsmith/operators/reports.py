@@ -9,7 +9,7 @@ taken with a window-group limit rather than by collecting whole groups.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from leadsmith.operators.sequence import top_rows
 from leadsmith.sources.tables import lines
 
 SAMPLE_SIZE = 10
+VALUE_KEY = ["company_id", "kind", "value"]
 
 # Skip-trace, contact and property exports keyed by the table name reports use.
 EXPORT_TABLES = ("lead_contacts", "property_leads", "skiptrace_rows")
@@ -151,52 +152,55 @@ def _collisions_by_key(contacts: DataFrame) -> DataFrame:
     )
 
 
-def reuse_by_kind(contacts: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+def _value_pairs(contacts: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """How often (``n``) each phone or e-mail occurs with each address (``what``
+    'a') and each name ('n'), blank ones included."""
+    items = F.array(*[F.struct(F.lit(what).alias("what"), F.col(c).alias("item")) for what, c in (("a", "addr_key"), ("n", "name"))])
+    return contact_points_long(contacts, kinds).select(*VALUE_KEY, F.inline(items)).groupBy(*VALUE_KEY, "what", "item").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def _reuse_counts(pairs: DataFrame) -> DataFrame:
+    """The values at two or more distinct non-blank addresses, with their counts."""
+    address = F.col("what") == "a"
+    return pairs.groupBy(*VALUE_KEY).agg(
+        _count_if(address & (F.col("item") != "")).alias("address_count"),
+        F.sum(F.when(address, F.col("n"))).cast("bigint").alias("occurrences"),
+        _count_if(~address & (F.col("item") != "")).alias("unique_names"),
+    ).where(F.col("address_count") >= 2)
+
+
+def reuse_by_kind(
+    contacts: DataFrame, kinds: Sequence[str] = ("phone", "email"), sample_size: int = SAMPLE_SIZE
+) -> DataFrame:
     """Phones and e-mails (``kind``) seen at two or more distinct non-blank
-    contact addresses of a company, both kinds in one pass.
+    contact addresses of a company.
 
     occurrences counts every occurrence, blank-address rows included.  The
-    distinct (value, address) and (value, name) pairs are tagged and handled
-    together: counts come from a partially aggregated group-by, the samples
-    (smallest ``sample_size`` of each) from a window-group limit, so a
+    contact lines are read and shuffled once, as counted (value, address) and
+    (value, name) pairs.  The counts and the samples (smallest ``sample_size``
+    of each, from a window-group limit) both start from those pairs, so a
     placeholder value seen at millions of addresses never lands whole in one
     task.
     """
-    points = contact_points_long(contacts)
-    keys = ["company_id", "kind", "value"]
-    occ = points.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-    pairs = (
-        points.where(F.col("addr_key") != "").select(*keys, F.lit("a").alias("what"), F.col("addr_key").alias("item"))
-        .unionByName(points.where(F.col("name") != "").select(*keys, F.lit("n").alias("what"), F.col("name").alias("item")))
-        .distinct()
-    )
-    counted = pairs.groupBy(*keys, "what").agg(F.count(F.lit(1)).cast("bigint").alias("_n"))
-    smallest = top_rows(pairs, [*keys, "what"], [F.col("item").asc()], sample_size, out="_r")
-    sample = smallest.groupBy(*keys, "what").agg(F.array_join(F.array_sort(F.collect_list("item")), "|").alias("_s"))
-    per_what = counted.join(sample, [*keys, "what"])
-    wide = per_what.groupBy(*keys).agg(
-        F.max(F.when(F.col("what") == "a", F.col("_n"))).alias("address_count"),
-        F.max(F.when(F.col("what") == "a", F.col("_s"))).alias("addresses_sample"),
-        F.max(F.when(F.col("what") == "n", F.col("_n"))).alias("unique_names"),
-        F.max(F.when(F.col("what") == "n", F.col("_s"))).alias("names_sample"),
-    ).where(F.col("address_count") >= 2)
-    out = wide.join(occ, keys)
-    return out.select(
-        *keys, "address_count", "occurrences",
-        F.coalesce("unique_names", F.lit(0).cast("bigint")).alias("unique_names"),
-        "addresses_sample",
-        F.coalesce("names_sample", F.lit("")).alias("names_sample"),
-    )
+    pairs = _value_pairs(contacts, kinds)
+    address = F.col("what") == "a"
+    # Blank items are dropped last and the counts carried along: with the same
+    # filters and columns on both sides, Spark shuffles the pairs only once.
+    smallest = top_rows(pairs, [*VALUE_KEY, "what"], [F.col("item").asc()], sample_size + 1, out="_r")
+
+    def sample(of: Column) -> Column:
+        found = F.transform(F.array_sort(F.collect_list(F.when(of, F.struct("item", "n")))), lambda x: x["item"])
+        return F.array_join(F.slice(F.array_remove(found, ""), 1, sample_size), "|")
+
+    samples = smallest.groupBy(*VALUE_KEY).agg(sample(address).alias("addresses_sample"), sample(~address).alias("names_sample"))
+    return _reuse_counts(pairs).join(samples, VALUE_KEY)
 
 
 def contact_reuse(contacts: DataFrame, kind: str, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Phones (``kind`` 'phone') or e-mails ('email') seen at two or more
     distinct non-blank contact addresses of a company."""
-    return _one_kind(reuse_by_kind(contacts, sample_size), kind)
-
-
-def _one_kind(both: DataFrame, kind: str) -> DataFrame:
-    return both.where(F.col("kind") == kind).select(
+    return reuse_by_kind(contacts, [kind], sample_size).select(
         "company_id", F.col("value").alias(kind), "address_count", "occurrences", "unique_names",
         "addresses_sample", "names_sample",
     )
@@ -273,7 +277,7 @@ def top_offenders(contacts: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame:
         F.col("contacts_rows").alias("score1"), F.col("duplicate_phones_count").alias("score2"),
         F.col("duplicate_emails_count").alias("score3"),
     )
-    reused = reuse_by_kind(contacts).select(
+    reused = _reuse_counts(_value_pairs(contacts, ("phone", "email"))).select(
         "company_id", F.col("kind").alias("report"), F.col("value").alias("item"),
         F.col("address_count").alias("score1"), F.col("occurrences").alias("score2"),
         F.lit(0).cast("bigint").alias("score3"),

@@ -1,6 +1,6 @@
 """The per-company batch build: inputs -> import table, reports, run record.
 
-``build_run`` stores the staging table and returns every output of a run as
+``build_run`` stores the matched addresses and returns every output of a run as
 DataFrames covering all companies at once; ``write_run`` writes them partitioned by company, so a
 re-run overwrites exactly the companies it built and nothing else.
 """
@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from leadsmith.functions import text as T
 from leadsmith.operators import reports
 from leadsmith.operators.ids import assign_external_ids, draw_seed
-from leadsmith.operators.properties import DEFAULT_VENDOR_LABEL, properties_from_contacts, sanitize_for_import
+from leadsmith.operators.linkage import match_properties
+from leadsmith.operators.properties import (
+    DEFAULT_VENDOR_LABEL,
+    derived_property_groups,
+    properties_from_contacts,
+    property_groups,
+    sanitize_for_import,
+)
 from leadsmith.operators.sequence import number_rows, top_rows
 from leadsmith.plans import quality, staging
 from leadsmith.sources.tables import lines
@@ -52,16 +59,26 @@ def split_by_property_rows(props: DataFrame, contacts: DataFrame) -> tuple[DataF
     )
 
 
+def match_all(
+    props: DataFrame, contacts: DataFrame, max_sellers: int = 5, vendor_label: str = DEFAULT_VENDOR_LABEL
+) -> DataFrame:
+    """The addresses of every company with their selected sellers: those of its
+    property rows when it has some, else those of its contacts.
+
+    Both kinds of addresses meet one ranking of all contacts."""
+    if max_sellers < 1:
+        raise ValueError("max_sellers must be at least 1")
+    _, contacts_only = split_by_property_rows(props, contacts)
+    groups = property_groups(props, max_sellers).unionByName(derived_property_groups(contacts_only, vendor_label))
+    return match_properties(groups, contacts, max_sellers)
+
+
 def build_all(
     props: DataFrame, contacts: DataFrame, template: Sequence[str], max_sellers: int = 5,
     vendor_label: str = DEFAULT_VENDOR_LABEL,
 ) -> DataFrame:
-    """The staging build of every company: from its property rows when it has
-    some, else from its contacts alone."""
-    _, contacts_only = split_by_property_rows(props, contacts)
-    full = staging.build_staging(props, contacts, template, max_sellers, vendor_label)
-    derived = staging.build_staging_contacts_only(contacts_only, template, max_sellers, vendor_label)
-    return full.unionByName(derived)
+    """The staging build of every company (see ``match_all``)."""
+    return staging.fill_template(match_all(props, contacts, max_sellers, vendor_label), template, max_sellers, vendor_label)
 
 
 def cleanup_for_import(staged: DataFrame) -> DataFrame:
@@ -241,18 +258,13 @@ def build_run(
     props: DataFrame, contacts: DataFrame, template: Sequence[str], max_sellers: int = 5,
     seed: int | None = None, vendor_label: str = DEFAULT_VENDOR_LABEL,
 ) -> RunOutputs:
-    """All outputs of a batch run.  The seed is drawn once here so the import
-    table and the seller summary carry the same ids."""
+    """All outputs of a batch run.  The matched addresses are stored with their
+    new ids; import table, seller summary and gate all come from them."""
     seed = draw_seed() if seed is None else seed
-    staged = stored(with_import_ids(build_all(props, contacts, template, max_sellers, vendor_label), seed), "staged")
+    matched = stored(with_import_ids(match_all(props, contacts, max_sellers, vendor_label), seed), "matched")
+    staged = staging.fill_template(matched, template, max_sellers, vendor_label)
     import_table = cleanup_for_import(staged)
-    _, contacts_only = split_by_property_rows(props, contacts)
-    matched = staging.matched_properties(props, contacts, max_sellers).unionByName(
-        staging.matched_from_contacts(contacts_only, max_sellers, vendor_label))
-    summary = quality.seller_summary(matched, contacts).join(
-        staged.select("company_id", "full_address", F.col("external_id").alias("External Id")),
-        ["company_id", "full_address"], "left",
-    )
+    summary = quality.seller_summary(matched, contacts, F.col("external_id").alias("External Id"))
     return RunOutputs(
         staged=staged,
         import_table=import_table,
@@ -262,7 +274,7 @@ def build_run(
         email_reuse=reports.email_reuse(contacts),
         client_rollup=reports.client_rollup(props, contacts),
         mapping_manifest=mapping_manifest(import_table, props, template),
-        quality_gate=quality.quality_gate(staged, contacts),
+        quality_gate=quality.quality_gate(matched),
         stage_counts=stage_counts(props, contacts, staged, template),
     )
 

@@ -11,6 +11,8 @@ import re
 import pytest
 
 from leadsmith import jobs
+from leadsmith.plans import batch
+from leadsmith.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 JOBS = sorted(
@@ -55,3 +57,10 @@ def test_build_limits_windows_before_shuffles(spark, sf001):
         1 for a, b in zip(lines, lines[1:]) if a.startswith("Exchange") and b.startswith("WindowGroupLimit")
     )
     assert exchanges_after_limit >= 4
+
+
+def test_a_run_ranks_contacts_once(spark, sf001):
+    """Addresses of property rows and of contacts alone meet one ranking."""
+    props, contacts = (read_table(spark, sf001, t) for t in ("property_leads", "lead_contacts"))
+    plan = batch.match_all(props, contacts)._jdf.queryExecution().sparkPlan().toString()
+    assert len([scan for scan in plan.splitlines() if "FileScan" in scan and "contact_flags" in scan]) == 1
