@@ -10,10 +10,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from leadsmith.operators import contacts as contact_ops
-from leadsmith.operators import calls, catalog, clusters, ids, linkage, properties, reports
+from leadsmith.operators import calls, catalog, clusters, ids, linkage, people, properties, reports, suggestions
 from leadsmith.operators import skiptrace as skip_ops
 from leadsmith.plans import batch, catalogue, quality, staging
 from leadsmith.plans import skiptrace as skip_plan
+from leadsmith.plans import tenant_imports as tenant_import_plan
 from leadsmith.plans import uploads as upload_plan
 from leadsmith.sources import files, stored_uploads, templates, uploads
 from leadsmith.sources.tables import read_table
@@ -376,6 +377,25 @@ def export_tenant_files(spark: SparkSession, folder: str, output: str | None = N
     return batch.write_tenant_files(table, _template(spark, folder), output or shared_path(spark, "exports"))
 
 
+def build_tenant_imports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Import rows in each company's own template, also written as CSV and workbooks under ``output``."""
+    props, contacts = _props_contacts(spark, folder)
+    return tenant_import_plan.build_tenant_imports(
+        props, contacts, _t(spark, folder, "template_headers"), output or shared_path(spark, "tenant-imports"), MAX_SELLERS, seed=ID_SEED)
+
+
+def address_clusters_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.cluster_sizes(shared_contact_clusters(spark, folder))
+
+
+def resolve_people(spark: SparkSession, folder: str) -> DataFrame:
+    return people.resolve_people(*(_t(spark, folder, t) for t in ("lead_contacts", "property_leads", "skiptrace_rows")))
+
+
+def suggest_address_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return suggestions.suggest_address_matches(_matched(spark, folder), _t(spark, folder, "lead_contacts"))
+
+
 def shared_contact_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.shared_contact_clusters(_t(spark, folder, "lead_contacts"))
 

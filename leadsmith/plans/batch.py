@@ -217,7 +217,7 @@ def stage_counts(props: DataFrame, contacts: DataFrame, staged: DataFrame, templ
     )
 
 
-def _workbook_rows(import_table: DataFrame, rows_per_workbook: int) -> DataFrame:
+def number_workbook_rows(import_table: DataFrame, rows_per_workbook: int = WORKBOOK_DATA_ROWS) -> DataFrame:
     """The rows with their position ``_n`` in Full Address order and the number
     ``seq`` of their workbook within the company."""
     numbered = number_rows(import_table, ["company_id"], [F.col("full_address").asc()], out="_n")
@@ -235,7 +235,7 @@ def _manifest(workbook_rows: DataFrame) -> DataFrame:
 def workbook_manifest(import_table: DataFrame, rows_per_workbook: int = WORKBOOK_DATA_ROWS) -> DataFrame:
     """Per company the workbooks its import table needs: consecutive runs of
     at most ``rows_per_workbook`` rows in Full Address order."""
-    return _manifest(_workbook_rows(import_table.select("company_id", "full_address"), rows_per_workbook))
+    return _manifest(number_workbook_rows(import_table.select("company_id", "full_address"), rows_per_workbook))
 
 
 @dataclass
@@ -399,7 +399,7 @@ def write_tenant_files(import_table: DataFrame, template: Sequence[str], out_dir
 
     base = out_dir.rstrip("/")
     write_import_csv(import_table, template, f"{base}/csv")
-    chunked = _workbook_rows(import_table, rows_per_workbook)
+    chunked = number_workbook_rows(import_table, rows_per_workbook)
     write_workbooks(
         chunked, ["company_id", "seq"], "_n", [T.snake_name(n) for n in template], f"{base}/workbooks", header=template
     ).write.mode("overwrite").parquet(f"{base}/written")

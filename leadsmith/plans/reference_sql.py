@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from leadsmith.functions import sql as S
 from leadsmith.operators.reference_sql import (
+    RANK_CONTACTS_SQL,
     RANK_SQL_ORDER,
     best_per_name_cte,
     property_lines_cte,
@@ -236,3 +237,30 @@ SELECT company_id, fa AS full_address, source, list_transform(sel, lambda x: x.n
   {S.ordered_distinct("list_filter(flatten(list_transform(sel, lambda x: x.phones)), lambda v: v <> '')")} AS seller_phones,
   {S.ordered_distinct("list_filter(flatten(list_transform(sel, lambda x: x.emails)), lambda v: v <> '')", ignore_case=True)} AS seller_emails
 FROM m"""
+
+
+_PLACE = r"regexp_replace({0}, ' [0-9]{{5}}( [0-9]{{4}})?$', '')"
+_FINAL_ZIP = r"regexp_extract({0}, ' ([0-9]{{5}})( [0-9]{{4}})?$', 1)"
+_NUMBERS = r"list_filter(string_split({0}, ' '), lambda w: regexp_matches(w, '[0-9]'))"
+
+
+def _key_parts(rows: str) -> str:
+    """Rows with an ``addr_key`` and its place, ZIP and words with digits."""
+    place = _PLACE.format("addr_key")
+    return f"SELECT *, {place} AS place, {_FINAL_ZIP.format('addr_key')} AS zip, {_NUMBERS.format(place)} AS numbers FROM ({rows})"
+
+
+SUGGEST_ADDRESS_MATCHES_SQL = f"""WITH
+k AS (SELECT company_id, {S.addr_key('associated_property_address_full')} AS addr_key, count(DISTINCT (file_id, line_no)) AS n
+      FROM lead_contacts GROUP BY ALL),
+c AS ({_key_parts("SELECT * FROM k WHERE addr_key <> ''")}),
+w AS ({_key_parts(f"SELECT company_id, full_address, addr_key FROM ({MATCH_CONTACTS_SQL}) WHERE source = 'property' AND addr_key <> ''")}),
+p AS (SELECT w.company_id, w.full_address, c.addr_key AS suggested_key, levenshtein(w.place, c.place) AS d, c.n
+      FROM w JOIN c ON w.company_id = c.company_id AND w.numbers = c.numbers
+        AND (w.zip = c.zip OR w.zip = '' OR c.zip = '') AND levenshtein(w.place, c.place) <= 2),
+b AS (SELECT *, count(*) OVER (PARTITION BY company_id, full_address) AS candidates,
+        row_number() OVER (PARTITION BY company_id, full_address ORDER BY d, n DESC, suggested_key) AS r FROM p)
+SELECT w.company_id, w.full_address, w.addr_key, CAST(coalesce(b.candidates, 0) AS BIGINT) AS candidates, b.suggested_key,
+  CAST(b.d AS INTEGER) AS distance, CAST(b.n AS BIGINT) AS contact_lines, s.name AS seller
+FROM w LEFT JOIN b ON b.company_id = w.company_id AND b.full_address = w.full_address AND b.r = 1
+LEFT JOIN ({RANK_CONTACTS_SQL}) s ON s.company_id = b.company_id AND s.addr_key = b.suggested_key AND s.rank = 1"""

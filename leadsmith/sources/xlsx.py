@@ -12,16 +12,19 @@ import base64
 import io
 import posixpath
 import re
+import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal, InvalidOperation
-from itertools import batched, islice
+from itertools import batched, chain, groupby, islice
+from operator import itemgetter
+from typing import IO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
-import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -136,20 +139,19 @@ def first_sheet_rows(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
 _NOT_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ud800-\udfff\ufffe\uffff]")
 
 
-def workbook_bytes(header: Sequence[str], rows: Sequence[Sequence[str | None]], sheet: str = "Sheet1") -> bytes:
-    """A one-sheet workbook: header row then text cells (inline strings)."""
-    if len(rows) + 1 > MAX_SHEET_ROWS:
-        raise ValueError("too many rows for one sheet")
+def _row_xml(number: int, cells: Sequence[str | None]) -> str:
+    """A sheet row of text cells (inline strings); blank cells are left out."""
+    texts = "".join(
+        f'<c r="{_column_letters(i)}{number}" t="inlineStr"><is><t xml:space="preserve">{escape(_NOT_XML.sub('', str(v)))}</t></is></c>'
+        for i, v in enumerate(cells) if v not in (None, "")
+    )
+    return f'<row r="{number}">{texts}</row>'
 
-    def row_xml(r: int, values: Sequence[str | None]) -> str:
-        cells = "".join(
-            f'<c r="{_column_letters(i)}{r}" t="inlineStr"><is><t xml:space="preserve">{escape(_NOT_XML.sub('', str(v)))}</t></is></c>'
-            for i, v in enumerate(values) if v not in (None, "")
-        )
-        return f'<row r="{r}">{cells}</row>'
 
-    body = row_xml(1, list(header)) + "".join(row_xml(i + 2, r) for i, r in enumerate(rows))
-    files = {
+def write_workbook(out: IO[bytes], rows: Iterable[Sequence[str | None]], sheet: str = "Sheet1") -> int:
+    """Write a one-sheet workbook of text cells to a stream, row by row, and
+    return its number of rows."""
+    parts = {
         "[Content_Types].xml": (
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
             '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
@@ -173,15 +175,25 @@ def workbook_bytes(header: Sequence[str], rows: Sequence[Sequence[str | None]],
             '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" Target="worksheets/sheet1.xml"/>'
             "</Relationships>"
         ),
-        "xl/worksheets/sheet1.xml": (
-            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{NS["m"]}">'
-            f"<sheetData>{body}</sheetData></worksheet>"
-        ),
     }
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for name, text in files.items():
+    number = 0
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, text in parts.items():
             z.writestr(name, text)
+        with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as part:
+            part.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{NS["m"]}"><sheetData>'.encode())
+            for number, cells in enumerate(rows, 1):
+                if number > MAX_SHEET_ROWS:
+                    raise ValueError("too many rows for one sheet")
+                part.write(_row_xml(number, cells).encode())
+            part.write(b"</sheetData></worksheet>")
+    return number
+
+
+def workbook_bytes(header: Sequence[str], rows: Iterable[Sequence[str | None]], sheet: str = "Sheet1") -> bytes:
+    """A one-sheet workbook: header row then text cells."""
+    buf = io.BytesIO()
+    write_workbook(buf, chain([header], rows), sheet)
     return buf.getvalue()
 
 
@@ -232,32 +244,47 @@ def read_xlsx(spark: SparkSession, paths: str | Sequence[str], max_rows: int | N
     return rows.select("path", F.when(F.col("error").isNull(), F.col("row_no")).otherwise(broken.cast("bigint")).alias("row_no"), "cells")
 
 
+def write_sheets(rows: DataFrame, group_cols: Sequence[str], order_col: str, folder: str) -> DataFrame:
+    """One workbook per group (``<folder>/<g1>_<g2>.xlsx``) of the ``cells`` of its
+    rows in ``order_col`` order, the first being the header: a lazy frame of
+    (group columns, path, rows) that writes the workbooks when it is evaluated.
+
+    A group must fit one sheet.  Its rows are sorted by Spark and pass through
+    to the file one by one.  ``folder`` is a path that all executors share or an
+    address that Arrow can open (s3, gs, hdfs).  A workbook gets its name when it
+    is complete, so a lost task leaves no half of one."""
+    group_cols = list(group_cols)
+    address = re.sub(r"\Afile:/+", "/", folder.rstrip("/"))
+    out = StructType([rows.schema[c] for c in group_cols]).add("path", "string").add("rows", "long")
+    schema = to_arrow_schema(out)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = fs.FileSystem.from_uri(address)
+        files.create_dir(base, recursive=True)
+
+        def keyed() -> Iterator[tuple]:
+            for batch in batches:
+                for part in (batch.slice(at, PORTION) for at in range(0, batch.num_rows, PORTION)):
+                    yield from zip(zip(*(part.column(c).to_pylist() for c in group_cols)), part.column("cells").to_pylist())
+
+        for key, book in groupby(keyed(), itemgetter(0)):
+            path = f"{base}/{'_'.join(map(str, key))}.xlsx"
+            unfinished = f"{path}.{uuid.uuid4().hex}"
+            with files.open_output_stream(unfinished) as stream:
+                count = write_workbook(stream, (cells for _, cells in book))
+            files.move(unfinished, path)
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*key, path, count - 1)))], schema)
+
+    ordered = rows.select(*group_cols, order_col, "cells").repartition(*group_cols).sortWithinPartitions(*group_cols, order_col)
+    return ordered.drop(order_col).mapInArrow(write, out)
+
+
 def write_workbooks(
     df: DataFrame, group_cols: Sequence[str], order_col: str, columns: Sequence[str], folder: str,
     header: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One workbook per group (``<folder>/<g1>_<g2>.xlsx``), rows in
-    ``order_col`` order: a lazy frame of (group columns, path, rows) that
-    writes the workbooks when it is evaluated.
-
-    A group must fit one sheet; each workbook is built by one task.  The
-    folder must be reachable from the executors under the same path.
-    """
-    header = list(header or columns)
-    group_cols = list(group_cols)
-    base = folder.rstrip("/").removeprefix("file:")
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        import os
-
-        pdf = pdf.sort_values(order_col)
-        key = [pdf[c].iloc[0] for c in group_cols]
-        os.makedirs(base, exist_ok=True)
-        path = f"{base}/{'_'.join(str(k) for k in key)}.xlsx"
-        values = pdf[list(columns)].astype(object).where(pdf[list(columns)].notna(), None).values.tolist()
-        with open(path, "wb") as fh:
-            fh.write(workbook_bytes(header, values))
-        return pd.DataFrame([[*key, path, len(pdf)]], columns=[*group_cols, "path", "rows"])
-
-    fields = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group_cols)
-    return df.groupBy(*group_cols).applyInPandas(write, f"{fields}, path string, rows long")
+    """``write_sheets`` for a table: ``columns`` under the names ``header``, by default their own."""
+    cells = F.array(*[F.col(f"`{c}`").cast("string") for c in columns])
+    head = df.select(*group_cols).distinct().select(
+        *group_cols, F.lit(None).cast(df.schema[order_col].dataType).alias(order_col), F.array(*map(F.lit, header or columns)).alias("cells"))
+    return write_sheets(df.select(*group_cols, order_col, cells.alias("cells")).unionByName(head), group_cols, order_col, folder)
