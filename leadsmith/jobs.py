@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadsmith.operators import contacts as contact_ops
 from leadsmith.operators import calls, catalog, clusters, ids, linkage, people, properties, reports, suggestions
 from leadsmith.operators import skiptrace as skip_ops
-from leadsmith.plans import batch, catalogue, quality, staging
+from leadsmith.plans import batch, catalogue, changes, quality, staging
 from leadsmith.plans import skiptrace as skip_plan
 from leadsmith.plans import tenant_imports as tenant_import_plan
 from leadsmith.plans import uploads as upload_plan
@@ -356,6 +356,28 @@ def run_build(spark: SparkSession, folder: str, output: str | None = None) -> Da
     return batch.read_import_csv(spark, template, paths["import_csv"])
 
 
+def run_seller_summary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The sellers of every import row with the row's id; written under
+    ``output`` beside the import tables of the same run."""
+    props, contacts = _props_contacts(spark, folder)
+    template = _template(spark, folder)
+    run = batch.build_run(props, contacts, template, MAX_SELLERS, seed=ID_SEED)
+    batch.write_sellers(run, template, output or shared_path(spark, "seller-summary"))
+    summary = run.seller_summary.withColumnRenamed("External Id", "external_id")
+    return summary.select("company_id", "full_address", "external_id", *[c for c in summary.columns if c.startswith(("seller_", "contacts_", "likely_"))])
+
+
+def import_changes(spark: SparkSession, folder: str, since: str = "2026-07-01 00:00:00+00:00", output: str | None = None) -> DataFrame:
+    """Import rows that are new, changed or removed since the files listed
+    before ``since``; also written per company under ``output``."""
+    props, contacts = _props_contacts(spark, folder)
+    found = changes.import_changes(props, contacts, _t(spark, folder, "file_listing"), _template(spark, folder), since, MAX_SELLERS)
+    found = stored(found, "changes")
+    batch.write_json(found, output or shared_path(spark, "import-changes"))
+    names = ("external_id", "status", "campaign", "phase", "seller", "seller2", "seller3", "tags")
+    return found.select("company_id", "full_address", "change", "changed_columns", *names)
+
+
 def mapping_preview(spark: SparkSession, folder: str) -> DataFrame:
     return batch.mapping_preview(_t(spark, folder, "lead_contacts"), _template(spark, folder), MAX_SELLERS, seed=ID_SEED)
 

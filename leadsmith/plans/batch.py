@@ -345,11 +345,19 @@ def run_record(
     )
 
 
-def _json(df: DataFrame, path: str) -> None:
+def write_json(df: DataFrame, path: str) -> None:
+    """JSON lines per company; only the companies present are replaced."""
     (df.write.mode("overwrite").partitionBy("company_id")
      .option("partitionOverwriteMode", "dynamic").json(path))
 
 
+def write_sellers(outputs: RunOutputs, template: Sequence[str], out_dir: str) -> None:
+    """The import tables of a run and, beside them, who sells at each address."""
+    base = out_dir.rstrip("/")
+    write_import_csv(outputs.import_table, template, f"{base}/import_csv")
+    _csv(reports.report_order(outputs.seller_summary, "seller_summary"), f"{base}/seller_summary")
+
+
 def write_run(
     outputs: RunOutputs, template: Sequence[str], out_dir: str, run_id: str, tenants: DataFrame | None = None
 ) -> dict[str, str]:
@@ -364,7 +372,7 @@ def write_run(
     for name in ("seller_summary", "address_collisions", "phone_reuse", "email_reuse"):
         writers[name] = lambda path, name=name: _csv(reports.report_order(getattr(outputs, name), name), path)
     writers["client_rollup"] = lambda path: _csv(outputs.client_rollup, path)
-    writers["mapping_manifest"] = lambda path: _json(outputs.mapping_manifest, path)
+    writers["mapping_manifest"] = lambda path: write_json(outputs.mapping_manifest, path)
     paths = {name: f"{base}/{name}" for name in writers}
 
     created, steps, error = _now(), [], None
@@ -379,7 +387,7 @@ def write_run(
         if error:
             break
     records = f"{base}/runs/run={run_id}"
-    _json(run_record(outputs, run_id, created, paths, steps, tenants), records)
+    write_json(run_record(outputs, run_id, created, paths, steps, tenants), records)
     if error:
         raise error
     return paths | {"run_record": records}
