@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadsmith.functions import text as T
 from leadsmith.operators.ids import draw_seed
 from leadsmith.operators.properties import DEFAULT_PHASE, DEFAULT_STATUS, DEFAULT_VENDOR_LABEL, sanitize_for_import
-from leadsmith.plans.batch import match_all, number_workbook_rows, with_import_ids
+from leadsmith.plans.batch import WORKBOOK_DATA_ROWS, match_all, number_workbook_rows, with_import_ids
 from leadsmith.plans.staging import EXTRA_SELLERS_PREFIX
 from leadsmith.sources.templates import template_columns
 from leadsmith.sources.text_tables import write_csv_cells
@@ -80,21 +80,23 @@ def tenant_imports(
 
 def build_tenant_imports(
     props: DataFrame, contacts: DataFrame, headers: DataFrame, out_dir: str, max_sellers: int = 5, seed: int | None = None,
+    rows_per_file: int = WORKBOOK_DATA_ROWS,
 ) -> DataFrame:
     """Build and write every company's import table (see ``tenant_imports``) as
     CSV (``csv``) and workbooks (``workbooks``) under ``out_dir``, and list the
     companies' own templates that can't be used (``unusable_templates``).
 
-    CSV files of the companies built are replaced.  Returns the rows, ``values``
+    Files hold at most ``rows_per_file`` rows and a header.  CSV files of the
+    companies built are replaced.  Returns the rows, ``values``
     being the cells without the id."""
     base = out_dir.rstrip("/")
     built = stored(tenant_imports(props, contacts, headers, max_sellers, seed), "tenant-imports")
     template_columns(headers).where("company_id is not null and not valid").select("company_id", "template_id", "problems").write.mode(
         "overwrite").json(f"{base}/unusable_templates")
-    rows = stored(number_workbook_rows(built).select("company_id", "seq", "_n", "columns", "cells"), "tenant-sheets")
+    rows = stored(number_workbook_rows(built, rows_per_file).select("company_id", "seq", "_n", "columns", "cells"), "tenant-sheets")
     heads = rows.groupBy("company_id", "seq").agg(F.lit(0).cast("bigint").alias("_n"), F.first("columns").alias("cells"))
     sheets = rows.drop("columns").unionByName(heads)
-    write_csv_cells(sheets, ["company_id", "seq"], "_n", f"{base}/csv")
+    write_csv_cells(sheets, "company_id", "seq", "_n", rows_per_file + 1, f"{base}/csv")
     write_sheets(sheets, ["company_id", "seq"], "_n", f"{base}/workbooks").write.mode("overwrite").parquet(f"{base}/written")
     values = F.filter("cells", lambda v, i: F.get("columns", i) != ID_COLUMN)
     return built.select("company_id", "template_id", "full_address", "external_id", values.alias("values"))

@@ -9,6 +9,7 @@ from pathlib import Path
 from leadsmith.plans import tenant_imports
 from leadsmith.sources import xlsx
 from leadsmith.sources.tables import read_table
+from leadsmith.sources.text_tables import write_csv_cells
 
 OWN = ["Full Address", "Seller2", "Seller2 Phone2", "Seller", "Seller Email", "Notes, free", "Tags", "External Id", "Seller4 Phone"]
 
@@ -46,6 +47,24 @@ def test_each_company_gets_its_own_template(spark, sf001, tmp_path):
     assert [r.template_id for r in spark.read.json(str(tmp_path / "unusable_templates")).collect()] == ["an unusable one"]
 
 
+def test_csv_parts_of_one_task_stay_apart_and_are_replaced(spark, tmp_path):
+    def write(count, size):
+        rows = spark.range(count).selectExpr("'a' AS owner", f"id div {size} AS part", "id + 1 AS n", "array(string(id), 'x,\"y\"') AS cells")
+        heads = rows.selectExpr("owner", "part", "0L AS n", "array('Id', 'Text') AS cells").distinct()
+        # One task gets all parts.
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        write_csv_cells(rows.union(heads), "owner", "part", "n", size + 1, str(tmp_path / "csv"))
+        return sorted([list(csv.reader(io.StringIO(f.read_text()))) for f in (tmp_path / "csv").rglob("*.txt")], key=lambda t: int(t[1][0]))
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for count, size in ((25, 10), (12, 10)):
+            parts = write(count, size)
+            assert parts == [[["Id", "Text"], *([str(i), 'x,"y"'] for i in range(at, min(at + size, count)))] for at in range(0, count, size)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_workbooks_are_complete_when_groups_share_a_task(spark, tmp_path):
     rows = spark.range(9_000).selectExpr("id % 3 AS g", "id AS n", "concat('row ', id) AS text").repartition(5)
     written = xlsx.write_workbooks(rows, ["g"], "n", ["text"], str(tmp_path / "books"), ["Text"]).collect()
