@@ -12,14 +12,14 @@ from leadsmith.operators.properties import DEFAULT_VENDOR_LABEL
 from leadsmith.plans.batch import build_all
 from leadsmith.plans.skiptrace import convert_skiptrace, to_template
 from leadsmith.sources.stored_uploads import StoredUploads, contact_records, property_records, skiptrace_records
-from leadsmith.storage import stored
+from leadsmith.storage import gathered, stored
 
 PER_FILE = ("company_id", "file_id")
 
 
 def _written(table: DataFrame, path: str, by: str) -> DataFrame:
     """The table as read back from ``path``, which holds one part per value of ``by``."""
-    table.write.mode("overwrite").partitionBy(by).parquet(path)
+    gathered(table, by).write.mode("overwrite").partitionBy(by).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path).select(table.columns)
 
 
@@ -53,7 +53,7 @@ def convert_uploads(
     be read or gives no rows."""
     base = output.rstrip("/")
     converted = stored(convert_skiptrace(skiptrace_records(found), as_of, PER_FILE, seed), "converted")
-    to_template(converted, template, PER_FILE).write.mode("overwrite").partitionBy("file_id").parquet(f"{base}/import")
+    gathered(to_template(converted, template, PER_FILE), "file_id").write.mode("overwrite").partitionBy("file_id").parquet(f"{base}/import")
     rows = converted.groupBy("file_id").agg(F.count(F.lit(1)).alias("output_rows"))
     reason = F.when(F.col("error").isNotNull(), F.col("error")).when(F.col("role") != "skiptrace", "no skip-trace columns").when(
         F.col("output_rows").isNull(), "no row has a street or city")

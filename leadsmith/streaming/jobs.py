@@ -30,6 +30,7 @@ from leadsmith.operators import catalog
 from leadsmith.plans import catalogue
 from leadsmith.plans import skiptrace as skip_plan
 from leadsmith.plans import staging
+from leadsmith.storage import replace_parts
 
 # Files are never too old to process: late uploads still count.
 MAX_FILE_AGE = "36500d"
@@ -53,22 +54,18 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, interval
     return writer.start()
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str = "file_id") -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-
-
-def _whole_files(batch: DataFrame, epoch_id: int, folder: str) -> DataFrame | None:
+def _whole_files(spark: SparkSession, batch: DataFrame, epoch_id: int, folder: str) -> DataFrame | None:
     """All lines so far of the files in ``batch``; None when it has no lines.  An
     upload may arrive in parts over several batches, so lines are kept under
     ``folder`` by file and batch: a batch reads only the files it touches, and a
-    replay replaces its own part."""
+    replay replaces its own part.  They are read by ``spark``: a stream's own session
+    doesn't adapt plans to the size of their data."""
     touched = [r["file_id"] for r in batch.select("file_id").distinct().collect()]  # the files of one batch
     if not touched:
         return None
     (batch.withColumn("batch", F.lit(int(epoch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id", "batch").parquet(folder))
-    reader = batch.sparkSession.read.schema(batch.schema).option("basePath", folder)
+    reader = spark.read.schema(batch.schema).option("basePath", folder)
     return reader.parquet(*[f"{folder}/file_id={file_id}" for file_id in touched]).select(*batch.columns)
 
 
@@ -93,11 +90,11 @@ def process_new_files(
     ``archive_dir`` processed files are moved there."""
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        whole = _whole_files(batch, epoch_id, f"{output.rstrip('/')}-lines")
+        whole = _whole_files(spark, batch, epoch_id, f"{output.rstrip('/')}-lines")
         if whole is None:
             return
         built = staging.build_staging_contacts_only(whole, template, max_sellers, scope=PER_FILE)
-        _replace_partitions(built, output)
+        replace_parts(built, output, "file_id")
 
     stream = _file_stream(spark, landing, schema, archive_dir, max_files_per_trigger)
     return _start(stream, per_batch, checkpoint, available_now, interval)
@@ -149,14 +146,14 @@ def stream_skiptrace_convert(
     base = output.rstrip("/")
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        whole = _whole_files(batch, epoch_id, f"{base}/lines")
+        whole = _whole_files(spark, batch, epoch_id, f"{base}/lines")
         if whole is None:
             return
         converted = skip_plan.convert_skiptrace(whole, as_of, scope=PER_FILE, seed=seed).persist()
         try:
-            _replace_partitions(skip_plan.to_template(converted, template, PER_FILE), f"{base}/import")
-            _replace_partitions(skip_plan.seller_rows(converted, PER_FILE), f"{base}/seller_rows")
-            _replace_partitions(skip_plan.conversion_report(whole, converted), f"{base}/report")
+            replace_parts(skip_plan.to_template(converted, template, PER_FILE), f"{base}/import", "file_id")
+            replace_parts(skip_plan.seller_rows(converted, PER_FILE), f"{base}/seller_rows", "file_id")
+            replace_parts(skip_plan.conversion_report(whole, converted), f"{base}/report", "file_id")
         finally:
             converted.unpersist()
 

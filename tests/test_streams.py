@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from leadsmith.plans.staging import build_staging_contacts_only
 from leadsmith.storage import shared_path
-from leadsmith.streaming.jobs import PER_FILE, process_and_archive
+from leadsmith.streaming.jobs import PER_FILE, process_and_archive, stream_skiptrace_convert
 
 SCHEMA = "file_id long, line_no long, company_id string, associated_property_address_full string, first_name string"
 TEMPLATE = ["Full Address", "Seller", "Tags"]
@@ -26,3 +28,18 @@ def test_processed_uploads_leave_the_landing_folder(spark):
     built = spark.read.parquet(f"{base}/out").select("file_id", "full_address", "seller")
     expected = build_staging_contacts_only(every, TEMPLATE, scope=PER_FILE).select(built.columns)
     assert sorted(built.collect()) == sorted(expected.collect())
+
+
+def test_converted_uploads_are_written_as_one_file_each(spark):
+    """Made-up skip-trace lines: twelve uploads that arrive together."""
+    schema = "file_id long, line_no long, company_id string, input_address string, first_name string, phone string"
+    rows = [(f, n, f"c{f % 3}", f"{n} Elm St", f"Bo{n}", f"555{f:03}{n:04}") for f in range(12) for n in range(2, 60)]
+    base = shared_path(spark, "skiptrace-arrivals")
+    spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{base}/landing")
+    template = ["External Id", "Full Address", "Seller", "Seller Phone"]
+    stream_skiptrace_convert(
+        spark, f"{base}/landing", f"{base}/out", f"{base}/checkpoint", schema, template, "2027-01-01", 7).awaitTermination()
+    for table, count in (("import", len(rows)), ("seller_rows", len(rows)), ("report", 12)):
+        written = spark.read.parquet(f"{base}/out/{table}")
+        assert written.count() == count
+        assert written.select("file_id", F.input_file_name()).distinct().count() == 12
