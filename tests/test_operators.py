@@ -101,3 +101,11 @@ def test_ids_fail_when_the_space_is_too_small(spark):
     ok = assign_external_ids(df, ["k"], digits=6, seed=1).collect()
     assert len({r.external_id for r in ok}) == 10
     del PySparkException
+
+
+def test_rows_are_made_once_for_their_ids(spark):
+    """Ids need two passes over the rows; what makes the rows must not run in them."""
+    rows = spark.range(500).selectExpr("concat('c', id % 3) company_id", "concat(id, ' Oak St') full_address")
+    made = assign_external_ids(rows, ["full_address"], seed=3)
+    assert made.inputFiles() and "Range (" not in made._jdf.queryExecution().toString()
+    assert made.select("company_id", "external_id").distinct().count() == 500
