@@ -153,7 +153,7 @@ def stream_skiptrace_convert(
         try:
             replace_parts(skip_plan.to_template(converted, template, PER_FILE), f"{base}/import", "file_id")
             replace_parts(skip_plan.seller_rows(converted, PER_FILE), f"{base}/seller_rows", "file_id")
-            replace_parts(skip_plan.conversion_report(whole, converted), f"{base}/report", "file_id")
+            replace_parts(skip_plan.conversion_report(whole, converted), f"{base}/report", "file_id", few_rows=True)
         finally:
             converted.unpersist()
 

@@ -43,3 +43,5 @@ def test_converted_uploads_are_written_as_one_file_each(spark):
         written = spark.read.parquet(f"{base}/out/{table}")
         assert written.count() == count
         assert written.select("file_id", F.input_file_name()).distinct().count() == 12
+    tasks = F.regexp_extract(F.input_file_name(), r"part-([0-9]+)", 1)
+    assert written.select(tasks).distinct().count() > 1
