@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsmith.functions import text as T
@@ -17,7 +17,7 @@ MAX_PLACES = 50
 
 
 def _person_lines(df: DataFrame, table: str, name: Column, place: Column, phones: Column, emails: Column) -> DataFrame:
-    """Distinct lines that name a person, with what can link them to other lines."""
+    """Lines that name a person, with what can link them to other lines."""
     def tagged(kind: str, values: Column) -> Column:
         return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
 
@@ -26,13 +26,11 @@ def _person_lines(df: DataFrame, table: str, name: Column, place: Column, phones
     return df.select(
         "company_id", name.alias("name"), F.concat_ws(":", F.lit(table), "file_id", "line_no").alias("line"),
         F.array_distinct(F.filter(F.concat(*points), lambda p: p["value"] != "")).alias("points"),
-    ).where(F.col("name") != "").dropDuplicates(["company_id", "line"])
+    ).where(F.col("name") != "")
 
 
-def person_lines(contacts: DataFrame, props: DataFrame, skiptrace: DataFrame) -> DataFrame:
-    """Every line of the three exports that names a person: ``company_id``,
-    ``name`` (lower case, single spaces), ``line`` and ``points``, its place,
-    phones and e-mails.  A place is an address without its ZIP."""
+def _named_lines(contacts: DataFrame, props: DataFrame, skiptrace: DataFrame) -> DataFrame:
+    """The lines of ``person_lines`` with all their copies."""
     sk = normalize_headers(skiptrace)
     no_limit = 2**31 - 1
     ten_digits = lambda p: F.when(F.length(p) == 11, F.regexp_replace(p, r"\A1", "")).otherwise(p)
@@ -49,35 +47,79 @@ def person_lines(contacts: DataFrame, props: DataFrame, skiptrace: DataFrame) ->
     ))
 
 
+def person_lines(contacts: DataFrame, props: DataFrame, skiptrace: DataFrame) -> DataFrame:
+    """Every line of the three exports that names a person: ``company_id``,
+    ``name`` (lower case, single spaces), ``line`` and ``points``, its place,
+    phones and e-mails.  A place is an address without its ZIP."""
+    return _named_lines(contacts, props, skiptrace).dropDuplicates(["company_id", "line"])
+
+
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` without copies, each with a number ``id``.
+
+    Only the keys of the lines are shuffled to find copies, not their text."""
+    key = ["company_id", "line"]
+    numbered = stored(lines.withColumn("id", F.monotonically_increasing_id()), "person-lines")
+    copied = stored(numbered.groupBy(*key).agg(F.min("id").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "copied-lines")
+    return numbered.join(copied, _same(numbered, copied, key), "left").where("kept is null or id = kept").select(
+        numbered["company_id"], "name", "id", "points")
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equal in all ``columns``, where a missing value equals another."""
+    same = F.lit(True)
+    for c in columns:
+        same = same & left[c].eqNullSafe(right[c])
+    return same
+
+
+def _common_values(lines: DataFrame, max_places: int) -> DataFrame:
+    """Phones and e-mails of a company found at more than ``max_places`` places.
+
+    A value on no more lines than that can't be, so only the others' places are
+    counted.  Lines are counted by the value's hash: two values with equal hashes
+    only give a place count too many."""
+    value = ["company_id", "kind", "value"]
+    place = F.get(F.filter("points", lambda p: p["kind"] == "place"), F.lit(0))["value"]
+    points = lines.select("company_id", place.alias("place"), F.inline("points")).where(
+        "kind <> 'place' and place is not null").withColumn("hash", F.xxhash64(*value))
+    frequent = stored(points.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_places).select("hash"), "frequent-values")
+    places = points.join(frequent, "hash", "left_semi").select(*value, "place").distinct().groupBy(*value).agg(F.count(F.lit(1)).alias("n"))
+    return stored(places.where(F.col("n") > max_places).select(*value, F.lit(True).alias("common")), "common-values")
+
+
 def resolve_people(contacts: DataFrame, props: DataFrame, skiptrace: DataFrame, max_places: int = MAX_PLACES) -> DataFrame:
     """One row per person of a company: all places, phones and e-mails, and the
     number of lines that name the person.
 
     Lines with equal names belong together when they share a place, a phone or
     an e-mail, also through other lines.  Phones and e-mails found at more than
-    ``max_places`` places of the company link nothing.  Every line is linked to
-    the smallest line with the same name and value, so a value shared by many
-    lines gives one link a line, not all pairs."""
-    found = stored(person_lines(contacts, props, skiptrace), "person-lines")
-    points = found.select("company_id", "name", "line", F.inline("points"))
-    places = points.where("kind = 'place'").select("company_id", "line", F.col("value").alias("place"))
-    common = (
-        points.where("kind <> 'place'").join(places, ["company_id", "line"])
-        .select("company_id", "kind", "value", "place").distinct()
-        .groupBy("company_id", "kind", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_places)
-    )
-    linking = points.join(common, ["company_id", "kind", "value"], "left_anti")
-    value = ["company_id", "name", "kind", "value"]
-    first = linking.groupBy(*value).agg(F.min("line").alias("v"), F.max("line").alias("last")).where("v < last").drop("last")
-    links = linking.join(first, value).where("line <> v").select("company_id", F.col("line").alias("u"), "v")
-    roots = connected_components(links).withColumnRenamed("u", "line")
-    person = ["company_id", "name", "root"]
-    members = stored(found.join(roots, ["company_id", "line"], "left").withColumn("root", F.coalesce("root", "line")), "persons")
-    # Repeated values fold on their way to the person, who then has few left.
-    values = members.select(*person, F.inline("points")).distinct().groupBy(*person).agg(*[
-        F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.col("value")))).alias(out)
-        for kind, out in (("place", "places"), ("phone", "phones"), ("email", "emails"))])
-    counts = members.groupBy(*person).agg(F.count(F.lit(1)).alias("lines"))
-    none = F.array().cast("array<string>")
-    return counts.join(values, person, "left").select(
-        "company_id", "name", *[F.coalesce(c, none).alias(c) for c in ("places", "phones", "emails")], "lines")
+    ``max_places`` places of the company link nothing.
+
+    Every value leads to the first line with the same name and value, and every line
+    goes under the first line that its values lead to.  What is left to connect are
+    the lines that one line's values lead to, far fewer than all lines.  Equal names
+    and values are told by two 64-bit hashes, so no text is moved to find links."""
+    found = _numbered_lines(_named_lines(contacts, props, skiptrace))
+    points = found.select("company_id", "name", "id", F.inline("points")).join(
+        _common_values(found, max_places), ["company_id", "kind", "value"], "left_anti")
+    hashes = [F.xxhash64(F.lit(seed), "company_id", "name", "kind", "value").alias(f"h{seed}") for seed in (1, 2)]
+    same_value = Window.partitionBy("h1", "h2").orderBy("id")
+    led = points.select("id", *hashes).select("id", F.min("id").over(same_value).alias("first"))
+    under = stored(led.groupBy("id").agg(F.collect_set("first").alias("firsts")).select("id", F.array_min("firsts").alias("top"), "firsts"), "person-links")
+    links = under.where(F.size("firsts") > 1).select(F.lit(0).alias("company_id"), F.explode("firsts").alias("u"), F.col("top").alias("v")).where("u <> v")
+    roots = connected_components(links).select(F.col("u").alias("top"), "root")
+    persons = under.select("id", "top").join(roots, "top", "left").select("id", F.coalesce("root", "top").alias("person"))
+
+    kinds = {"place": "places", "phone": "phones", "email": "emails"}
+    of_kind = lambda kind: F.transform(F.filter("points", lambda p: p["kind"] == kind), lambda p: p["value"])
+    texts = found.select("id", "company_id", "name", *[of_kind(kind).alias(out) for kind, out in kinds.items()])
+    members = texts.join(persons, "id", "left").withColumn("person", F.coalesce("person", "id"))
+    # One value a row, so that repeated ones fold on their way to the person.
+    longest = F.greatest(F.lit(1), *[F.size(c) for c in kinds.values()])
+    cells = members.withColumn("i", F.explode(F.sequence(F.lit(0), longest - 1)))
+    return cells.groupBy("person").agg(
+        F.first("company_id").alias("company_id"), F.first("name").alias("name"),
+        *[F.array_sort(F.collect_set(F.get(c, F.col("i")))).alias(c) for c in kinds.values()],
+        F.count(F.when(F.col("i") == 0, 1)).alias("lines"),
+    ).drop("person")

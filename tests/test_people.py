@@ -52,6 +52,23 @@ def test_people_equal_plain_merging(spark, odd, max_places):
     assert sorted((str(r.company_id), *r[1:]) for r in found) == expected
 
 
+def test_lines_with_a_common_first_line_leave_nothing_to_connect(spark, monkeypatch):
+    # Made-up lines: one person, all lines with the same place and phone, one line twice.
+    cells = {c: "" for c in ("contact_id", "contact_flags", "phone_2", "phone_3", "email_address_1", "email_address_2", "email_address_3")}
+    contacts = spark.createDataFrame([
+        Row(company_id="c", file_id=1, line_no=i, associated_property_address_full="12 Oak Street", first_name="Ada", last_name="Hill", phone_1="2065550100", **cells)
+        for i in [*range(20), 3]])
+    columns = ["full_address", "seller", *people.SELLER_PHONES, *people.SELLER_EMAILS]
+    props = spark.createDataFrame([], "company_id string, file_id bigint, line_no bigint, " + ", ".join(f"`{c}` string" for c in columns))
+    columns = ["input_address", "input_city", "input_state", "first_name", "last_name", "full_name", "phone", "all_phones", "email", "all_emails"]
+    skiptrace = spark.createDataFrame([], "company_id string, file_id bigint, line_no bigint, " + ", ".join(f"{c} string" for c in columns))
+    links, connect = [], people.connected_components
+    monkeypatch.setattr(people, "connected_components", lambda edges: links.append(edges.count()) or connect(edges))
+    found = people.resolve_people(contacts, props, skiptrace).collect()
+    assert [tuple(r) for r in found] == [("c", "ada hill", ["12 oak street"], ["2065550100"], [], 20)]
+    assert links == [0]
+
+
 def test_suggestions_match_reference_sql(spark, odd, sf001):
     for folder in (odd, sf001):
         assert assert_same_rows(jobs.suggest_address_matches(spark, folder), PR.SUGGEST_ADDRESS_MATCHES_SQL, folder) > 0
