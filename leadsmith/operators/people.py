@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadsmith.functions import text as T
-from leadsmith.operators.clusters import connected_components
+from leadsmith.operators.clusters import connected_groups
 from leadsmith.operators.contacts import ADDRESS_COLUMN, EMAIL_COLUMNS, PHONE_COLUMNS
 from leadsmith.operators.properties import SELLER_EMAILS, SELLER_PHONES
 from leadsmith.operators.skiptrace import normalize_headers
@@ -105,11 +105,8 @@ def resolve_people(contacts: DataFrame, props: DataFrame, skiptrace: DataFrame,
         _common_values(found, max_places), ["company_id", "kind", "value"], "left_anti")
     hashes = [F.xxhash64(F.lit(seed), "company_id", "name", "kind", "value").alias(f"h{seed}") for seed in (1, 2)]
     same_value = Window.partitionBy("h1", "h2").orderBy("id")
-    led = points.select("id", *hashes).select("id", F.min("id").over(same_value).alias("first"))
-    under = stored(led.groupBy("id").agg(F.collect_set("first").alias("firsts")).select("id", F.array_min("firsts").alias("top"), "firsts"), "person-links")
-    links = under.where(F.size("firsts") > 1).select(F.lit(0).alias("company_id"), F.explode("firsts").alias("u"), F.col("top").alias("v")).where("u <> v")
-    roots = connected_components(links).select(F.col("u").alias("top"), "root")
-    persons = under.select("id", "top").join(roots, "top", "left").select("id", F.coalesce("root", "top").alias("person"))
+    firsts = points.select("id", *hashes).select(F.lit(0).alias("company_id"), F.col("id").alias("u"), F.min("id").over(same_value).alias("v"))
+    persons = connected_groups(firsts).select(F.col("u").alias("id"), F.col("root").alias("person"))
 
     kinds = {"place": "places", "phone": "phones", "email": "emails"}
     of_kind = lambda kind: F.transform(F.filter("points", lambda p: p["kind"] == kind), lambda p: p["value"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from leadsmith import jobs
-from leadsmith.operators import people, suggestions
+from leadsmith.operators import clusters, people, suggestions
 from leadsmith.plans import reference_sql as PR
 from leadsmith.sources.tables import read_table
 
@@ -62,8 +62,8 @@ def test_lines_with_a_common_first_line_leave_nothing_to_connect(spark, monkeypa
     props = spark.createDataFrame([], "company_id string, file_id bigint, line_no bigint, " + ", ".join(f"`{c}` string" for c in columns))
     columns = ["input_address", "input_city", "input_state", "first_name", "last_name", "full_name", "phone", "all_phones", "email", "all_emails"]
     skiptrace = spark.createDataFrame([], "company_id string, file_id bigint, line_no bigint, " + ", ".join(f"{c} string" for c in columns))
-    links, connect = [], people.connected_components
-    monkeypatch.setattr(people, "connected_components", lambda edges: links.append(edges.count()) or connect(edges))
+    links, connect = [], clusters.connected_components
+    monkeypatch.setattr(clusters, "connected_components", lambda edges: links.append(edges.count()) or connect(edges))
     found = people.resolve_people(contacts, props, skiptrace).collect()
     assert [tuple(r) for r in found] == [("c", "ada hill", ["12 oak street"], ["2065550100"], [], 20)]
     assert links == [0]
