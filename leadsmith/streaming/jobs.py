@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from leadsmith.operators import catalog
 from leadsmith.plans import catalogue
@@ -55,18 +55,32 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, interval
 
 
 def _whole_files(spark: SparkSession, batch: DataFrame, epoch_id: int, folder: str) -> DataFrame | None:
-    """All lines so far of the files in ``batch``; None when it has no lines.  An
-    upload may arrive in parts over several batches, so lines are kept under
-    ``folder`` by file and batch: a batch reads only the files it touches, and a
-    replay replaces its own part.  They are read by ``spark``: a stream's own session
-    doesn't adapt plans to the size of their data."""
-    touched = [r["file_id"] for r in batch.select("file_id").distinct().collect()]  # the files of one batch
-    if not touched:
-        return None
-    (batch.withColumn("batch", F.lit(int(epoch_id))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_id", "batch").parquet(folder))
-    reader = spark.read.schema(batch.schema).option("basePath", folder)
-    return reader.parquet(*[f"{folder}/file_id={file_id}" for file_id in touched]).select(*batch.columns)
+    """All lines so far of the files in ``batch``; None when it has no lines.
+
+    An upload may arrive in parts over several batches.  Under ``folder``,
+    ``lines/batch=<n>`` keeps all lines so far of the files that batch ``n`` touched,
+    and ``files/<n>`` the latest such batch of every file.  So a batch reads only
+    earlier batches that its files are in, lines lie in few files however many uploads
+    they come from, and a replay replaces its own part.  They are read by ``spark``: a
+    stream's own session doesn't adapt plans to the size of their data."""
+    n, lines = int(epoch_id), f"{folder}/lines"
+
+    def kept(batches: Sequence[int]) -> DataFrame:
+        reader = spark.read.schema(StructType([*batch.schema.fields, StructField("batch", LongType())])).option("basePath", lines)
+        return reader.parquet(*[f"{lines}/batch={b}" for b in batches])
+
+    batch.write.mode("overwrite").parquet(f"{lines}/batch={n}")
+    places = kept([n]).select("file_id", "batch").distinct()
+    if n > 0:
+        known = spark.read.parquet(f"{folder}/files/{n - 1}")
+        begun = known.join(places, "file_id", "left_semi")
+        earlier = [r["batch"] for r in begun.select("batch").distinct().collect()]
+        if earlier:
+            kept(earlier).join(begun, ["file_id", "batch"], "left_semi").select(batch.columns).write.mode("append").parquet(f"{lines}/batch={n}")
+        places = known.unionByName(places).groupBy("file_id").agg(F.max("batch").alias("batch"))
+    places.write.mode("overwrite").parquet(f"{folder}/files/{n}")
+    whole = kept([n]).select(batch.columns)
+    return None if whole.isEmpty() else whole
 
 
 def process_new_files(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from leadsmith.plans.staging import build_staging_contacts_only
 from leadsmith.storage import shared_path
-from leadsmith.streaming.jobs import PER_FILE, process_and_archive, stream_skiptrace_convert
+from leadsmith.streaming.jobs import PER_FILE, process_and_archive, process_new_files, stream_skiptrace_convert
 
 SCHEMA = "file_id long, line_no long, company_id string, associated_property_address_full string, first_name string"
 TEMPLATE = ["Full Address", "Seller", "Tags"]
@@ -30,6 +30,24 @@ def test_processed_uploads_leave_the_landing_folder(spark):
     assert sorted(built.collect()) == sorted(expected.collect())
 
 
+def test_lines_of_many_uploads_are_kept_in_few_files(spark):
+    """Made-up contact lines: forty uploads, of which three get more lines in later runs."""
+    line = lambda file_id, n: (file_id, n, "c", f"{n} Elm St, Town", f"Bo{n}")
+    arrivals = [[line(f, n) for f in range(40) for n in (2, 3)], [line(7, 4), line(8, 4)], [line(7, 5), line(9, 4), line(50, 2)]]
+    base = shared_path(spark, "many-arrivals")
+    for rows in arrivals:
+        spark.createDataFrame(rows, SCHEMA).repartition(2).write.mode("append").parquet(f"{base}/landing")
+        process_new_files(spark, f"{base}/landing", f"{base}/out", f"{base}/checkpoint", TEMPLATE, SCHEMA).awaitTermination()
+    kept = spark.read.parquet(f"{base}/out-lines/lines")
+    assert kept.select(F.input_file_name()).distinct().count() < 20
+    last = kept.where("batch = 2").select("file_id", "line_no").collect()
+    assert sorted(map(tuple, last)) == [(7, 2), (7, 3), (7, 4), (7, 5), (9, 2), (9, 3), (9, 4), (50, 2)]
+    built = spark.read.parquet(f"{base}/out").select("file_id", "full_address", "seller")
+    every = spark.createDataFrame([r for rows in arrivals for r in rows], SCHEMA)
+    expected = build_staging_contacts_only(every, TEMPLATE, scope=PER_FILE).select(built.columns)
+    assert sorted(built.collect()) == sorted(expected.collect())
+
+
 def test_converted_uploads_are_written_as_one_file_each(spark):
     """Made-up skip-trace lines: twelve uploads that arrive together."""
     schema = "file_id long, line_no long, company_id string, input_address string, first_name string, phone string"
