@@ -111,6 +111,19 @@ def run_build(
     return cleanup_for_import(with_import_ids(build_all(props, contacts, template, max_sellers, vendor_label), seed))
 
 
+def first_lines(contacts: DataFrame, n_lines: int) -> DataFrame:
+    """The first ``n_lines`` distinct lines of each company in file order.
+
+    Line keys alone tell where a company's head ends, so only the lines of the heads
+    are shuffled; there is one such key per company."""
+    place = F.struct("file_id", "line_no")
+    keys = contacts.select("company_id", "file_id", "line_no").distinct()
+    ends = top_rows(keys, ["company_id"], [F.col("file_id"), F.col("line_no")], n_lines, out="_n").groupBy("company_id").agg(
+        F.max(place).alias("_end"))
+    heads = contacts.join(F.broadcast(ends), "company_id").where(place <= F.col("_end")).select(contacts.columns)
+    return top_rows(heads, ["company_id", "file_id", "line_no"], [F.col("file_id")], 1, out="_copy").drop("_copy")
+
+
 def mapping_preview(
     contacts: DataFrame, template: Sequence[str], max_sellers: int = 5, seed: int | None = None,
     vendor_label: str = DEFAULT_VENDOR_LABEL,
@@ -119,19 +132,16 @@ def mapping_preview(
     """Dry run of the contacts-only build on each company's first
     ``n_lines`` contact lines and their first ``n_addresses`` addresses.
 
-    Both heads are window-group limits, so a large company only ships its
-    head through the shuffle.  Nothing is written; the ZIP stays in the
-    full address."""
+    Nothing is written; the ZIP stays in the full address."""
     seed = draw_seed() if seed is None else seed
-    distinct_lines = top_rows(contacts, ["company_id", "file_id", "line_no"], [F.col("file_id")], 1, out="_copy")
-    head = top_rows(distinct_lines, ["company_id"], [F.col("file_id"), F.col("line_no")], n_lines, out="_n")
+    head = first_lines(contacts, n_lines)
     addr = T.clean("associated_property_address_full")
     firsts = head.where(addr != "").groupBy("company_id", addr.alias("_a")).agg(
         F.min(F.struct("file_id", "line_no")).alias("_first")
     )
     keep = top_rows(firsts, ["company_id"], [F.col("_first")], n_addresses, out="_k").select("company_id", "_a")
     kept = head.join(keep, (head["company_id"] == keep["company_id"]) & (addr == keep["_a"]), "left_semi")
-    staged = staging.build_staging_contacts_only(kept.drop("_copy", "_n"), template, max_sellers, vendor_label)
+    staged = staging.build_staging_contacts_only(kept, template, max_sellers, vendor_label)
     cleaned = with_import_ids(staged, seed)
     return cleaned.select(
         *[F.col(c) if c == "company_id" else sanitize_for_import(c).alias(c) for c in cleaned.columns]

@@ -59,6 +59,18 @@ def test_build_limits_windows_before_shuffles(spark, sf001):
     assert exchanges_after_limit >= 4
 
 
+def test_previews_shuffle_only_the_heads(spark, sf001):
+    """Whole contact lines meet the ends of the heads before anything deals them out."""
+    head = batch.first_lines(read_table(spark, sf001, "lead_contacts"), 10)
+    steps = head._jdf.queryExecution().sparkPlan().toString().splitlines()
+    scan = next(i for i, step in enumerate(steps) if "FileScan" in step and "contact_flags" in step)
+    above = [step for step in steps[:scan] if "Window" in step or "Join" in step]
+    assert "BroadcastHashJoin" in above[-1]
+    firsts = sorted({(r.company_id, r.file_id, r.line_no) for r in read_table(spark, sf001, "lead_contacts").collect()})
+    expected = [k for i, k in enumerate(firsts) if i < 10 or firsts[i - 10][0] != k[0]]
+    assert sorted((r.company_id, r.file_id, r.line_no) for r in head.collect()) == expected
+
+
 def test_a_run_ranks_contacts_once(spark, sf001):
     """Addresses of property rows and of contacts alone meet one ranking."""
     props, contacts = (read_table(spark, sf001, t) for t in ("property_leads", "lead_contacts"))
