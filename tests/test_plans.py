@@ -76,3 +76,12 @@ def test_a_run_ranks_contacts_once(spark, sf001):
     props, contacts = (read_table(spark, sf001, t) for t in ("property_leads", "lead_contacts"))
     plan = batch.match_all(props, contacts)._jdf.queryExecution().sparkPlan().toString()
     assert len([scan for scan in plan.splitlines() if "FileScan" in scan and "contact_flags" in scan]) == 1
+
+
+def test_sorting_a_runs_tables_does_not_build_them_again(spark, sf001):
+    """What a run writes in order is read from storage: no join or window is left in its plan."""
+    props, contacts = (read_table(spark, sf001, t) for t in ("property_leads", "lead_contacts"))
+    run = batch.build_run(props, contacts, ["External Id", "Full Address", "Seller"], seed=5)
+    for table in (run.import_table, run.seller_summary):
+        plan = table._jdf.queryExecution().sparkPlan().toString()
+        assert "FileScan" in plan and not re.search("Join|Window|Project", plan)
