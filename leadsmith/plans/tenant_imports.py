@@ -38,14 +38,13 @@ def template_cells(headers: DataFrame) -> DataFrame:
         "template_id", "company_id", "columns", F.size("seller_slots").alias("slots"), cells.alias("cells"))
 
 
-def _cell(cell: Column, fields: Column) -> Column:
-    seller = F.get("sellers", cell["seller"] - 1)
+def _cell(cell: Column, fields: Column, sellers: Column) -> Column:
+    seller = F.get(sellers, cell["seller"] - 1)
     text = (F.when(cell["seller"] == 0, F.element_at(fields, cell["name"]))
             .when(cell["kind"] == "Email", F.get(seller["emails"], cell["item"] - 1))
             .when(cell["kind"] == "Phone", F.get(seller["phones"], cell["item"] - 1))
             .otherwise(seller["name"]))
-    clean = sanitize_for_import(text)
-    return F.when(cell["name"] == "Full Address", T.strip_zip_from_address(clean)).otherwise(clean)
+    return F.coalesce(text, F.lit(""))
 
 
 def tenant_imports(
@@ -72,10 +71,16 @@ def tenant_imports(
         "Status": or_default("status", DEFAULT_STATUS), "Campaign": or_default("campaign", vendor_label), "Phase": or_default("phase", DEFAULT_PHASE),
         "Tags": F.when(F.size(extra) > 0, F.concat(F.lit(EXTRA_SELLERS_PREFIX), F.array_join(extra, ", "))),
     }
+    # Values are cleaned once each, not once per column: most columns are blank.
+    fields = {name: sanitize_for_import(value) for name, value in fields.items()}
+    fields["Full Address"] = T.strip_zip_from_address(fields["Full Address"])
     by_name = F.create_map(*[c for name, value in fields.items() for c in (F.lit(name), value)])
+    people = F.transform("sellers", lambda s: F.struct(
+        sanitize_for_import(s["name"]).alias("name"), *[F.transform(s[k], sanitize_for_import).alias(k) for k in ("emails", "phones")]))
     unusable = F.raise_error(F.concat(F.lit("no usable template for company "), F.coalesce("company_id", F.lit("(none)"))))
-    cells = F.when(F.col("cells").isNull(), unusable.cast("array<string>")).otherwise(F.transform("cells", lambda c: _cell(c, F.col("fields"))))
-    return rows.withColumn("fields", by_name).select("company_id", "template_id", "full_address", "external_id", "columns", cells.alias("cells"))
+    filled = T.let(by_name, lambda fields: T.let(people, lambda sellers: F.transform("cells", lambda c: _cell(c, fields, sellers))))
+    cells = F.when(F.col("cells").isNull(), unusable.cast("array<string>")).otherwise(filled)
+    return rows.select("company_id", "template_id", "full_address", "external_id", "columns", cells.alias("cells"))
 
 
 def build_tenant_imports(

@@ -6,6 +6,8 @@ import csv
 import io
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from leadsmith.plans import tenant_imports
 from leadsmith.sources import xlsx
 from leadsmith.sources.tables import read_table
@@ -73,3 +75,9 @@ def test_workbooks_are_complete_when_groups_share_a_task(spark, tmp_path):
         cells = [c[0] for _, c in xlsx.first_sheet_rows(Path(r.path).read_bytes())]
         assert cells == ["Text", *(f"row {i}" for i in range(r.g, 9_000, 3))]
     assert len(list((tmp_path / "books").iterdir())) == 3
+
+
+def test_wide_sheets_do_not_clean_every_cell(spark):
+    """A template's columns look up values that are clean already."""
+    cell = tenant_imports._cell(*[F.col(c) for c in ("cell", "fields", "sellers")])
+    assert "regexp" not in str(cell)
