@@ -35,8 +35,8 @@ SKIPTRACE_COLUMNS = (
 
 class StoredUploads(NamedTuple):
     """``files``: file_id, company_id, file_name, format ('csv' or 'xlsx'), role
-    ('contacts', 'properties', 'skiptrace' or 'unknown'), address_column and
-    error.  ``records``: file_id, line_no, role, names, address_column, fields
+    ('contacts', 'properties', 'skiptrace' or 'unknown'), address_column, names
+    and error.  ``records``: file_id, line_no, role, names, address_column, fields
     and short (fewer fields than the header)."""
 
     files: DataFrame
@@ -81,18 +81,23 @@ def _workbooks(uploads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return heads, body.select("file_id", F.col("row_no").alias("line_no"), "role", "names", "address_column", F.col("cells").alias("fields")), broken
 
 
-def read_stored_uploads(uploads: DataFrame, upload_lines: DataFrame) -> StoredUploads:
+def read_stored_uploads(uploads: DataFrame, upload_lines: DataFrame, roles: Sequence[str] | None = None) -> StoredUploads:
     """All files of ``uploads`` (file_id, company_id, file_name, content: a
     workbook as base64 text) with the lines of the CSV files among them.  Lines
     of files that ``uploads`` lacks are left out; a CSV file without a first line
-    or a workbook that can't be read has the role 'unknown' and no records."""
+    or a workbook that can't be read has the role 'unknown' and no records.
+
+    ``files`` tells of all files; with ``roles`` only the lines of files with one of
+    these roles are split into fields and kept as ``records``."""
     workbook = F.lower("file_name").endswith(".xlsx")
     files = uploads.select("file_id", "company_id", "file_name", F.when(workbook, "xlsx").otherwise("csv").alias("format"))
     csv_heads, csv_records = _csv(upload_lines.join(files.where("format = 'csv'"), "file_id", "left_semi"))
     book_heads, book_records, broken = _workbooks(uploads.where(workbook))
     short = F.size("fields") < F.size("names")
     records = csv_records.withColumn("short", short).union(book_records.withColumn("short", F.lit(False)))
-    heads = csv_heads.union(book_heads).drop("names")
+    if roles is not None:
+        records = records.where(F.col("role").isin(*roles))
+    heads = csv_heads.union(book_heads)
     files = files.join(heads, "file_id", "left").join(broken, "file_id", "left").withColumn("role", F.coalesce("role", F.lit("unknown")))
     return StoredUploads(stored(files, "upload-files"), stored(records, "upload-records"))
 
@@ -103,25 +108,29 @@ def _field(name: str | Column) -> Column:
     return F.when(place > 0, F.get("fields", place - 1))
 
 
-def _records(found: StoredUploads, role: str, columns: Sequence[Column]) -> DataFrame:
-    companies = found.files.where(F.col("role") == role).select("file_id", "company_id")
-    return found.records.where(F.col("role") == role).join(companies, "file_id").select("file_id", "line_no", "company_id", *columns)
+def _records(found: StoredUploads, role: str, columns: Sequence[str], address: str | None = None) -> DataFrame:
+    """Records of a role under the names ``columns``; ``address`` is the one that
+    goes by the file's own address column.  Fields are looked up once per file."""
+    places = [F.array_position(F.col("names"), F.col("address_column") if name == address else name).cast("int") - 1 for name in columns]
+    files = found.files.where(F.col("role") == role).select(
+        "file_id", "company_id", F.array(*[F.when(place >= 0, place) for place in places]).alias("places"))
+    fields = [F.get("fields", F.get("places", F.lit(i))).alias(name) for i, name in enumerate(columns)]
+    return found.records.where(F.col("role") == role).join(files, "file_id").select("file_id", "line_no", "company_id", *fields)
 
 
 def contact_records(found: StoredUploads) -> DataFrame:
     """Records of contact uploads with the columns of a contact export."""
-    return _records(found, "contacts", [
-        (_field(F.col("address_column")) if name == ADDRESS_COLUMN else _field(name)).alias(name) for name in CONTACT_EXPORT_COLUMNS])
+    return _records(found, "contacts", CONTACT_EXPORT_COLUMNS, ADDRESS_COLUMN)
 
 
 def property_records(found: StoredUploads) -> DataFrame:
     """Records of property uploads with the columns of a property export."""
-    return _records(found, "properties", [_field(name).alias(name) for name in PROPERTY_COLUMNS])
+    return _records(found, "properties", PROPERTY_COLUMNS)
 
 
 def skiptrace_records(found: StoredUploads) -> DataFrame:
     """Records of skip-trace uploads, workbooks and CSV files alike."""
-    return _records(found, "skiptrace", [_field(name).alias(name) for name in SKIPTRACE_COLUMNS])
+    return _records(found, "skiptrace", SKIPTRACE_COLUMNS)
 
 
 def upload_report(found: StoredUploads) -> DataFrame:

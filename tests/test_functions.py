@@ -64,6 +64,22 @@ def test_clean_cell(spark, raw, want):
     assert one(spark, T.clean_cell, raw) == want
 
 
+@pytest.mark.parametrize("raw,want", [
+    ("1 Oak St", "1 oak st town"),
+    ("1  Oak   St", "1 oak st town"),
+    ("1\tOak\u00a0\u2003St", "1 oak st town"),
+    ("1 Öak St", "1 öak st town"),
+    ("12.0", "12 town"),
+])
+def test_composite_address_key_has_single_spaces(spark, raw, want):
+    assert one(spark, lambda c: T.composite_address_key(c, F.lit("Town")), raw) == want
+
+
+def test_merge_phones_of_untidy_lists(spark):
+    df = spark.createDataFrame([("555-1", " ; (555) 2;n/a;;5551; 555.3 ")], "p string, a string")
+    assert df.select(T.merge_phones("p", "a").alias("o")).first().o == ["5551", "5552", "5553"]
+
+
 def test_merge_phones_primary_without_digits_keeps_its_slot(spark):
     df = spark.createDataFrame([("none", "555-1; ;5551;+1 2")], "p string, a string")
     assert df.select(T.merge_phones("p", "a").alias("o")).first().o == ["", "5551", "12"]

@@ -9,8 +9,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadsmith import jobs
+from leadsmith.operators.skiptrace import persons_by_address
 from leadsmith.plans import batch
 from leadsmith.sources.tables import read_table
 
@@ -85,3 +87,12 @@ def test_sorting_a_runs_tables_does_not_build_them_again(spark, sf001):
     for table in (run.import_table, run.seller_summary):
         plan = table._jdf.queryExecution().sparkPlan().toString()
         assert "FileScan" in plan and not re.search("Join|Window|Project", plan)
+
+
+def test_only_the_first_lines_of_an_address_are_worked_out(spark):
+    columns = ("company_id", "input_address", "first_name", "phone", "all_phones", "email")
+    rows = spark.range(9).select(F.col("id").alias("file_id"), F.col("id").alias("line_no"), *[F.col("id").cast("string").alias(c) for c in columns])
+    plan = persons_by_address(rows)._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("WindowGroupLimit", 1)
+    for name in ("name", "phones", "emails"):
+        assert f" AS {name}#" in after and f" AS {name}#" not in before

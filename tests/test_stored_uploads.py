@@ -105,6 +105,17 @@ def test_workbooks_and_csv_files_convert_alike(spark, uploads):
     assert {r["file_id"] for r in spark.read.parquet(f"{output}/import").collect()} == {1, 2, 4}
 
 
+def test_records_of_other_roles_can_be_left_out(spark):
+    files = {1: [HEAD, *PEOPLE], 2: [["contact_id", "address"], ["7", "1 Oak St"]], 3: [["name"], ["x"]]}
+    lines = [(file_id, n, t) for file_id, rows in files.items() for n, t in enumerate(_text(rows), 1)]
+    tables = spark.createDataFrame([(i, "c", f"{i}.csv", None) for i in files], UPLOADS), spark.createDataFrame(lines, LINES)
+    every, some = read_stored_uploads(*tables), read_stored_uploads(*tables, roles=["skiptrace"])
+    assert some.files.count() == every.files.count() == 3
+    assert {r["role"] for r in some.records.select("role").distinct().collect()} == {"skiptrace"}
+    assert some.records.exceptAll(every.records).isEmpty()
+    assert every.records.where("role = 'skiptrace'").exceptAll(some.records).isEmpty()
+
+
 def test_report_tells_what_can_be_loaded(uploads):
     found = {r["file_id"]: tuple(r)[2:] for r in upload_report(uploads).collect()}
     whole = ("skiptrace", "Input_Address", 4, 0, 3, "ok")
